@@ -8,6 +8,10 @@ whole grid of horizons at once, then multiplied by ``P(alive)`` in Spark.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
+
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
+# Executors may not have this package installed: ship this module's code with
+# the Python functions that Spark runs in tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class BgNbdParams:

@@ -31,12 +31,26 @@ def purchase_summary(tx: DataFrame, end: dt.date) -> DataFrame:
     ``monetary_value`` = mean daily total over days after the first (0 without
     repeats).  All as doubles.
     """
-    days = (
-        tx.where(F.col("transaction_date") <= F.lit(end))
-        .groupBy("customer_id", "transaction_date")
-        .agg(F.sum("amount").alias("day_total"))
-    )
-    per = days.groupBy("customer_id").agg(
+    return purchase_summary_at(tx, [end]).drop("end_date")
+
+
+def purchase_summary_at(tx: DataFrame, ends) -> DataFrame:
+    """:func:`purchase_summary` at several end dates in one pass, keyed by ``end_date``.
+
+    Purchases are range-joined to the broadcast list of end dates (a handful of
+    parameters), so the log is scanned once.
+    """
+    spark = tx.sparkSession
+    ends = sorted(set(ends))
+    d = F.col("transaction_date")
+    scoped = tx.where(d <= F.lit(max(ends))).select("customer_id", "transaction_date", "amount")
+    if len(ends) == 1:
+        tagged = scoped.withColumn("end_date", F.lit(ends[0]))
+    else:
+        cut = spark.createDataFrame([(e,) for e in ends], "end_date date")
+        tagged = scoped.join(F.broadcast(cut), d <= F.col("end_date"), "inner")
+    days = tagged.groupBy("customer_id", "end_date", "transaction_date").agg(F.sum("amount").alias("day_total"))
+    per = days.groupBy("customer_id", "end_date").agg(
         F.count(F.lit(1)).alias("_days"),
         F.min("transaction_date").alias("_first"),
         F.max("transaction_date").alias("_last"),
@@ -46,15 +60,55 @@ def purchase_summary(tx: DataFrame, end: dt.date) -> DataFrame:
     repeats = F.col("_days") - 1
     return per.select(
         "customer_id",
+        "end_date",
         repeats.cast("double").alias("frequency"),
         F.datediff("_last", "_first").cast("double").alias("recency"),
-        F.datediff(F.lit(end), "_first").cast("double").alias("T"),
+        F.datediff("end_date", "_first").cast("double").alias("T"),
         F.when(repeats > 0, (F.col("_sum") - F.col("_first_total")) / repeats)
         .otherwise(F.lit(0.0))
         .alias("monetary_value"),
     )
 
 
+def p_alive_validation(snapshots: DataFrame, tx: DataFrame, params: BgNbdParams) -> DataFrame:
+    """P(alive) < 0.5 as a churn prediction, per split, against snapshot labels.
+
+    ``snapshots`` has customer_id, snapshot_date, label and split.  P(alive)
+    uses purchases up to the day before each cutoff, so nothing from the label
+    window leaks in.
+    """
+    from churnscope.operators.metrics import roc_auc_value
+
+    cutoffs = [r["snapshot_date"] for r in snapshots.select("snapshot_date").distinct().collect()]
+    ends = [c - dt.timedelta(days=1) for c in cutoffs]
+    summ = with_p_alive(purchase_summary_at(tx, ends), params)
+    j = snapshots.withColumn("end_date", F.date_sub("snapshot_date", 1)).join(
+        summ.select("customer_id", "end_date", "p_alive"), ["customer_id", "end_date"], "left"
+    )
+    pred = (F.col("p_alive") < 0.5).cast("int")
+    y = F.col("label")
+    counts = j.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if((pred == 1) & (y == 1)).alias("tp"),
+        F.count_if((pred == 0) & (y == 0)).alias("tn"),
+        F.count_if((pred == 1) & (y == 0)).alias("fp"),
+        F.count_if((pred == 0) & (y == 1)).alias("fn"),
+    )
+    splits = [r["split"] for r in counts.select("split").collect()]
+    aucs = None
+    for sp in sorted(splits):
+        part = j.where(F.col("split") == sp).select((F.lit(1.0) - F.col("p_alive")).alias("score"), "label")
+        a = roc_auc_value(part).select(F.lit(sp).alias("split"), "roc_auc")
+        aucs = a if aucs is None else aucs.unionByName(a)
+    out = counts.join(aucs, "split", "left")
+    return out.select(
+        "split",
+        *[F.col(c).cast("bigint") for c in ("n", "tp", "tn", "fp", "fn")],
+        safe_div(F.col("tp") + F.col("tn"), "n").alias("accuracy"),
+        "roc_auc",
+    )
+
+
 def purchase_summary_rows(tx: DataFrame, obs: dt.date) -> DataFrame:
     """Service summary per buyer from purchases dated before ``obs``.
 
@@ -264,7 +318,7 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = 0.01, max_iter: int = 300)
             F.sum(w * (w1 * -F.log(all_ + F.col("T")) + w2 * -F.log(all_ + F.col("tx")))).alias("dr"),
             F.sum(w * (w1 * -(rl + x) / (all_ + F.col("T")) + w2 * -(rl + x) / (all_ + F.col("tx")))).alias("dal"),
             F.sum(w * w2 / al_).alias("da"),
-            F.sum(w * w2 * -1.0 / (bl + x - 1)).alias("db"),
+            F.sum(F.when(x > 0, w * w2 * -1.0 / (bl + x - 1)).otherwise(F.lit(0.0))).alias("db"),
         ).collect()[0]
         ll = ga + row["ll"]
         grad_nat = np.array([d_r + row["dr"], d_al + row["dal"], d_a + row["da"], d_b + row["db"]])

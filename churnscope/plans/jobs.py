@@ -280,3 +280,4 @@ def active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.join(flags, "customer_id", "left").select(
         "customer_id", F.coalesce("_a", F.lit(False)).alias("is_active")
     )
+
