@@ -220,3 +220,22 @@ def clv_by_p_alive(both: DataFrame) -> DataFrame:
         )
         .select("band", F.col("customers").cast("bigint"), "mean_clv_bgnbd", "mean_clv_survival")
     )
+
+
+def survival_grid_mean_col(model: CoxModel, months: Column, prefix: str = "") -> Column:
+    """Mean S(t) over the grid days t <= 30 * months, for a per-row horizon."""
+    w = model.risk(prefix)
+    total = F.lit(0.0)
+    count = F.lit(0)
+    for t in SURVIVAL_GRID:
+        inside = F.lit(t) <= months * 30
+        total = total + F.when(inside, F.exp(F.lit(-model.cumulative_hazard_at(t)) * w)).otherwise(F.lit(0.0))
+        count = count + inside.cast("int")
+    return total / count
+
+
+def clv_survival_empirical_col(model: CoxModel, months: Column, gg: GammaGammaParams, prefix: str = "") -> Column:
+    """:func:`clv_survival_empirical_value` with the horizon taken from a column."""
+    em = formulas.expected_avg_spend(gg, F.col("frequency"), F.col("monetary_value"))
+    ann = (F.lit(1.0) - F.pow(F.lit(1.0 + MONTHLY_DISCOUNT), -months)) / F.lit(MONTHLY_DISCOUNT)
+    return F.greatest(F.lit(0.0), em * observed_rate() * survival_grid_mean_col(model, months, prefix) * ann)

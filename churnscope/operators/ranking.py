@@ -43,8 +43,9 @@ def running_totals(
     sum_cols: Sequence[str] = (),
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``_pos`` (1-based position within the group in ``order``) and an
-    inclusive running sum ``_cum_<c>`` for every column in ``sum_cols``.
+    """Add ``_pos`` (1-based position within the group in ``order``), ``_n``
+    (rows in the group) and an inclusive running sum ``_cum_<c>`` for every
+    column in ``sum_cols``.
 
     ``order`` must be a total order within each group (end it with a key) so
     positions are deterministic.  Groups should be few (cutoffs, metrics,
@@ -59,27 +60,21 @@ def running_totals(
     )
     ranged = checkpoint(ranged)
 
-    totals = ranged.groupBy("_pid", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sum_cols]
+    # One row per (partition, group) pair: at most partitions + groups - 1 rows,
+    # so the totals are read to the driver and the offsets broadcast back.
+    totals = (
+        ranged.groupBy("_pid", *group_cols)
+        .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sum_cols])
+        .toPandas()
     )
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1
-    ) if group_cols else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_pid",
-        *group_cols,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
-        *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
-    )
-    # One row per (partition, group) pair: at most partitions + groups - 1 rows.
-    offsets = bounded_broadcast(offsets)
+    offsets = _offsets(spark, totals, ranged.schema, group_cols, sum_cols)
 
     local = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = ranged.withColumn("_lpos", F.row_number().over(local))
     for c in sum_cols:
         out = out.withColumn(f"_lcum_{c}", F.sum(c).over(running))
-    out = out.join(offsets, on=["_pid", *group_cols], how="left")
+    out = out.join(F.broadcast(offsets), on=["_pid", *group_cols], how="left")
     out = out.withColumn("_pos", (F.col("_off_n") + F.col("_lpos")).cast("long"))
     for c in sum_cols:
         out = out.withColumn(f"_cum_{c}", F.col(f"_off_{c}") + F.col(f"_lcum_{c}"))
@@ -87,6 +82,37 @@ def running_totals(
     return out.drop(*drop)
 
 
+def _offsets(spark, totals, schema, group_cols: list[str], sum_cols: Sequence[str]) -> DataFrame:
+    """Exclusive running totals of the per-partition counts and sums, per group."""
+    import pandas as pd
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    key_fields = [schema[g] for g in group_cols]
+    fields = [StructField("_pid", LongType())] + [StructField(f.name, f.dataType) for f in key_fields]
+    fields += [StructField("_off_n", LongType()), StructField("_n", LongType())] + [StructField(f"_off_{c}", schema[c].dataType) for c in sum_cols]
+    if totals.empty:
+        return spark.createDataFrame([], StructType(fields))
+    totals = totals.sort_values(["_pid"]).reset_index(drop=True)
+    if group_cols:
+        grouped = totals.groupby(group_cols, dropna=False, sort=False)
+        off_n = grouped["_n"].cumsum() - totals["_n"]
+        grp_n = grouped["_n"].transform("sum")
+        offs = {c: grouped[f"_s_{c}"].cumsum() - totals[f"_s_{c}"] for c in sum_cols}
+    else:
+        off_n = totals["_n"].cumsum() - totals["_n"]
+        grp_n = pd.Series([totals["_n"].sum()] * len(totals))
+        offs = {c: totals[f"_s_{c}"].cumsum() - totals[f"_s_{c}"] for c in sum_cols}
+    out = pd.DataFrame({"_pid": totals["_pid"].astype("int64")})
+    for g in group_cols:
+        out[g] = totals[g]
+    out["_off_n"] = off_n.astype("int64")
+    out["_n"] = grp_n.astype("int64")
+    for c in sum_cols:
+        out[f"_off_{c}"] = offs[c]
+    rows = [tuple(None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in r) for r in out.itertuples(index=False)]
+    return spark.createDataFrame(rows, StructType(fields))
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -174,11 +200,7 @@ def global_ranks(
     order: Sequence[str | Column],
 ) -> DataFrame:
     """``_pos`` within group plus ``_n``, the group's row count."""
-    ranked = running_totals(df, group_cols, order)
-    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    if group_cols:
-        return ranked.join(bounded_broadcast(counts), list(group_cols), "left")
-    return attach_scalars(ranked, counts)
+    return running_totals(df, group_cols, order)
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ def budget_targets(c360: DataFrame, fraction: float = 0.2) -> DataFrame:
             )
         ).alias("x"),
     ).select("x.strategy", "customer_id", "x.value", "x._key")
-    n = c360.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = attach_scalars(running_totals(stacked, ["strategy"], ["_key", "customer_id"]), n)
+    # Every strategy ranks the whole population, so each group's _n is n.
+    ranked = running_totals(stacked, ["strategy"], ["_key", "customer_id"])
     targets = ranked.where(F.col("_pos") <= F.floor(F.col("_n") * fraction))
     qs = exact_quantiles(
         c360.select(F.lit(1).alias("_k"), "churn_probability", "p_alive")
@@ -133,9 +133,9 @@ def strategy_overlap(targets: DataFrame, c360: DataFrame, fraction: float = 0.2)
     out = attach_scalars(agg, k)
     rows = F.array(
         F.struct(F.lit(f"{a}&{b}").alias("combination"), F.col("ab").alias("count")),
-        F.struct(F.lit(f"{a}&{c}"), F.col("ac")),
-        F.struct(F.lit(f"{b}&{c}"), F.col("bc")),
-        F.struct(F.lit("all_three"), F.col("abc")),
+        F.struct(F.lit(f"{a}&{c}").alias("combination"), F.col("ac").alias("count")),
+        F.struct(F.lit(f"{b}&{c}").alias("combination"), F.col("bc").alias("count")),
+        F.struct(F.lit("all_three").alias("combination"), F.col("abc").alias("count")),
     )
     return out.select(F.explode(rows).alias("x"), "_k").select(
         "x.combination",

@@ -14,11 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions import bgnbd as formulas
 from churnscope.functions.bgnbd import BgNbdParams, GammaGammaParams
 from churnscope.functions.columns import RISK_LEVELS, risk_band, round_half_up, sigmoid
 from churnscope.operators import bgnbd, clv, features, survival
-from churnscope.operators.classification import pinned_margin
 from churnscope.operators.features import COX_COVARIATES
 from churnscope.operators.survival import CoxModel
 
@@ -33,19 +31,20 @@ CURVE_DAYS = (30, 60, 90, 180, 365)
 class ScoringModels:
     """Everything scoring needs: BG/NBD, Gamma-Gamma, churn model and Cox model.
 
-    ``churn_margin`` maps snapshot columns to the classifier margin; the pinned
-    logistic score is the default.
+    ``churn_model`` maps a snapshot column prefix to a churn-probability
+    expression (a fitted, possibly calibrated classifier); without it the
+    pinned logistic score ``logit`` is used.
     """
 
     bg: BgNbdParams
     gg: GammaGammaParams
     logit: dict[str, float]
     cox: CoxModel
-    churn_margin: object = None
+    churn_model: object = None
 
     def churn_probability(self, prefix: str = "") -> Column:
-        if self.churn_margin is not None:
-            return self.churn_margin(prefix)
+        if self.churn_model is not None:
+            return self.churn_model(prefix)
         m = F.lit(float(self.logit.get("intercept", 0.0)))
         for name, coef in self.logit.items():
             if name != "intercept":
@@ -66,7 +65,7 @@ def scoring_frame(tx: DataFrame, master: DataFrame, obs: dt.date) -> DataFrame:
     (buyers), ``h_`` full-history covariates (buyers).
     """
     snap = features.feature_snapshot(tx, obs).select(
-        "customer_id", *[F.col(c).alias(f"s_{c}") for c in set(COX_COVARIATES) | {"recent_30d_frequency", "recency"}],
+        "customer_id", *[F.col(c).alias(f"s_{c}") for c in features.FEATURE_COLUMNS],
         F.lit(True).alias("_active"),
     )
     rows = bgnbd.purchase_summary_rows(tx, obs).select(

@@ -370,6 +370,7 @@ def hazard_ratios(spark, model: CoxModel) -> DataFrame:
     zq = 1.959964
     rows = []
     for c, b, se in zip(model.covariates, model.coef, model.se):
+        b, se = float(b), float(se)
         lo, hi = b - zq * se, b + zq * se
         z = b / se if se > 0 else float("nan")
         rows.append(
