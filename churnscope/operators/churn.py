@@ -45,11 +45,13 @@ def purchase_intervals(tx: DataFrame) -> DataFrame:
     w = Window.partitionBy("customer_id").orderBy("transaction_date")
     days = daily_counts(tx).withColumn("prev", F.lag("transaction_date").over(w))
     start = F.when(F.col("prev").isNull(), F.lit(1)).otherwise(F.lit(0))
+    # k = 0 is the gap to the previous purchase day, k >= 1 the same-day repeats.
+    ks = F.when(start <= F.col("cnt") - 1, F.sequence(start, F.col("cnt") - 1)).otherwise(F.array().cast("array<bigint>"))
     return days.select(
         "customer_id",
         "transaction_date",
         "prev",
-        F.explode(F.sequence(start, F.col("cnt") - 1)).alias("k"),
+        F.explode(ks).alias("k"),
     ).select(
         "customer_id",
         "transaction_date",

@@ -15,7 +15,9 @@ from churnscope.operators.ranking import attach_scalars, running_totals
 
 
 def _score_counts(scored: DataFrame, score: str, label: str) -> tuple[DataFrame, DataFrame]:
-    counts = scored.groupBy(F.col(score).alias("threshold")).agg(
+    # Scores equal to 12 decimals are one point: differences below that are
+    # floating-point noise of the score formula, not a ranking.
+    counts = scored.groupBy(F.round(F.col(score), 12).alias("threshold")).agg(
         F.sum(F.col(label).cast("long")).alias("pos"),
         F.sum((1 - F.col(label)).cast("long")).alias("neg"),
     )

@@ -2,17 +2,32 @@
 
 Each statement runs over the raw input tables registered as views under their
 own names (``shoppers``, ``purchases``, ``score_requests``, ``model_params``)
-and states what the job of the same name returns.  The statements live next to
-the code they check; this module only collects them.
+and states what the job of the same name returns with its default
+parameters.  The statements live in ``sql/<job name>.sql``; each starts after
+the shared ``valid`` (valid purchases) and ``master`` (customer master) views,
+which are prefixed here.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from churnscope.sources import tables
 
-ORACLES: dict[str, str] = {
-    "observation_date": tables.OBSERVATION_DATE_SQL,
-    "input_quality_report": tables.INPUT_QUALITY_REPORT_SQL,
-    "load_shoppers": tables.LOAD_SHOPPERS_SQL,
-    "load_purchases": tables.LOAD_PURCHASES_SQL,
-}
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def _load() -> dict[str, str]:
+    out = {
+        "observation_date": tables.OBSERVATION_DATE_SQL,
+        "input_quality_report": tables.INPUT_QUALITY_REPORT_SQL,
+        "load_shoppers": tables.LOAD_SHOPPERS_SQL,
+        "load_purchases": tables.LOAD_PURCHASES_SQL,
+    }
+    for path in sorted(SQL_DIR.glob("*.sql")):
+        body = path.read_text().strip()
+        out[path.stem] = tables.with_clean_inputs(body)
+    return out
+
+
+ORACLES: dict[str, str] = _load()
