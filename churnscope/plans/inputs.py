@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.sources import tables
@@ -20,13 +21,18 @@ def raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def purchases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid purchases: defects removed, replays kept once."""
-    return tables.valid_purchases(raw(spark, base_dir, "purchases"))
+    """Valid purchases: defects removed, replays kept once.
+
+    Jobs read them several times (snapshots, summaries, model fits), so the
+    cleaned rows are persisted (memory, spilling to disk) once per session
+    instead of re-running the de-duplication shuffle for every action.
+    """
+    return tables.valid_purchases(raw(spark, base_dir, "purchases")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def master(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The customer master: one row per customer id."""
-    return tables.customer_master(raw(spark, base_dir, "shoppers"))
+    """The customer master: one row per customer id (persisted like the purchases)."""
+    return tables.customer_master(raw(spark, base_dir, "shoppers")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def params(spark: SparkSession, base_dir: str) -> dict[str, dict[str, float]]:

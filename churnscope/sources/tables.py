@@ -125,7 +125,15 @@ def valid_purchases(raw: DataFrame) -> DataFrame:
     in ``loaded_at`` and are kept.  The de-duplication shuffles on all four
     columns, so a hot customer is spread over many tasks.
     """
-    return raw.where(is_valid_purchase()).select(*PURCHASE_COLUMNS).dropDuplicates()
+    # Copies are rare, so a map-side partial aggregation would not shrink the
+    # data; shuffling on the four columns first lets the de-duplication run in
+    # every reduce task instead of in the scan tasks.
+    return (
+        raw.where(is_valid_purchase())
+        .select(*PURCHASE_COLUMNS)
+        .repartition(*[F.col(c) for c in PURCHASE_COLUMNS])
+        .dropDuplicates()
+    )
 
 
 def quarantined_purchases(raw: DataFrame) -> DataFrame:
