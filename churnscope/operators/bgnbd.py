@@ -19,6 +19,7 @@ from churnscope.functions import bgnbd as formulas
 from churnscope.functions.bgnbd import BgNbdParams
 from churnscope.functions.columns import p_alive_band, pct, safe_div
 from churnscope.functions.optimize import bfgs
+from churnscope.functions.partials import bgnbd_terms, sum_partials
 from churnscope.operators.ranking import attach_scalars
 from churnscope.session import checkpoint
 
@@ -156,6 +157,8 @@ def expected_purchase_grid(
     shapes = summary.select("frequency", "T").distinct()
     udf = formulas.expected_purchases_grid_udf(params, times)
     shapes = shapes.withColumn(out_col, udf(F.col("frequency"), F.col("T")))
+    # Adaptive execution broadcasts the shapes when their measured size is
+    # small and otherwise splits skewed keys (many customers with one shape).
     return summary.join(shapes, ["frequency", "T"], "left")
 
 
@@ -304,22 +307,7 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = 0.01, max_iter: int = 300)
         d_al = n * r / al
         d_a = -float(above @ (1.0 / (a + b + idx)))
         d_b = float(above @ (1.0 / (b + idx) - 1.0 / (a + b + idx)))
-        x = F.col("x")
-        rl, all_, al_, bl = F.lit(float(r)), F.lit(float(al)), F.lit(float(a)), F.lit(float(b))
-        l1 = -(rl + x) * F.log(all_ + F.col("T"))
-        l2 = F.when(x > 0, F.log(al_) - F.log(bl + x - 1) - (rl + x) * F.log(all_ + F.col("tx")))
-        mx = F.greatest(l1, F.coalesce(l2, l1))
-        lse = mx + F.log(F.exp(l1 - mx) + F.coalesce(F.exp(l2 - mx), F.lit(0.0)))
-        w1 = F.exp(l1 - lse)
-        w2 = F.coalesce(F.exp(l2 - lse), F.lit(0.0))
-        w = F.col("w")
-        row = data.agg(
-            F.sum(w * lse).alias("ll"),
-            F.sum(w * (w1 * -F.log(all_ + F.col("T")) + w2 * -F.log(all_ + F.col("tx")))).alias("dr"),
-            F.sum(w * (w1 * -(rl + x) / (all_ + F.col("T")) + w2 * -(rl + x) / (all_ + F.col("tx")))).alias("dal"),
-            F.sum(w * w2 / al_).alias("da"),
-            F.sum(F.when(x > 0, w * w2 * -1.0 / (bl + x - 1)).otherwise(F.lit(0.0))).alias("db"),
-        ).collect()[0]
+        row = dict(zip(("ll", "dr", "dal", "da", "db"), sum_partials(data, bgnbd_terms(r, al, a, b), 5)))
         ll = ga + row["ll"]
         grad_nat = np.array([d_r + row["dr"], d_al + row["dal"], d_a + row["da"], d_b + row["db"]])
         params = np.array([r, al, a, b])

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from churnscope.functions.columns import (
     threshold_score,
 )
 from churnscope.functions.optimize import normal_two_sided_p
+from churnscope.functions.partials import cox_group_sums
 from churnscope.operators.features import COX_COVARIATES
 from churnscope.operators.ranking import attach_scalars, exact_quantiles
 from churnscope.session import checkpoint
@@ -206,6 +208,8 @@ def scaling(matrix: DataFrame, covariates: list[str] = COX_COVARIATES) -> tuple[
 
 def pinned_model(matrix: DataFrame, coefs: dict[str, float], covariates: list[str] = COX_COVARIATES) -> CoxModel:
     """A Cox model from given coefficients, scaled on ``matrix``, with its baseline."""
+    # Scaling and baseline are two passes over the same (customer-level) rows.
+    matrix = matrix.persist(StorageLevel.MEMORY_AND_DISK)
     mean, sd = scaling(matrix, covariates)
     model = CoxModel(covariates, np.array([float(coefs.get(c, 0.0)) for c in covariates]), mean, sd)
     attach_baseline(model, matrix)
@@ -258,6 +262,7 @@ def fit_cox(
     on covariates standardised by mean and population std.
     """
     p = len(covariates)
+    matrix = matrix.persist(StorageLevel.MEMORY_AND_DISK)
     mean, sd = scaling(matrix, covariates)
     z = [((F.col(c) - F.lit(float(m))) / F.lit(float(s))) for c, m, s in zip(covariates, mean, sd)]
     data = checkpoint(
@@ -269,22 +274,7 @@ def fit_cox(
     pairs = [(i, j) for i in range(p) for j in range(i, p)]
 
     def stats(beta: np.ndarray):
-        lp = F.lit(0.0)
-        for i in range(p):
-            lp = lp + F.lit(float(beta[i])) * F.col(f"z{i}")
-        w = F.exp(lp)
-        rows = (
-            data.groupBy("duration", "event")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum(w).alias("w"),
-                *[F.sum(w * F.col(f"z{i}")).alias(f"w{i}") for i in range(p)],
-                *[F.sum(w * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"ww{i}_{j}") for i, j in pairs],
-                *[F.sum(F.col(f"z{i}")).alias(f"s{i}") for i in range(p)],
-            )
-            .toPandas()
-        )
-        return rows
+        return cox_group_sums(data, beta, p)
 
     def evaluate(beta: np.ndarray):
         rows = stats(beta)
