@@ -75,7 +75,8 @@ def rank_quintiles(
     ).select(*group_cols, key, F.col("x.m").alias("_metric"), F.col("x.v").alias("_value"))
     ranked = global_ranks(stacked, [*group_cols, "_metric"], ["_value", key])
     ranked = ranked.withColumn("_bucket", quintile_bucket("_pos", "_n"))
-    return ranked.groupBy(*group_cols, key).agg(
+    # Key first: the result is hash-partitioned like the (key, group) joins that follow.
+    return ranked.groupBy(key, *group_cols).agg(
         *[F.max(F.when(F.col("_metric") == name, F.col("_bucket"))).alias(name) for name in metrics]
     )
 
