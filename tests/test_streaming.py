@@ -70,3 +70,12 @@ def test_monthly_stream_equals_batch(spark):
         tuple(r) for r in monthly_activity(valid_purchases(raw)).select("month", "buyers", "purchases", "revenue").collect()
     )
     assert got == want
+
+
+def test_score_refresh_equals_batch_scoring(spark, data_root):
+    from churnscope.plans import model_jobs, stream_jobs
+
+    base = f"{data_root}/sf0.001"
+    streamed = sorted(tuple(r) for r in stream_jobs.streaming_score_refresh(spark, base).collect())
+    batch = sorted(tuple(r) for r in model_jobs.batch_scoring_run(spark, base).collect())
+    assert streamed == batch
