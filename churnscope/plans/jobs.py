@@ -263,7 +263,11 @@ def feature_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def training_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.training_snapshots(inputs.purchases(spark, base_dir), features.TRAIN_CUTOFFS)
+    """Stacked snapshots at the monthly training cutoffs, persisted for the model fits."""
+    from pyspark import StorageLevel
+
+    snaps = features.training_snapshots(inputs.purchases(spark, base_dir), features.TRAIN_CUTOFFS)
+    return snaps.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def temporal_split(spark: SparkSession, base_dir: str) -> DataFrame:
