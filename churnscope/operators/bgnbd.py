@@ -38,18 +38,19 @@ def purchase_summary(tx: DataFrame, end: dt.date) -> DataFrame:
 def purchase_summary_at(tx: DataFrame, ends) -> DataFrame:
     """:func:`purchase_summary` at several end dates in one pass, keyed by ``end_date``.
 
-    Purchases are range-joined to the broadcast list of end dates (a handful of
-    parameters), so the log is scanned once.
+    Each purchase line is tagged with every end date on or after it (a handful
+    of parameters), so the log is scanned once.
     """
-    spark = tx.sparkSession
     ends = sorted(set(ends))
     d = F.col("transaction_date")
     scoped = tx.where(d <= F.lit(max(ends))).select("customer_id", "transaction_date", "amount")
     if len(ends) == 1:
         tagged = scoped.withColumn("end_date", F.lit(ends[0]))
     else:
-        cut = spark.createDataFrame([(e,) for e in ends], "end_date date")
-        tagged = scoped.join(F.broadcast(cut), d <= F.col("end_date"), "inner")
+        # Tag each line with the end dates it precedes (a projection over the
+        # short list of dates, no join).
+        later = F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: d <= e)
+        tagged = scoped.select("customer_id", "transaction_date", "amount", F.explode(later).alias("end_date"))
     days = tagged.groupBy("customer_id", "end_date", "transaction_date").agg(F.sum("amount").alias("day_total"))
     per = days.groupBy("customer_id", "end_date").agg(
         F.count(F.lit(1)).alias("_days"),

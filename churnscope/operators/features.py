@@ -2,9 +2,9 @@
 
 A snapshot at cutoff ``obs`` uses only purchases in the history window
 ``[obs - W, obs)`` for its 48 features and the horizon ``[obs, obs + H)`` for
-its label.  Many cutoffs are computed in one pass: the purchase log is
-range-joined to a broadcast list of cutoffs (a handful of rows), so each
-purchase line is read once and tagged with every cutoff it belongs to, and all
+its label.  Many cutoffs are computed in one pass: each purchase line is read
+once and tagged, by a projection over the short cutoff list, with every cutoff
+whose window holds it (no join), and all
 statistics are conditional aggregates grouped by ``(customer_id,
 snapshot_date)``.  Purchase gaps come from a window over one row per customer,
 cutoff and *day*, which bounds a hot customer's window by the number of days.
@@ -137,19 +137,19 @@ def history_future_split(
 
 
 def _tag_cutoffs(tx: DataFrame, cutoffs: Sequence[dt.date], history: int, horizon: int) -> DataFrame:
-    spark = tx.sparkSession
     lo = min(cutoffs) - dt.timedelta(days=history)
     hi = max(cutoffs) + dt.timedelta(days=horizon)
     d = F.col("transaction_date")
     # Overall bounds as literals so the scan can skip files and row groups.
     scoped = tx.where((d >= F.lit(lo)) & (d < F.lit(hi))).select("customer_id", "transaction_date", "amount")
-    cut = spark.createDataFrame([(c,) for c in sorted(set(cutoffs))], "snapshot_date date")
-    c = F.col("snapshot_date")
-    cond = (d >= F.date_sub(c, history)) & (d < F.date_add(c, horizon))
-    # The cutoff list is a parameter of a few rows: broadcast it.
-    return scoped.join(F.broadcast(cut), cond, "inner").withColumn(
-        "_days_before", F.datediff(c, d)
+    # The cutoffs are a short parameter list: each purchase line is tagged with
+    # the cutoffs whose window holds it by a projection, with no join at all.
+    windows = F.filter(
+        F.array(*[F.lit(c) for c in sorted(set(cutoffs))]),
+        lambda c: (d >= F.date_sub(c, history)) & (d < F.date_add(c, horizon)),
     )
+    tagged = scoped.select("customer_id", "transaction_date", "amount", F.explode(windows).alias("snapshot_date"))
+    return tagged.withColumn("_days_before", F.datediff(F.col("snapshot_date"), d))
 
 
 def _period_aggregates(tagged: DataFrame, history: int) -> DataFrame:
