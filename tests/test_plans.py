@@ -25,3 +25,42 @@ def test_rfm_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(rfm.rfm_metrics(tx, dt.date(2026, 1, 1)))
     assert "ReadSchema" in plan
     assert "BatchEvalPython" not in plan
+
+
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators without partition keys (they run in one task).
+
+    In ``windowspecdefinition(...)`` the partition keys come first; an
+    unpartitioned window starts with a sort order or the frame.
+    """
+    bad = []
+    for line in plan.split("\n"):
+        body = line.strip().lstrip("+- :")
+        if not body.startswith("Window ["):
+            continue
+        first = body.split("windowspecdefinition(", 1)[1].split(",", 1)[0]
+        if first.startswith("specifiedwindowframe") or " ASC" in first or " DESC" in first:
+            bad.append(body[:120])
+    return bad
+
+
+def test_customer_sized_windows_are_partitioned(spark, data_root):
+    from churnscope.operators import churn, retention, scoring
+    from churnscope.plans import model_jobs
+
+    base = f"{data_root}/sf0.001"
+    tx = inputs.purchases(spark, base)
+    for df in (
+        features.training_snapshots(tx, features.TRAIN_CUTOFFS),
+        churn.purchase_intervals(tx),
+        retention.budget_targets(scoring.customer_360(tx, features.TEST_CUTOFF, model_jobs.pinned_models(spark, base, tx)), 0.2),
+    ):
+        assert _unpartitioned_windows(_plan(df)) == []
+
+
+def test_window_check_detects_a_global_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert _unpartitioned_windows(_plan(df))
