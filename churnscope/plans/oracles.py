@@ -5,7 +5,8 @@ own names (``shoppers``, ``purchases``, ``score_requests``, ``model_params``)
 and states what the job of the same name returns with its default
 parameters.  The statements live in ``sql/<job name>.sql``; each starts after
 the shared ``valid`` (valid purchases) and ``master`` (customer master) views,
-which are prefixed here.
+which are prefixed here.  The survival statements reuse the snapshot
+statement at the test cutoff and are composed below.
 """
 
 from __future__ import annotations
@@ -17,12 +18,80 @@ from churnscope.sources import tables
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+def snapshot_ctes(cutoff: str) -> str:
+    """The CTEs of the snapshot statement at ``cutoff`` (ends with the ``snapshot`` view)."""
+    body = (SQL_DIR / "feature_snapshot.sql").read_text()
+    return body[: body.rindex("SELECT * FROM snapshot")].replace("2026-01-01", cutoff)
+
+
+COX_COVARIATES_SQL = (
+    "recency", "frequency", "monetary", "RFM_score", "purchase_frequency_rate",
+    "recent_30d_frequency", "frequency_trend", "is_declining", "cv_spending",
+)
+
+
+def _finite(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN 0.0 ELSE CAST({c} AS DOUBLE) END"
+
+
+# Survival table of the snapshot at the test cutoff, observed at 2026-01-01, and its Cox matrix.
+SURVIVAL_CTES = snapshot_ctes("2025-10-31") + """,
+st AS (SELECT s.*, m.true_lifetime_days AS T, date_diff('day', m.signup_date, DATE '2026-01-01') AS censor_time,
+         CASE WHEN m.true_lifetime_days IS NOT NULL AND m.signup_date IS NOT NULL
+              THEN greatest(1, least(m.true_lifetime_days, date_diff('day', m.signup_date, DATE '2026-01-01'))) END AS duration,
+         CASE WHEN m.true_lifetime_days IS NOT NULL AND m.signup_date IS NOT NULL
+              THEN CAST(m.true_lifetime_days <= date_diff('day', m.signup_date, DATE '2026-01-01') AS INTEGER) END AS event
+       FROM snapshot s LEFT JOIN master m USING (customer_id)),
+cm AS (SELECT customer_id, """ + _finite("duration") + " AS duration, " + _finite("event") + " AS event, " + ", ".join(
+    f"{_finite(c)} AS {c}" for c in COX_COVARIATES_SQL
+) + """ FROM st),
+zs AS (SELECT """ + ", ".join(
+    f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) > 0 THEN stddev_pop({c}) ELSE 1.0 END AS s_{c}" for c in COX_COVARIATES_SQL
+) + """ FROM cm),
+cf AS (SELECT """ + ", ".join(
+    f"coalesce(max(value) FILTER (WHERE param = '{c}'), 0.0) AS b_{c}" for c in COX_COVARIATES_SQL
+) + """ FROM model_params WHERE model = 'cox'),
+wk AS (SELECT cm.*, exp(""" + " + ".join(f"b_{c} * ({c} - m_{c}) / s_{c}" for c in COX_COVARIATES_SQL) + """) AS w FROM cm, zs, cf)
+"""
+
+COX_MATRIX_SQL = tables.with_clean_inputs(SURVIVAL_CTES + "SELECT * FROM cm")
+
+SURVIVAL_SUMMARY_SQL = tables.with_clean_inputs(
+    SURVIVAL_CTES
+    + """SELECT count(*) AS rows, count(*) FILTER (WHERE event = 1) AS events, count(*) FILTER (WHERE event = 0) AS censored,
+  count(*) FILTER (WHERE event = 1) / nullif(count(*) FILTER (WHERE event IS NOT NULL), 0) AS event_rate,
+  avg(duration) AS duration_mean, quantile_cont(duration, 0.5) AS duration_median, min(duration) AS duration_min, max(duration) AS duration_max,
+  avg(T) AS T_mean, quantile_cont(T, 0.5) AS T_median, avg(censor_time) AS censor_mean, quantile_cont(censor_time, 0.5) AS censor_median
+FROM st"""
+)
+
+BASELINE_HAZARD_SQL = tables.with_clean_inputs(
+    SURVIVAL_CTES
+    + """, d AS (SELECT duration, sum(event) AS ev, count(*) AS n, sum(w) AS ws FROM wk GROUP BY duration),
+r AS (SELECT duration, ev, sum(n) OVER (ORDER BY duration DESC) AS at_risk, sum(ws) OVER (ORDER BY duration DESC) AS risk_sum FROM d)
+SELECT CAST(duration AS INTEGER) AS duration, CAST(ev AS BIGINT) AS events, at_risk, risk_sum, ev / risk_sum AS hazard,
+       sum(ev / risk_sum) OVER (ORDER BY duration) AS cumulative_hazard FROM r"""
+)
+
+CONCORDANCE_INDEX_SQL = tables.with_clean_inputs(
+    SURVIVAL_CTES
+    + """, pairs AS (SELECT i.w AS wi, j.w AS wj FROM wk i JOIN wk j
+                ON i.event = 1 AND (j.duration > i.duration OR (j.duration = i.duration AND j.event = 0)))
+SELECT count(*) AS comparable, count(*) FILTER (WHERE wi > wj) AS concordant, count(*) FILTER (WHERE wi = wj) AS tied,
+       (count(*) FILTER (WHERE wi > wj) + 0.5 * count(*) FILTER (WHERE wi = wj)) / nullif(count(*), 0) AS c_index FROM pairs"""
+)
+
+
 def _load() -> dict[str, str]:
     out = {
         "observation_date": tables.OBSERVATION_DATE_SQL,
         "input_quality_report": tables.INPUT_QUALITY_REPORT_SQL,
         "load_shoppers": tables.LOAD_SHOPPERS_SQL,
         "load_purchases": tables.LOAD_PURCHASES_SQL,
+        "cox_matrix": COX_MATRIX_SQL,
+        "survival_summary": SURVIVAL_SUMMARY_SQL,
+        "baseline_hazard": BASELINE_HAZARD_SQL,
+        "concordance_index": CONCORDANCE_INDEX_SQL,
     }
     for path in sorted(SQL_DIR.glob("*.sql")):
         body = path.read_text().strip()

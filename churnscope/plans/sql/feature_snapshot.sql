@@ -27,7 +27,8 @@ a AS (SELECT sc.*, R_score + F_score + M_score AS RFM_score, r30n - p30n AS freq
                   WHEN R_score = 3 AND F_score >= 3 THEN 'Potential Loyalist' WHEN R_score = 3 THEN 'New Customers'
                   WHEN R_score = 2 AND F_score >= 3 THEN 'At Risk' WHEN R_score = 2 THEN 'About to Sleep'
                   WHEN F_score >= 3 THEN 'Cannot Lose Them' ELSE 'Hibernating' END AS segment
-      FROM sc)
+      FROM sc),
+snapshot AS (
 SELECT a.customer_id, DATE '2026-01-01' AS snapshot_date, first_purchase, last_purchase, recency, frequency, monetary, total_spent, customer_age_days, active_duration,
   monetary AS avg_transaction, std_transaction, median_transaction,
   frequency / (customer_age_days + 1.0) AS purchase_frequency_rate,
@@ -51,3 +52,5 @@ SELECT a.customer_id, DATE '2026-01-01' AS snapshot_date, first_purchase, last_p
   CAST(fut.customer_id IS NULL AS INTEGER) AS label, CASE WHEN fut.customer_id IS NULL THEN 'Churned' ELSE 'Retained' END AS churn_label,
   DATE '2026-01-01' + INTERVAL 59 DAY <= (SELECT max(transaction_date) FROM valid) AS label_complete
 FROM a LEFT JOIN fut USING (customer_id) WHERE recency < 60
+)
+SELECT * FROM snapshot
