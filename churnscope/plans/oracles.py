@@ -81,6 +81,38 @@ SELECT count(*) AS comparable, count(*) FILTER (WHERE wi > wj) AS concordant, co
        (count(*) FILTER (WHERE wi > wj) + 0.5 * count(*) FILTER (WHERE wi = wj)) / nullif(count(*), 0) AS c_index FROM pairs"""
 )
 
+_BASELINE_CTES = """, d AS (SELECT duration, sum(event) AS ev, sum(w) AS ws FROM wk GROUP BY duration),
+bh AS (SELECT duration AS u, sum(ev / rs) OVER (ORDER BY duration) AS h
+       FROM (SELECT duration, ev, sum(ws) OVER (ORDER BY duration DESC) AS rs FROM d)),
+ts AS (SELECT t FROM (VALUES (30), (60), (90), (180), (365)) v(t)),
+h0 AS (SELECT t, CASE WHEN t <= (SELECT min(u) FROM bh) THEN (SELECT h FROM bh ORDER BY u LIMIT 1)
+                      WHEN t >= (SELECT max(u) FROM bh) THEN (SELECT h FROM bh ORDER BY u DESC LIMIT 1)
+                      WHEN hi.u = lo.u THEN lo.h
+                      ELSE lo.h + (t - lo.u) / (hi.u - lo.u) * (hi.h - lo.h) END AS h
+       FROM ts
+       LEFT JOIN LATERAL (SELECT u, h FROM bh WHERE u <= ts.t ORDER BY u DESC LIMIT 1) lo ON true
+       LEFT JOIN LATERAL (SELECT u, h FROM bh WHERE u >= ts.t ORDER BY u LIMIT 1) hi ON true)
+"""
+
+SURVIVAL_PROBABILITIES_SQL = tables.with_clean_inputs(
+    SURVIVAL_CTES
+    + _BASELINE_CTES
+    + """, s AS (SELECT wk.customer_id, h0.t, exp(-h0.h * wk.w) AS s FROM wk, h0)
+SELECT customer_id, """
+    + ", ".join(f"max(s) FILTER (WHERE t = {t}) AS s_{t}" for t in (30, 60, 90, 180, 365))
+    + ", "
+    + ", ".join(f"1 - max(s) FILTER (WHERE t = {t}) AS churn_risk_{t}d" for t in (30, 60, 90, 180, 365))
+    + " FROM s GROUP BY customer_id"
+)
+
+REMAINING_LIFETIME_SQL = tables.with_clean_inputs(
+    SURVIVAL_CTES
+    + _BASELINE_CTES
+    + """, med AS (SELECT wk.customer_id, wk.duration, min(bh.u) FILTER (WHERE exp(-bh.h * wk.w) <= 0.5) AS median_lifetime
+             FROM wk, bh GROUP BY wk.customer_id, wk.duration)
+SELECT customer_id, median_lifetime, greatest(0.0, median_lifetime - duration) AS remaining_lifetime FROM med"""
+)
+
 
 def _load() -> dict[str, str]:
     out = {
@@ -92,6 +124,8 @@ def _load() -> dict[str, str]:
         "survival_summary": SURVIVAL_SUMMARY_SQL,
         "baseline_hazard": BASELINE_HAZARD_SQL,
         "concordance_index": CONCORDANCE_INDEX_SQL,
+        "survival_probabilities": SURVIVAL_PROBABILITIES_SQL,
+        "remaining_lifetime": REMAINING_LIFETIME_SQL,
     }
     for path in sorted(SQL_DIR.glob("*.sql")):
         body = path.read_text().strip()
