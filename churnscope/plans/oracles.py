@@ -113,6 +113,30 @@ REMAINING_LIFETIME_SQL = tables.with_clean_inputs(
 SELECT customer_id, median_lifetime, greatest(0.0, median_lifetime - duration) AS remaining_lifetime FROM med"""
 )
 
+_LOGIT = """lp AS (SELECT max(value) FILTER (WHERE param = 'intercept') AS b0, max(value) FILTER (WHERE param = 'recency') AS b1,
+             max(value) FILTER (WHERE param = 'recent_30d_frequency') AS b2 FROM model_params WHERE model = 'churn_logit')"""
+
+PREDICT_CHURN_SQL = tables.with_clean_inputs(
+    snapshot_ctes("2026-01-01")
+    + ", " + _LOGIT + """,
+pc AS (SELECT m.customer_id, s.customer_id IS NOT NULL AS is_active,
+              CASE WHEN s.customer_id IS NULL THEN 1.0
+                   ELSE least(1.0, 1.0 / (1.0 + exp(-(b0 + b1 * s.recency + b2 * s.recent_30d_frequency))) * 60 / 60.0) END AS p
+       FROM master m LEFT JOIN snapshot s USING (customer_id), lp)
+SELECT customer_id, 60 AS horizon_days, is_active, floor(p * 10000 + 0.5) / 10000 AS churn_probability,
+       CASE WHEN p < 0.3 THEN 'low_risk' WHEN p < 0.5 THEN 'medium_risk' WHEN p < 0.7 THEN 'high_risk' ELSE 'critical_risk' END AS risk_level
+FROM pc"""
+)
+
+RISK_BAND_SUMMARY_SQL = tables.with_clean_inputs(
+    snapshot_ctes("2025-10-31")
+    + ", " + _LOGIT + """,
+sc2 AS (SELECT s.*, 1.0 / (1.0 + exp(-(b0 + b1 * s.recency + b2 * s.recent_30d_frequency))) AS score FROM snapshot s, lp),
+bd AS (SELECT *, CASE WHEN score < 0.3 THEN 'Low Risk' WHEN score < 0.5 THEN 'Medium Risk' WHEN score < 0.7 THEN 'High Risk' ELSE 'Critical Risk' END AS risk_segment FROM sc2)
+SELECT risk_segment, count(*) AS customers, avg(label) AS actual_churn_rate, avg(score) AS mean_probability,
+       avg(total_spent) AS mean_total_spent, avg(monetary) AS mean_monetary FROM bd GROUP BY risk_segment"""
+)
+
 
 def _load() -> dict[str, str]:
     out = {
@@ -126,6 +150,8 @@ def _load() -> dict[str, str]:
         "concordance_index": CONCORDANCE_INDEX_SQL,
         "survival_probabilities": SURVIVAL_PROBABILITIES_SQL,
         "remaining_lifetime": REMAINING_LIFETIME_SQL,
+        "predict_churn": PREDICT_CHURN_SQL,
+        "risk_band_summary": RISK_BAND_SUMMARY_SQL,
     }
     for path in sorted(SQL_DIR.glob("*.sql")):
         body = path.read_text().strip()
