@@ -137,6 +137,73 @@ SELECT risk_segment, count(*) AS customers, avg(label) AS actual_churn_rate, avg
        avg(total_spent) AS mean_total_spent, avg(monetary) AS mean_monetary FROM bd GROUP BY risk_segment"""
 )
 
+TEMPORAL_SPLIT_SQL = tables.with_clean_inputs(
+    ", "
+    + ", ".join(
+        "s{i} AS (".format(i=i) + "WITH " + snapshot_ctes(c).lstrip(", \n") + " SELECT customer_id, label FROM snapshot)"
+        for i, c in enumerate(
+            ["2025-03-31", "2025-04-30", "2025-05-31", "2025-06-30", "2025-07-31", "2025-08-31", "2025-09-30", "2025-10-31"]
+        )
+    )
+    + """, tr AS (SELECT * FROM s0 UNION ALL SELECT * FROM s1 UNION ALL SELECT * FROM s2 UNION ALL SELECT * FROM s3
+            UNION ALL SELECT * FROM s4 UNION ALL SELECT * FROM s5 UNION ALL SELECT * FROM s6)
+SELECT 'train' AS split, 7 AS n_cutoffs, count(*) AS rows, count(DISTINCT customer_id) AS customers, avg(label) AS churn_rate,
+       DATE '2025-03-31' AS first_cutoff, DATE '2025-09-30' AS last_cutoff, DATE '2025-11-28' AS label_end, true AS overlaps_test FROM tr
+UNION ALL
+SELECT 'test', 1, count(*), count(DISTINCT customer_id), avg(label), DATE '2025-10-31', DATE '2025-10-31', DATE '2025-12-29', false FROM s7"""
+)
+
+TRAIN_CUTOFFS_SQL = ("2025-03-31", "2025-04-30", "2025-05-31", "2025-06-30", "2025-07-31", "2025-08-31", "2025-09-30")
+
+# Training snapshots: the snapshot statement at each training cutoff, stacked.
+_TRAIN_CTES = (
+    ", "
+    + ", ".join(
+        f"t{i} AS (WITH " + snapshot_ctes(c).lstrip(", \n") + " SELECT * FROM snapshot)" for i, c in enumerate(TRAIN_CUTOFFS_SQL)
+    )
+    + ", train AS ("
+    + " UNION ALL ".join(f"SELECT * FROM t{i}" for i in range(len(TRAIN_CUTOFFS_SQL)))
+    + ")"
+)
+
+TRAINING_SNAPSHOTS_SQL = tables.with_clean_inputs(_TRAIN_CTES + " SELECT * FROM train")
+
+FEATURES_SQL = [
+    "recency", "frequency", "monetary", "total_spent", "customer_age_days", "active_duration", "avg_transaction",
+    "std_transaction", "median_transaction", "purchase_frequency_rate", "avg_days_between_purchases", "cv_spending",
+    "spending_per_day", "recent_30d_frequency", "recent_30d_amount", "recent_30d_avg", "previous_30d_frequency",
+    "previous_30d_amount", "previous_30d_avg", "last_90d_frequency", "last_90d_amount", "frequency_trend", "amount_trend",
+    "frequency_trend_ratio", "amount_trend_ratio", "is_frequency_declining", "is_amount_declining", "is_declining",
+    "no_activity_30d", "no_activity_60d", "mean_interval", "std_interval", "min_interval", "max_interval", "last_interval",
+    "cv_interval", "recency_vs_mean_interval", "R_score", "F_score", "M_score", "RFM_score", "is_high_value", "is_at_risk",
+    "recency_to_tenure_ratio", "recent_frequency_ratio", "recent_amount_ratio", "recent_avg_vs_overall", "RFM_score_normalized",
+]
+
+_MATRIX_CTE = ", mx AS (SELECT " + ", ".join(f"{_finite(c)} AS {c}" for c in FEATURES_SQL) + ", label FROM train)"
+
+STANDARDIZE_FEATURES_SQL = tables.with_clean_inputs(
+    _TRAIN_CTES
+    + _MATRIX_CTE
+    + " "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {i} AS position, avg({c}) AS mean, "
+        f"CASE WHEN stddev_pop({c}) > 0 THEN stddev_pop({c}) ELSE 1.0 END AS scale FROM mx"
+        for i, c in enumerate(FEATURES_SQL)
+    )
+)
+
+FEATURE_LABEL_CORRELATION_SQL = tables.with_clean_inputs(
+    _TRAIN_CTES
+    + _MATRIX_CTE
+    + ", cr AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, CASE WHEN stddev_samp({c}) = 0 OR stddev_samp(label) = 0 THEN NULL "
+        f"ELSE corr({c}, label) END AS corr FROM mx"
+        for c in FEATURES_SQL
+    )
+    + ") SELECT feature, corr, CAST(row_number() OVER (ORDER BY abs(corr) DESC NULLS LAST, feature) AS INTEGER) AS rank FROM cr"
+)
+
 
 def _load() -> dict[str, str]:
     out = {
@@ -152,6 +219,10 @@ def _load() -> dict[str, str]:
         "remaining_lifetime": REMAINING_LIFETIME_SQL,
         "predict_churn": PREDICT_CHURN_SQL,
         "risk_band_summary": RISK_BAND_SUMMARY_SQL,
+        "temporal_split": TEMPORAL_SPLIT_SQL,
+        "training_snapshots": TRAINING_SNAPSHOTS_SQL,
+        "standardize_features": STANDARDIZE_FEATURES_SQL,
+        "feature_label_correlation": FEATURE_LABEL_CORRELATION_SQL,
     }
     for path in sorted(SQL_DIR.glob("*.sql")):
         body = path.read_text().strip()
