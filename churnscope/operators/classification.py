@@ -195,7 +195,9 @@ def feature_label_correlation(matrix: DataFrame, features: list[str] = FEATURE_C
     # 48 rows: a global window over them is a single small task.
     from pyspark.sql import Window
 
-    w = Window.orderBy(F.abs("corr").desc_nulls_last(), F.col("feature"))
+    # Features that repeat each other have equal correlations up to rounding
+    # noise; compare magnitudes to 12 decimals so such ties fall back to the name.
+    w = Window.orderBy(F.round(F.abs("corr"), 12).desc_nulls_last(), F.col("feature"))
     return long.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

@@ -201,7 +201,7 @@ FEATURE_LABEL_CORRELATION_SQL = tables.with_clean_inputs(
         f"ELSE corr({c}, label) END AS corr FROM mx"
         for c in FEATURES_SQL
     )
-    + ") SELECT feature, corr, CAST(row_number() OVER (ORDER BY abs(corr) DESC NULLS LAST, feature) AS INTEGER) AS rank FROM cr"
+    + ") SELECT feature, corr, CAST(row_number() OVER (ORDER BY round(abs(corr), 12) DESC NULLS LAST, feature) AS INTEGER) AS rank FROM cr"
 )
 
 
