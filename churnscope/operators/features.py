@@ -25,8 +25,9 @@ from churnscope.functions.columns import (
     is_high_value,
     rfm_segment,
 )
-from churnscope.operators.ranking import attach_scalars
+from churnscope.operators.ranking import BROADCAST_ROW_LIMIT, attach_scalars, exact_quantiles
 from churnscope.operators.rfm import rank_quintiles
+from churnscope.session import checkpoint
 
 HISTORY_DAYS = 90
 HORIZON_DAYS = 60
@@ -152,22 +153,45 @@ def _tag_cutoffs(tx: DataFrame, cutoffs: Sequence[dt.date], history: int, horizo
     return tagged.withColumn("_days_before", F.datediff(F.col("snapshot_date"), d))
 
 
-def _period_aggregates(tagged: DataFrame, history: int) -> DataFrame:
-    """Statistics of every (customer, cutoff): history, 30/60/90-day periods, future."""
+# Groups with more history lines than this get their median from the
+# distributed exact quantiles instead of one in-memory buffer per group.
+MEDIAN_SPLIT_ROWS = 1_000_000
+
+
+def _period_aggregates(tagged: DataFrame, history: int, median_split_rows: int = MEDIAN_SPLIT_ROWS) -> DataFrame:
+    """Statistics of every (customer, cutoff): history, 30/60/90-day periods, future.
+
+    Sums and counts fold on the map side.  The exact median keeps the distinct
+    amounts of a group in one buffer, so groups above ``median_split_rows``
+    lines (a shared walk-in account) take theirs from the distributed exact
+    quantiles; the result is the same.
+    """
     before = F.col("_days_before")  # cutoff - date, in days; positive in the past
     hist = (before >= 1) & (before <= history)
+    keys = ["customer_id", "snapshot_date"]
+    sizes = tagged.where(hist).groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
+    hot = checkpoint(sizes.where(F.col("_lines") > median_split_rows).select(*keys, F.lit(True).alias("_hot")))
+    n_hot = hot.count()
+    # Hot groups are few (at most history lines / median_split_rows); their
+    # list is broadcast when its counted size allows.
+    small = n_hot <= BROADCAST_ROW_LIMIT
+    if n_hot:
+        tagged = tagged.join(F.broadcast(hot) if small else hot, keys, "left")
+    else:
+        tagged = tagged.withColumn("_hot", F.lit(None).cast("boolean"))
+    cold = hist & F.col("_hot").isNull()
     recent = hist & (before <= 30)
     previous = hist & (before > 30) & (before <= 60)
     last90 = hist & (before <= 90)
     amt = F.col("amount")
-    return tagged.groupBy("customer_id", "snapshot_date").agg(
+    out = tagged.groupBy(*keys).agg(
         F.count_if(hist).alias("frequency"),
         F.min(F.when(hist, F.col("transaction_date"))).alias("first_purchase"),
         F.max(F.when(hist, F.col("transaction_date"))).alias("last_purchase"),
         F.sum(F.when(hist, amt)).alias("total_spent"),
         F.avg(F.when(hist, amt)).alias("monetary"),
         F.stddev_samp(F.when(hist, amt)).alias("_std"),
-        F.median(F.when(hist, amt)).alias("median_transaction"),
+        F.median(F.when(cold, amt)).alias("median_transaction"),
         F.count_if(recent).alias("recent_30d_frequency"),
         F.sum(F.when(recent, amt)).alias("_r30_sum"),
         F.count_if(previous).alias("previous_30d_frequency"),
@@ -176,6 +200,13 @@ def _period_aggregates(tagged: DataFrame, history: int) -> DataFrame:
         F.sum(F.when(last90, amt)).alias("_l90_sum"),
         F.count_if(before <= 0).alias("_future_n"),
     )
+    if not n_hot:
+        return out
+    hot_rows = tagged.where(hist & F.col("_hot")).select(*keys, "amount")
+    med = exact_quantiles(hot_rows, keys, "amount", [0.5]).select(*keys, F.col("q0").alias("_hot_median"))
+    return out.join(F.broadcast(med) if small else med, keys, "left").withColumn(
+        "median_transaction", F.coalesce("_hot_median", "median_transaction")
+    ).drop("_hot_median")
 
 
 def _interval_aggregates(tagged: DataFrame, history: int) -> DataFrame:
@@ -239,6 +270,7 @@ def training_snapshots(
     cutoffs: Sequence[dt.date],
     history: int = HISTORY_DAYS,
     horizon: int = HORIZON_DAYS,
+    median_split_rows: int = MEDIAN_SPLIT_ROWS,
 ) -> DataFrame:
     """Feature snapshots at every cutoff, keyed by ``(customer_id, snapshot_date)``.
 
@@ -247,7 +279,7 @@ def training_snapshots(
     before the activity filter keeps customers with recency below the horizon.
     """
     tagged = _tag_cutoffs(tx, cutoffs, history, horizon)
-    base = _period_aggregates(tagged, history).where(F.col("frequency") > 0)
+    base = _period_aggregates(tagged, history, median_split_rows).where(F.col("frequency") > 0)
     gaps = _interval_aggregates(tagged, history)
     feats = base.join(gaps, ["customer_id", "snapshot_date"], "inner")
 

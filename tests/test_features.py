@@ -65,3 +65,11 @@ def test_purchase_intervals_count_lines(spark):
 def test_history_split_rejects_empty_history(spark):
     with pytest.raises(ValueError):
         features.history_future_split(_tx(spark), dt.date(2020, 1, 1))
+
+
+def test_hot_groups_take_the_distributed_median(spark):
+    tx = _tx(spark)
+    cutoffs = [dt.date(2025, 5, 15), OBS]
+    split = features.training_snapshots(tx, cutoffs, median_split_rows=1)
+    whole = features.training_snapshots(tx, cutoffs)
+    assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
