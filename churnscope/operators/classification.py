@@ -21,8 +21,6 @@ from churnscope.operators.logistic import LogisticFit, fit_weighted_logistic
 from churnscope.operators.profiling import guarded_corr
 from churnscope.operators.ranking import attach_scalars
 
-# Class-balanced weights: n / (2 n_class).
-
 
 def model_matrix(snapshot: DataFrame, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
     """Key, the features in model order with null/NaN/±inf as 0, and the label."""
@@ -145,8 +143,6 @@ def predict_proba(model, matrix: DataFrame, scaler=None, features: list[str] = F
 
 # --------------------------------------------------------------------------- pinned logistic score
 
-LOGIT_TERMS = ("recency", "recent_30d_frequency")
-
 
 def pinned_margin(params: dict[str, float]) -> Column:
     """intercept + sum of pinned coefficients x raw feature values."""

@@ -105,7 +105,7 @@ def batch_scores(frame: DataFrame, models: ScoringModels, months: int = 12) -> D
     buyers = _summary_cols(frame.where(status != "no_purchases"))
     val = clv.clv_bgnbd(buyers, models.bg, models.gg, horizons=(months,))
     val = val.withColumn("_clv_surv", clv.clv_survival_empirical_value(models.cox, months, models.gg, prefix="c_"))
-    val = val.withColumn("_median", survival.median_lifetime_prefixed(models.cox, "c_"))
+    val = val.withColumn("_median", survival.median_lifetime(models.cox, "c_"))
     scored = frame.join(
         val.select(
             "customer_id",
@@ -159,13 +159,13 @@ def predict_churn(frame: DataFrame, models: ScoringModels, horizon_days: int = 6
 def predict_survival(frame: DataFrame, models: ScoringModels) -> DataFrame:
     """Five-point curve and median lifetime from full-history covariates."""
     buyer = F.col("h_recency").isNotNull()
-    curve = survival.survival_curve_prefixed(models.cox, list(CURVE_DAYS), "h_")
+    curve = survival.survival_curve(models.cox, list(CURVE_DAYS), "h_")
     default = F.array(*[F.struct(F.lit(d).alias("day"), F.lit(p).alias("prob")) for d, p in NO_PURCHASE_CURVE])
     return frame.select(
         "customer_id",
         F.when(buyer, F.lit("scored")).otherwise(F.lit("no_purchases")).alias("status"),
         F.when(buyer, curve).otherwise(default).alias("survival_curve"),
-        F.when(buyer, survival.median_lifetime_prefixed(models.cox, "h_"))
+        F.when(buyer, survival.median_lifetime(models.cox, "h_"))
         .otherwise(F.lit(NO_PURCHASE_LIFETIME))
         .alias("expected_remaining_lifetime"),
     )

@@ -575,6 +575,3 @@ def concordance_index(matrix: DataFrame, model: CoxModel, max_bucket_rows: int =
         "comparable bigint, concordant bigint, tied bigint, c_index double",
     )
 
-
-median_lifetime_prefixed = median_lifetime
-survival_curve_prefixed = survival_curve
