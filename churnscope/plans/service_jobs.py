@@ -147,13 +147,17 @@ def feature_lookup(snapshot: DataFrame, requested: DataFrame, columns: list[str]
 # --------------------------------------------------------------------------- training
 
 
-def train_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> tuple[DataFrame, str]:
+def train_models(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, compare_trees: bool = True
+) -> tuple[DataFrame, str, scoring.ScoringModels]:
     """Snapshots, three classifiers, selection, calibration and the three lifetime models.
 
     The best classifier by average precision on the test snapshot is
     reported; the logistic model (with Platt calibration fitted on the training
     snapshots) is saved as the bundle's churn classifier together with BG/NBD,
-    Gamma-Gamma and Cox.  Returns a report and the bundle folder.
+    Gamma-Gamma and Cox.  ``compare_trees=False`` skips the random forest and
+    boosted trees, which only enter the report.  Returns the report, the
+    bundle folder and the in-memory models.
     """
     tx = inputs.purchases(spark, base_dir)
     master = inputs.master(spark, base_dir)
@@ -161,11 +165,12 @@ def train_models(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     test = classification.model_matrix(features.feature_snapshot(tx, TEST_CUTOFF)).cache()
     scaler = classification.fit_standardizer(train)
     logit = classification.fit_logistic(train, scaler)
-    fitted = [
-        ("logistic_regression", logit, scaler),
-        ("random_forest", classification.fit_random_forest(train), None),
-        ("gradient_boosting", classification.fit_gradient_boosting(train), None),
-    ]
+    fitted = [("logistic_regression", logit, scaler)]
+    if compare_trees:
+        fitted += [
+            ("random_forest", classification.fit_random_forest(train), None),
+            ("gradient_boosting", classification.fit_gradient_boosting(train), None),
+        ]
     report = []
     for name, model, sc in fitted:
         pred = classification.predict_proba(model, test, sc)
@@ -217,7 +222,7 @@ def model_bundle_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from churnscope.sources.exports import table_fingerprint
 
-    _, path, in_memory = train_models(spark, base_dir)
+    _, path, in_memory = train_models(spark, base_dir, compare_trees=False)
     fresh = spark.newSession()
     tx = inputs.purchases(fresh, base_dir)
     master = inputs.master(fresh, base_dir)
