@@ -13,6 +13,7 @@ copies never multiply into pairs.  No filter loses a link.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from churnscope.session import checkpoint
 #: Seeds of the random orders that a pair must pass besides the rarest-first order.
 ORDER_SEEDS = (0x0, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
 #: Documents and shingles in one block of a candidate group.
-BLOCK_DOCUMENTS = 400
+BLOCK_DOCUMENTS = 2000
 BLOCK_SHINGLES = 1_000_000
 
 
@@ -69,15 +70,15 @@ def _whole_sets(size: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = [s.tobytes() for s in shingle_sets(part.column(0), size)]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(sets, pa.binary())], ["node", "keys", "block", "shingles"])
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(sets, pa.binary())], ["node", "places", "shingles"])
 
     return run
 
 
-def spanning_links(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], blocks: np.ndarray, lower: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join all sets joined by similar pairs, within one block or across two.
 
-    Pairs that earlier links already join are skipped.
+    Pairs of two ``lower`` sets, and those that earlier links already join, are skipped.
     """
     across = blocks.min() != blocks.max()
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
@@ -97,6 +98,8 @@ def spanning_links(sets: list[np.ndarray], blocks: np.ndarray, percent: int) ->
     for a in range(len(sets) - 1):
         near = (100 * np.minimum(sizes, sizes[a]) >= percent * np.maximum(sizes, sizes[a])) & (root != root[a])
         near[: a + 1] = False
+        if lower[a]:
+            near &= ~lower
         if across:
             near &= blocks != blocks[a]
         for prefixes, together, begins in orders:
@@ -122,7 +125,8 @@ def _verify(percent: int):
         nodes = rows["node"].to_numpy()
         found = []
         if len(rows) > 1:
-            found = spanning_links([np.frombuffer(s, np.uint64) for s in rows["shingles"]], rows["block"].to_numpy(), percent)
+            sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+            found = spanning_links(sets, rows["block"].to_numpy(), rows["lower"].to_numpy(), percent)
         return pd.DataFrame({"a": [nodes[a] for a, _ in found], "b": [nodes[b] for _, b in found]}, dtype="int64")
 
     return run
@@ -162,23 +166,43 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
         .withColumn("shared", F.count("*").over(by_rarity))
         .withColumn("place", F.row_number().over(by_rarity.orderBy("count", "token")) + F.col("had") - F.col("shared"))
         .where(F.col("place") <= prefix)
-        .select("node", "token")
+        .select("node", "token", F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / percent))).alias("band"))
     )
-    hubs = opening.groupBy("token").agg(F.min("node").alias("b"), F.count("*").alias("count")).where("count > 1")
-    groups = components(opening.join(hubs, "token").select(F.col("node").alias("a"), "b").distinct())
-
-    members = checkpoint(groups.join(sets.select("node", "copy", "n_shingles"), "node"))
-    blocks = members.groupBy("root").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    # Similar sets lie in the same size band or in neighbouring ones.  Candidate groups are
+    # formed per band and its lower neighbour, so chains of ever longer texts do not join up.
+    opening = opening.select("*", F.explode(F.array("band", F.col("band") + 1)).alias("upper")).select(
+        "node", "band", "upper", F.xxhash64("node", "upper").alias("a"), F.xxhash64("token", "upper").alias("meeting")
+    )
+    hubs = opening.groupBy("meeting").agg(F.min("a").alias("b"), F.count("*").alias("count")).where("count > 1")
+    groups = components(opening.join(hubs, "meeting").select("a", "b").distinct())
+
+    seats = opening.select(F.col("a").alias("node"), F.col("node").alias("set"), "band", "upper").distinct()
+    members = checkpoint(
+        groups.join(seats, "node")
+        .select("root", "band", "upper", F.col("set").alias("node"))
+        .join(sets.select("node", "copy", "n_shingles"), "node")
+    )
+    blocks = (
+        members.groupBy("root")
+        .agg(
+            F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+            F.max(F.col("band") == F.col("upper")).alias("new_pairs"),
+        )
+        .where("new_pairs")  # pairs within the lower band are compared in that band's own group
     )
-    placed = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     keys = F.expr("transform(sequence(0, blocks - 1), x -> struct(root, least(x, block) AS i, greatest(x, block) AS j))")
-    wanted = placed.select("node", "block", "copy", keys.alias("keys"))
+    placed = (
+        members.join(blocks, "root")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .select("node", "copy", F.struct("block", (F.col("band") < F.col("upper")).alias("lower"), keys.alias("keys")).alias("place"))
+    )
+    wanted = placed.groupBy("node", "copy").agg(F.collect_list("place").alias("places"))  # at most two
     same_row = docs["doc_id"].eqNullSafe(wanted["copy.doc_id"]) & (docs["text_id"] == wanted["copy.text_id"])
-    whole = docs.join(wanted, same_row).select("text", "node", "keys", "block")
+    whole = docs.join(wanted, same_row).select("text", "node", "places")
     compared = (
-        whole.mapInArrow(_whole_sets(size), "node long, keys array<struct<root:long,i:int,j:int>>, block int, shingles binary")
-        .select("node", "block", "shingles", F.explode("keys").alias("key"))
+        whole.mapInArrow(_whole_sets(size), f"node long, places {wanted.schema['places'].dataType.simpleString()}, shingles binary")
+        .select("node", "shingles", F.explode("places").alias("place"))
+        .select("node", "shingles", "place.block", "place.lower", F.explode("place.keys").alias("key"))
         .groupBy("key")
         .applyInPandas(_verify(percent), "a long, b long")
     )
