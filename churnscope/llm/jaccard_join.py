@@ -220,6 +220,20 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     ).withColumn("component_id", F.col("first_id"))
 
 
+def first_of_each_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``documents`` without those that a group's first document stands for.
+
+    Texts without words are kept.  Rows equal in ``doc_id`` and ``text`` count as one
+    document: all of them stay or none.
+    """
+    groups = similar_groups(documents, size, percent)
+    copies = groups.where(
+        ~(F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("text_id").eqNullSafe(F.col("first_text_id")))
+    ).select(F.col("doc_id").alias("__id"), F.col("text_id").alias("__text_id")).distinct()
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__text_id"))
+    return documents.join(copies, same, "left_anti")
+
+
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the smallest id of its group of near copies (3 words, 90 %)."""
     groups = similar_groups(spark.read.parquet(f"{base_dir}/documents.parquet"), size=3, percent=90)

@@ -99,6 +99,21 @@ def fit_profiles(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUA
     return {k: v - shared for k, v in unit.items()}
 
 
+def _answers(profiles: dict[str, np.ndarray]):
+    """A function from texts to languages and scores."""
+    names = [*sorted(profiles), UNKNOWN]
+    unit = np.array([profiles[k] / max(float(np.linalg.norm(profiles[k])), 1e-9) for k in names[:-1]], np.float32)
+
+    def answer(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        vectors = text_vectors(texts)
+        lettered = np.abs(vectors).sum(axis=1) > 0
+        cosines = vectors @ unit.T if len(unit) else np.zeros((len(vectors), 1), np.float32)
+        best = np.where(lettered & (len(unit) > 0), cosines.argmax(axis=1), len(names) - 1)
+        return [names[i] for i in best], np.where(lettered, cosines.max(axis=1), 0).clip(0, 1).astype(float)
+
+    return answer
+
+
 def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the cosine, 0 to 1) for every row.
 
@@ -106,26 +121,39 @@ def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray]) -> D
     ``und`` with score 0.  Ties go to the first language by name.  Other columns are not
     read; repeated rows and null ids are answered like any others.
     """
-    names = [*sorted(profiles), UNKNOWN]
-    unit = np.array([profiles[k] / max(float(np.linalg.norm(profiles[k])), 1e-9) for k in names[:-1]], np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answer = _answers(profiles)
         for batch in batches:
             for part in _text_groups(batch):
-                vectors = text_vectors(part.column(1).to_pylist())
-                lettered = np.abs(vectors).sum(axis=1) > 0
-                cosines = vectors @ unit.T if len(unit) else np.zeros((len(vectors), 1), np.float32)
-                best = np.where(lettered & (len(unit) > 0), cosines.argmax(axis=1), len(names) - 1)
-                score = np.where(lettered, cosines.max(axis=1), 0).clip(0, 1).astype(float)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([names[i] for i in best], pa.string()), pa.array(score)],
-                    ["doc_id", "lang_pred", "score"],
-                )
+                names, scores = answer(part.column(1).to_pylist())
+                columns = [part.column(0), pa.array(names, pa.string()), pa.array(scores)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def label_documents(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
+    """``documents`` with the predicted language in ``lang``; all other columns stay.
+
+    Answers as ``predict_language`` does, in one pass that moves no row.
+    """
+    schema = documents.schema
+    text_at, lang_at = schema.names.index("text"), schema.names.index("lang")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answer = _answers(profiles)
+        for batch in batches:
+            for part in _text_groups(batch):
+                names, _ = answer(part.column(text_at).to_pylist())
+                columns = list(part.columns)
+                columns[lang_at] = pa.array(names, pa.string())
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return documents.mapInArrow(run, schema)
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")

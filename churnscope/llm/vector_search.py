@@ -1,10 +1,10 @@
 """Exact search for the vectors with the largest inner products.
 
-Columnar branch-and-bound: a block of candidates is stored dimension by dimension.  For
-each query, scores build up over a few dimensions at a time.  What the remaining
-dimensions can still add is at most the product of the remaining lengths, so candidates
-that can no longer reach the best ones found are dropped, and the next dimensions are
-read for the survivors alone.
+Columnar branch-and-bound: a block of candidates is stored dimension by dimension.
+Scores build up over a few dimensions at a time.  What the remaining dimensions can
+still add is at most the product of the remaining lengths, so candidates that can no
+longer reach the best ones found are dropped, and the next dimensions are read for the
+survivors alone.
 """
 
 from __future__ import annotations
@@ -19,32 +19,29 @@ from churnscope.session import checkpoint
 #: Candidates and queries that meet in one task.
 CANDIDATES = 8192
 QUERIES = 2048
+#: Queries scored together within a task.
+TOGETHER = 64
 #: Dimensions read between two rounds of dropping candidates.
-STEP = 16
+STEP = 32
 
 
-def best_in_block(query: np.ndarray, columns: np.ndarray, tails: np.ndarray, k: int, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and scores of all candidates that may be among the ``k`` best of a block.
+def scores_in_block(queries: np.ndarray, columns: np.ndarray, tails: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the candidates that may be among some query's ``k`` best, and their scores.
 
     ``columns`` has a row per dimension; ``tails[i]`` are the candidates' lengths from
-    dimension ``i * STEP`` on.  ``own`` is left out.
+    dimension ``i * STEP`` on.
     """
     alive = np.arange(columns.shape[1])
-    alive = alive[alive != own]
-    score = np.zeros(len(alive))
-    for i, at in enumerate(range(0, len(query), STEP)):
+    score = np.zeros((len(queries), len(alive)))
+    for i, at in enumerate(range(0, queries.shape[1], STEP)):
         dims = slice(at, at + STEP)
-        score += query[dims] @ (columns[dims] if len(alive) == columns.shape[1] else columns[dims][:, alive])
-        if len(alive) <= k or at + STEP >= len(query):
+        score += queries[:, dims] @ columns[dims]
+        if len(alive) <= k or at + STEP >= queries.shape[1]:
             continue
-        rest = float(np.linalg.norm(query[at + STEP :]))
-        if i == 0:  # whole scores of the most promising give the first bar
-            lead = alive[np.argpartition(-score, k - 1)[:k]]
-            bar = float((query @ columns[:, lead]).min())
-        else:
-            bar = max(bar, float(np.partition(score - rest * tails[i + 1][alive], -k)[-k]))
-        keep = score + rest * tails[i + 1][alive] * (1 + 1e-9) + 1e-6 >= bar
-        alive, score = alive[keep], score[keep]
+        rest = np.linalg.norm(queries[:, at + STEP :], axis=1)[:, None] * tails[i + 1][alive] * (1 + 1e-9) + 1e-6
+        bar = np.partition(score - rest, -k, axis=1)[:, -k, None]
+        keep = (score + rest >= bar).any(axis=0)
+        alive, score, columns = alive[keep], score[:, keep], columns[:, keep]
     return alive, score
 
 
@@ -62,15 +59,20 @@ def _search(k: int):
                 tails = np.sqrt(squares[::STEP])
             ids, seats = candidates["vec_id"].to_numpy(), candidates["row"].to_numpy()
             order = pd.Series(np.arange(len(seats)), index=seats)
-            for row, query_id, vector in zip(queries["row"], queries["vec_id"], asked, strict=True):
-                own = int(order.get(row, -1))
+            for at in range(0, len(asked), TOGETHER):
+                part = asked[at : at + TOGETHER]
                 if whole:  # too large for exact doubles
-                    near = np.flatnonzero(np.arange(len(ids)) != own)
-                    score = (vector.astype(object) @ stored.astype(object))[near]
+                    near, scores = np.arange(len(ids)), part.astype(object) @ stored.astype(object)
                 else:
-                    near, score = best_in_block(vector, stored, tails, k, own)
-                best = sorted(zip((-score).tolist(), ids[near].tolist(), strict=True))[:k]
-                rows += [(row, query_id, i, max(-(2**63), min(2**63 - 1, int(-s)))) for s, i in best]
+                    near, scores = scores_in_block(part, stored, tails, min(k + 1, len(ids)))
+                for row, query_id, score in zip(queries["row"][at:], queries["vec_id"][at:], scores, strict=False):
+                    others = near != order.get(row, -1)
+                    score, found = score[others], ids[near[others]]
+                    if len(score) > k:
+                        best = score >= np.partition(score, -k)[-k]
+                        score, found = score[best], found[best]
+                    best = sorted(zip((-score).tolist(), found.tolist(), strict=True))[:k]
+                    rows += [(row, query_id, i, max(-(2**63), min(2**63 - 1, int(-s)))) for s, i in best]
         return pd.DataFrame(rows, columns=["row", "query_id", "vec_id", "score"]).astype("int64")
 
     return run

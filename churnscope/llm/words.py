@@ -18,6 +18,9 @@ SLICE_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
+#: As ``_IS_SPACE``, with ASCII punctuation counted as space.
+NOT_IN_TERMS = _IS_SPACE.copy()
+NOT_IN_TERMS[[b for b in range(128) if not chr(b).isalnum()]] = True
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 
@@ -62,10 +65,10 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         at = to
 
 
-def word_hashes(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and the word count of each text."""
+def word_hashes(texts: pa.Array, spaces: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words in order (A-Z as a-z), and the word count of each text."""
     data, ends = text_bytes(texts)
-    inside = ~_IS_SPACE[data]
+    inside = ~spaces[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = ends[:-1][ends[:-1] < ends[1:]]
@@ -74,7 +77,7 @@ def word_hashes(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np
     counts = np.diff(np.searchsorted(starts, ends))
     if not len(starts):
         return np.zeros(0, np.uint64), counts
-    letters = (_FOLDED_VALUE if fold_case else _BYTE_VALUE)[data[inside]]
+    letters = _FOLDED_VALUE[data[inside]]
     at = np.flatnonzero(first[inside])
     lengths = np.diff(np.append(at, len(letters)))
     place = np.arange(len(letters)) - np.repeat(at, lengths)
