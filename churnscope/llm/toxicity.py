@@ -23,7 +23,7 @@ TRAINING_TEXTS = 6000
 FOLDS = 3
 STEPS = 150
 #: A word counts if its share of positive texts differs this clearly from that of all texts.
-LEAST_CHI_SQUARE = 12.0
+LEAST_CHI_SQUARE = 20.0
 #: Weight of the squared coefficients against the mean loss.
 PENALTY = 2e-4
 
