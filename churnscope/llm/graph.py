@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from churnscope.session import checkpoint
 
+#: Edges that one task takes from step to step; fewer tasks leave fewer small files.
+EDGES_PER_TASK = 200_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that an edge of ``edges(a, b)`` joins to another.
@@ -34,4 +37,4 @@ def components(edges: DataFrame) -> DataFrame:
         low = hung.groupBy("a").agg(F.min("b").alias("low"))
         hung = hung.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low)
         roots = hung.select("b", "b")
-        star = checkpoint(hung.union(roots).distinct())
+        star = checkpoint(hung.union(roots).distinct().coalesce(1 + state[0] // EDGES_PER_TASK))
