@@ -48,15 +48,14 @@ def fit_domains(labelled: DataFrame, label: str) -> dict[str, list[float]]:
     return {d: [math.log(n / sum(c)) for n in c] for d, c in seen.items()}
 
 
-def domain_evidence(text: Column, domains: dict[str, list[float]]) -> tuple[Column, Column]:
-    """Number of words, and the log likelihood of the text under each of ``domains``."""
-    buckets = _word_buckets(text)
+def domain_evidence(buckets: str, domains: dict[str, list[float]]) -> Column:
+    """The log likelihood of a text's word buckets under each of ``domains``."""
 
     def log_likelihood(table: list[float]) -> Column:
         values = F.split(F.lit(",".join(map(repr, table))), ",").cast("array<double>")  # one constant, not thousands
         return F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + F.get(values, bucket))
 
-    return F.size(buckets), F.array(*map(log_likelihood, domains.values()))
+    return F.array(*map(log_likelihood, domains.values()))
 
 
 def sampling_rates(documents: DataFrame, domains: dict[str, list[float]], targets: dict[str, float] | None = None) -> DataFrame:
@@ -72,8 +71,8 @@ def sampling_rates(documents: DataFrame, domains: dict[str, list[float]], target
     if not names:
         none = F.create_map().cast("map<string,double>")
         return scored.select("doc_id", "text_id", F.size(_word_buckets(F.col("text"))).alias("n_words"), none.alias("shares"), F.lit(1.0).alias("rate"))
-    n_words, sums = domain_evidence(F.col("text"), domains)
-    scored = scored.select("doc_id", "text_id", n_words.alias("n_words"), sums.alias("sums"))
+    scored = scored.withColumn("buckets", _word_buckets(F.col("text")))  # split once, read by every domain
+    scored = scored.select("doc_id", "text_id", F.size("buckets").alias("n_words"), domain_evidence("buckets", domains).alias("sums"))
     sharpness = F.least(F.lit(EVIDENCE), F.col("n_words")) / F.greatest(F.lit(1), F.col("n_words"))
     odds = F.transform("sums", lambda x: F.exp((x - F.array_max("sums")) * sharpness))
     total = F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
