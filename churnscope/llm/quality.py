@@ -32,25 +32,25 @@ def _neighbours(hashes: str, distance: int) -> Column:
     return F.zip_with(F.slice(hashes, F.lit(1), kept), later, lambda a, b: F.xxhash64(a, b))
 
 
-def _repeated_words(windows: str) -> Column:
+def _repeated_windows(hashes: str) -> Column:
+    """Windows as (hash, place), sorted; null unless some hash occurs twice."""
+    seats = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(seats))
+
+
+def _covered_words(seats: str) -> Column:
     """Words covered by windows whose hash occurs twice or more."""
-    seats = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    sweep = F.aggregate(
-        seats,
-        F.struct(F.lit(None).cast("struct<h:bigint,i:int>").alias("last"), F.array().cast("array<int>").alias("found")),
-        lambda acc, x: F.struct(
-            x.alias("last"),
-            F.when(acc["last"]["h"] == x["h"], F.concat(acc["found"], F.array(acc["last"]["i"], x["i"]))).otherwise(acc["found"]).alias("found"),
-        ),
-        lambda acc: F.sort_array(F.array_distinct(acc["found"])),
+    pairs = F.zip_with(
+        F.slice(seats, F.lit(1), F.size(seats) - 1),
+        F.slice(seats, F.lit(2), F.size(seats) - 1),
+        lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>")),
     )
-    covered = F.aggregate(
-        sweep,
+    return F.aggregate(
+        F.sort_array(F.array_distinct(F.flatten(pairs))),
         F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("n")),
         lambda acc, i: F.struct(i.alias("last"), (acc["n"] + F.least(F.lit(WINDOW), i - acc["last"])).alias("n")),
         lambda acc: acc["n"],
     )
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
 
 def text_features(documents: DataFrame) -> DataFrame:
@@ -74,8 +74,10 @@ def text_features(documents: DataFrame) -> DataFrame:
     )
     for distance in (1, 2, 4):  # hashes of 2, 4 and then 8 words
         hashed = hashed.withColumn("h", _neighbours("h", distance))
+    hashed = hashed.withColumn("seats", _repeated_windows("h"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines"]
-    return hashed.select("doc_id", *[F.col(c).cast("long") for c in counts], _repeated_words("h").cast("long").alias("n_repeat_words"))
+    repeated = F.when(F.col("seats").isNotNull(), _covered_words("seats")).otherwise(0)
+    return hashed.select("doc_id", *[F.col(c).cast("long") for c in counts], repeated.cast("long").alias("n_repeat_words"))
 
 
 def _vote(good: Column, bad: Column) -> Column:
