@@ -1,21 +1,21 @@
 """Structured Streaming over the purchase log.
 
-The log is read as a file stream in arrival order.  Invalid rows go to a
-quarantine sink; valid rows are de-duplicated across micro-batches by a
-watermarked ``dropDuplicates`` on all four columns (replayed copies carry the
-same ``loaded_at``, so the state for a row can be dropped once the watermark
-passes it).  Every sink is either Spark's exactly-once file sink or a
-``foreachBatch`` that writes to a folder named by the batch id with overwrite,
-so a restart from the checkpoint neither loses nor repeats rows.
+Files may arrive in any order.  Invalid rows go to a quarantine table.  Valid rows
+are stored once: each micro-batch drops its own repeats and the rows that an earlier
+batch stored.  A row is never dropped for being late.
+
+What a batch writes goes to tables of one folder per batch (``BatchTable``), so a
+restart from the checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from churnscope.sources.tables import (
     PURCHASE_COLUMNS,
@@ -24,8 +24,53 @@ from churnscope.sources.tables import (
     is_valid_purchase,
 )
 
-# Replayed copies arrive together; a day of watermark delay bounds the state.
-REPLAY_WATERMARK = "1 day"
+STORED_PURCHASES = StructType([*PURCHASES_SCHEMA.fields, StructField("month", StringType())])
+BUYERS = StructType([StructField("customer_id", StringType()), StructField("month", StringType())])
+
+
+class BatchTable:
+    """A Parquet table that grows by one folder per micro-batch.
+
+    Each attempt at a batch writes a folder of its own, and the first complete one
+    counts.  A batch that runs again after a failure finds its finished output or
+    writes it anew; nothing is overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def folders(self) -> dict[int, str]:
+        """The folder of each complete batch."""
+        context = self.spark.sparkContext
+        marks = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/attempt=*/_SUCCESS")
+        found = marks.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marks)
+        out: dict[int, str] = {}
+        for folder in sorted(mark.getPath().getParent().toString() for mark in found or []):
+            out.setdefault(int(folder.rsplit("/batch=", 1)[1].split("/")[0]), folder)
+        return out
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before one."""
+        chosen = [folder for batch, folder in self.folders().items() if before is None or batch < before]
+        return self._load(chosen)
+
+    def latest(self) -> DataFrame:
+        folders = self.folders()
+        return self._load([folders[max(folders)]] if folders else [])
+
+    def write(self, batch: int, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Store the rows of a batch unless that is done, and return them as stored."""
+        if batch not in self.folders():
+            rows.write.partitionBy(*partition_by).parquet(f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}")
+        return self._load([self.folders()[batch]])
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema or StructType())
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*folders).drop("batch", "attempt")
 
 
 def table_glob(base_dir: str, name: str) -> str:
@@ -40,17 +85,21 @@ def purchase_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def valid_new_purchases(stream: DataFrame) -> DataFrame:
-    """Valid rows, each distinct row once across all micro-batches."""
-    # Watermarks need a session-zone timestamp; the copy is a function of
-    # loaded_at, so keying on it as well does not change what counts as a copy.
-    return (
-        stream.where(is_valid_purchase())
-        .select(*PURCHASE_COLUMNS, F.col("loaded_at").cast("timestamp").alias("_event_time"))
-        .withWatermark("_event_time", REPLAY_WATERMARK)
-        .dropDuplicates([*PURCHASE_COLUMNS, "_event_time"])
-        .drop("_event_time")
-    )
+def store_new_purchases(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store a batch's valid purchases that no earlier batch brought, and return them.
+
+    A replayed row equals its first copy in all four columns, so only stored rows of the
+    batch's months and span of load times are compared.
+    """
+    stored = BatchTable(batch.sparkSession, path, STORED_PURCHASES)
+    rows = batch.where(is_valid_purchase()).select(*PURCHASE_COLUMNS, F.date_format("transaction_date", "yyyy-MM").alias("month"))
+    span = rows.agg(F.collect_set("month").alias("months"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).first()
+    in_span = F.col("loaded_at").isNull()
+    if span["first"] is not None:
+        in_span = in_span | F.col("loaded_at").between(*(F.lit(str(span[x])).cast("timestamp_ntz") for x in ("first", "last")))
+    seen = stored.read(before=batch_id).where(F.col("month").isin(span["months"]) & in_span).alias("seen")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in PURCHASE_COLUMNS]
+    return stored.write(batch_id, rows.dropDuplicates().alias("new").join(seen, same, "left_anti"), "month")
 
 
 def _run(writer, available_now: bool):
@@ -71,22 +120,18 @@ def ingest_purchases(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Append valid, de-duplicated purchases to a month-partitioned table.
+    """Append valid, de-duplicated purchases to a table partitioned by batch and month.
 
-    Two queries share the source: valid rows to ``table_path`` and invalid rows
-    with their reason to ``quarantine_path``, each with its own progress under
-    ``checkpoint_path``.  Returns the two streaming queries.
+    Two queries share the source: valid rows to ``table_path`` (see ``read_ingested``)
+    and invalid rows with their reason to ``quarantine_path``, each with its own progress
+    under ``checkpoint_path``.  Returns the two streaming queries.
     """
     stream = purchase_stream(spark, source, max_files_per_trigger)
-    valid = valid_new_purchases(stream).withColumn("month", F.date_format("transaction_date", "yyyy-MM"))
-    q1 = _run(
-        valid.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", f"{checkpoint_path}/valid")
-        .partitionBy("month")
-        .outputMode("append"),
-        available_now,
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_new_purchases(batch, batch_id, table_path)
+
+    q1 = _run(stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{checkpoint_path}/valid"), available_now)
     bad = stream.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
     q2 = _run(
         bad.writeStream.format("parquet")
@@ -99,43 +144,25 @@ def ingest_purchases(
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(PURCHASES_SCHEMA).parquet(table_path).select(*PURCHASE_COLUMNS)
+    return BatchTable(spark, table_path, STORED_PURCHASES).read().select(*PURCHASE_COLUMNS)
 
 
 # --------------------------------------------------------------------------- monthly activity
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _monthly_batch(root: str) -> Callable[[DataFrame, int], None]:
-    """Per batch: month increments and first-seen (month, buyer) pairs, both
-    written under ``batch_id=N`` with overwrite, so a replayed batch rewrites
-    its own output and nothing else."""
+    """Per batch: month increments and first-seen (month, buyer) pairs."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("month", F.date_format("transaction_date", "yyyy-MM"))
-        rows.groupBy("month").agg(
-            F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("revenue")
-        ).write.mode("overwrite").parquet(f"{root}/increments/batch_id={batch_id}")
-        pairs = rows.select("month", "customer_id").distinct()
-        months = [r["month"] for r in pairs.select("month").distinct().collect()]
-        seen_path = f"{root}/pairs"
-        if _exists(spark, seen_path):
-            seen = (
-                spark.read.option("basePath", seen_path)
-                .parquet(seen_path)
-                .where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
-                .select("month", "customer_id")
-            )
-            new = pairs.join(seen, ["month", "customer_id"], "left_anti")
-        else:
-            new = pairs
-        new.write.mode("overwrite").partitionBy("month").parquet(f"{seen_path}/batch_id={batch_id}")
+        rows = store_new_purchases(batch, batch_id, f"{root}/purchases")
+        increments = rows.groupBy("month").agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("revenue"))
+        BatchTable(spark, f"{root}/increments").write(batch_id, increments)
+        buyers = BatchTable(spark, f"{root}/buyers", BUYERS)
+        months = [r["month"] for r in rows.select("month").distinct().collect()]
+        seen = buyers.read(before=batch_id).where(F.col("month").isin(months))
+        pairs = rows.select("customer_id", "month").distinct()
+        buyers.write(batch_id, pairs.join(seen, ["customer_id", "month"], "left_anti"), "month")
 
     return run
 
@@ -150,22 +177,21 @@ def monthly_activity_stream(
 ):
     """Keep monthly buyers, purchases and revenue current as purchases arrive.
 
-    Late rows (up to 45 days after the purchase, or later) update their own
-    month: increments are kept per batch and summed on read, and a buyer counts
-    once per month through the first-seen pairs table.
+    Late rows update their own month: increments are kept per batch and summed on
+    read, and a buyer counts once per month through the first-seen pairs table.
     """
-    valid = valid_new_purchases(purchase_stream(spark, source, max_files_per_trigger))
+    stream = purchase_stream(spark, source, max_files_per_trigger)
     return _run(
-        valid.writeStream.foreachBatch(_monthly_batch(root)).option("checkpointLocation", checkpoint_path),
+        stream.writeStream.foreachBatch(_monthly_batch(root)).option("checkpointLocation", checkpoint_path),
         available_now,
     )
 
 
 def read_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
-    inc = spark.read.parquet(f"{root}/increments").groupBy("month").agg(
+    inc = BatchTable(spark, f"{root}/increments").read().groupBy("month").agg(
         F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
     )
-    buyers = spark.read.parquet(f"{root}/pairs").groupBy("month").agg(F.count(F.lit(1)).alias("buyers"))
+    buyers = BatchTable(spark, f"{root}/buyers", BUYERS).read().groupBy("month").agg(F.count(F.lit(1)).alias("buyers"))
     return inc.join(buyers, "month", "left").select(
         "month",
         F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
@@ -180,14 +206,9 @@ def read_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
 def _score_batch(root: str, score_all: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{root}/purchases/batch_id={batch_id}")
-        so_far = (
-            spark.read.option("basePath", f"{root}/purchases")
-            .parquet(f"{root}/purchases")
-            .where(F.col("batch_id") <= batch_id)
-            .select(*PURCHASE_COLUMNS)
-        )
-        score_all(so_far).write.mode("overwrite").parquet(f"{root}/scores/batch_id={batch_id}")
+        store_new_purchases(batch, batch_id, f"{root}/purchases")
+        so_far = BatchTable(spark, f"{root}/purchases", STORED_PURCHASES).read(before=batch_id + 1)
+        BatchTable(spark, f"{root}/scores").write(batch_id, score_all(so_far.select(*PURCHASE_COLUMNS)))
 
     return run
 
@@ -207,18 +228,12 @@ def score_refresh_stream(
     population, so each batch rescores the whole customer table from all
     purchases received so far; ``score_all`` maps those purchases to scores.
     """
-    valid = valid_new_purchases(purchase_stream(spark, source, max_files_per_trigger))
+    stream = purchase_stream(spark, source, max_files_per_trigger)
     return _run(
-        valid.writeStream.foreachBatch(_score_batch(root, score_all)).option("checkpointLocation", checkpoint_path),
+        stream.writeStream.foreachBatch(_score_batch(root, score_all)).option("checkpointLocation", checkpoint_path),
         available_now,
     )
 
 
 def read_latest_scores(spark: SparkSession, root: str) -> DataFrame:
-    scores = spark.read.option("basePath", f"{root}/scores").parquet(f"{root}/scores")
-    last = scores.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
-    return scores.where(F.col("batch_id") == last).drop("batch_id")
-
-
-def default_obs() -> dt.date:
-    return dt.date(2026, 1, 1)
+    return BatchTable(spark, f"{root}/scores").latest()

@@ -58,6 +58,27 @@ def test_ingest_survives_restart(spark):
     assert quarantined == 3
 
 
+def test_files_out_of_order_lose_nothing(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    chunks = _log_rows()[::-1]  # the newest rows first, and a replay before its original
+    source, args = f"{root}/source", (f"{root}/table", f"{root}/quarantine", f"{root}/progress")
+    for i, chunk in enumerate(chunks):  # the stream stops after each file
+        _write_files(spark, source, [chunk], first=i)
+        streams.ingest_purchases(spark, f"{source}/*", *args)
+    got = sorted(tuple(r) for r in streams.read_ingested(spark, f"{root}/table").collect())
+    raw = spark.createDataFrame([r for c in chunks for r in c], PURCHASES_SCHEMA)
+    assert got == sorted(tuple(r) for r in valid_purchases(raw).collect())
+
+
+def test_repeated_batch_is_stored_once(spark):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table"
+    raw = spark.createDataFrame(_log_rows()[0], PURCHASES_SCHEMA)
+    for _ in range(2):  # as after a failure between the write and the stream's own record of it
+        assert streams.store_new_purchases(raw, 0, path).count() == 3
+    assert streams.store_new_purchases(raw, 1, path).count() == 0
+    assert streams.read_ingested(spark, path).count() == 3
+
+
 def test_monthly_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     chunks = _log_rows()
