@@ -336,31 +336,14 @@ def monthly_activity(valid: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_buyers(
-    valid: DataFrame, relative_sd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_monthly_buyers(valid: DataFrame, log_size: int = 14) -> DataFrame:
     """Approximate distinct buyers per month, with exact purchase counts and revenue.
 
-    HyperLogLog++ sketches (``relative_sd`` standard error) count large months
-    without a shuffle of buyer ids.  Months whose estimate is below
-    ``exact_below`` are small by definition, so they are recounted exactly.
+    A sketch of at most ``2 ** log_size`` registers per month counts buyers without a
+    shuffle of their ids; small months are exact.
     """
-    month = F.date_format("transaction_date", "yyyy-MM").alias("month")
-    approx = valid.groupBy(month).agg(
-        F.approx_count_distinct("customer_id", relative_sd).alias("approx_buyers"),
+    return valid.groupBy(F.date_format("transaction_date", "yyyy-MM").alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)).alias("approx_buyers"),
         F.count(F.lit(1)).alias("purchases"),
         F.sum("amount").alias("revenue"),
     )
-    small = [r["month"] for r in approx.where(F.col("approx_buyers") < exact_below).select("month").collect()]
-    exact = (
-        valid.withColumn("month", F.date_format("transaction_date", "yyyy-MM"))
-        .where(F.col("month").isin(small))
-        .groupBy("month")
-        .agg(F.count_distinct("customer_id").alias("exact_buyers"))
-    )
-    return approx.join(exact, "month", "left").select(
-        "month",
-        F.coalesce("exact_buyers", "approx_buyers").cast("bigint").alias("approx_buyers"),
-        "purchases",
-        "revenue",
-    )
