@@ -65,7 +65,10 @@ def expected_avg_spend(params: GammaGammaParams, x: Column, m: Column, fallback:
 
 
 def _hyp2f1(A: float, B: float, C: np.ndarray, z: np.ndarray, max_terms: int = 1_000_000) -> np.ndarray:
-    """Gauss series 2F1(A, B; C; z) summed to full double precision, vectorised."""
+    """Gauss series 2F1(A, B; C; z) summed to full double precision, vectorised.
+
+    Undefined inputs give NaN; a series that needs more than ``max_terms`` is an error.
+    """
     total = np.ones_like(z)
     term = np.ones_like(z)
     active = np.ones(z.shape, dtype=bool)
@@ -76,8 +79,10 @@ def _hyp2f1(A: float, B: float, C: np.ndarray, z: np.ndarray, max_terms: int = 1
         term[idx] = t
         total[idx] += t
         k += 1
-        done = np.abs(t) <= 1e-17 * np.maximum(np.abs(total[idx]), 1e-300)
+        done = np.isnan(t) | (np.abs(t) <= 1e-17 * np.maximum(np.abs(total[idx]), 1e-300))
         active[idx[done]] = False
+    if active.any():
+        raise ArithmeticError(f"hypergeometric series has not converged after {max_terms} terms")
     return total
 
 

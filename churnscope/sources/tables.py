@@ -151,10 +151,13 @@ def load_purchases(raw: DataFrame) -> PurchaseLoad:
 
 
 def write_purchase_table(valid: DataFrame, path: str) -> None:
-    """Write valid purchases partitioned by transaction month (``yyyy-MM``)."""
+    """Write valid purchases partitioned by transaction month (``yyyy-MM``).
+
+    Rows are gathered by month, and large months are split over several tasks.
+    """
     (
         valid.withColumn("month", F.date_format("transaction_date", "yyyy-MM"))
-        .repartition("month")
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .partitionBy("month")
         .parquet(path)
