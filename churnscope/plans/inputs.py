@@ -23,15 +23,14 @@ def raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid purchases: defects removed, replays kept once.
 
-    Jobs read them several times (snapshots, summaries, model fits), so the
-    cleaned rows are persisted (memory, spilling to disk) once per session
-    instead of re-running the de-duplication shuffle for every action.
+    They are not persisted: each job's date range and columns reach the scan, and the
+    whole log never has to fit on the executors.
     """
-    return tables.valid_purchases(raw(spark, base_dir, "purchases")).persist(StorageLevel.MEMORY_AND_DISK)
+    return tables.valid_purchases(raw(spark, base_dir, "purchases"))
 
 
 def master(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The customer master: one row per customer id (persisted like the purchases)."""
+    """The customer master: one row per customer id, persisted because jobs join it several times."""
     return tables.customer_master(raw(spark, base_dir, "shoppers")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
