@@ -15,9 +15,10 @@ from churnscope.operators.ranking import attach_scalars, running_totals
 
 
 def _score_counts(scored: DataFrame, score: str, label: str) -> tuple[DataFrame, DataFrame]:
-    # Scores equal to 12 decimals are one point: differences below that are
+    # Scores equal to 11 significant digits are one point: smaller differences are
     # floating-point noise of the score formula, not a ranking.
-    counts = scored.groupBy(F.round(F.col(score), 12).alias("threshold")).agg(
+    digits = F.when(F.col(score).isNotNull(), F.format_string("%.10e", F.col(score).cast("double")))
+    counts = scored.groupBy(digits.cast("double").alias("threshold")).agg(
         F.sum(F.col(label).cast("long")).alias("pos"),
         F.sum((1 - F.col(label)).cast("long")).alias("neg"),
     )

@@ -60,6 +60,11 @@ def test_one_class_gives_null_auc(spark):
     assert row["roc_auc"] is None and row["tpr"] is None
 
 
+def test_small_scores_stay_apart(spark):
+    df = spark.createDataFrame([(3e-15, 0), (2e-15, 1), (2e-15, 0), (0.5, 1)], "score double, label int")
+    assert sorted(r["threshold"] for r in metrics.roc_curve(df).collect()) == [2e-15, 3e-15, 0.5]
+
+
 def test_confusion_matrix_has_four_cells(spark):
     df = spark.createDataFrame([(0.5, 0), (0.9, 1)], "score double, label int")
     cells = {(r["actual"], r["predicted"]): r["count"] for r in metrics.confusion_matrix(df).collect()}

@@ -20,6 +20,20 @@ def test_snapshot_plan_is_jvm_side(spark, data_root):
     assert "PushedFilters" in plan
 
 
+def test_snapshot_dates_reach_the_scan(spark, data_root):
+    setting = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "5000")
+    try:
+        tx = inputs.purchases(spark, f"{data_root}/sf0.001")
+        plan = _plan(features.history_future_split(tx, features.TEST_CUTOFF))
+    finally:
+        spark.conf.set(setting, before)
+    pushed = " ".join(line.split("PushedFilters: ")[1].split("ReadSchema")[0] for line in plan.split("\n") if "PushedFilters: " in line)
+    first = features.TEST_CUTOFF - dt.timedelta(days=features.HISTORY_DAYS)
+    assert f"GreaterThanOrEqual(transaction_date,{first})" in pushed
+
+
 def test_rfm_scan_reads_only_needed_columns(spark, data_root):
     tx = inputs.purchases(spark, f"{data_root}/sf0.001")
     plan = _plan(rfm.rfm_metrics(tx, dt.date(2026, 1, 1)))
