@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,7 +47,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """A fresh folder for one job's written tables.
+    """The path of a fresh folder for one job's written tables; the first write creates it.
 
     ``churnscope.output.dir`` names the parent when set; otherwise the folder is
     created beside the checkpoint folder, which is shared storage.
@@ -57,12 +56,7 @@ def output_root(spark: SparkSession) -> str:
     if not base:
         ckpt = checkpoint_dir(spark)
         base = ckpt.rstrip("/").rsplit("/", 1)[0] + "/churnscope-output"
-    path = f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
