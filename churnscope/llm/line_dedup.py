@@ -1,10 +1,11 @@
 """Delete passages that a document shares, line by line, with an earlier one.
 
-Documents are paired through shared rare lines: each line that stands in several
-documents leads from every later one to the first that has it, so a group of copies
-gives one pair per copy.  A patience diff aligns the lines of each pair, and aligned
-blocks with enough words are cut from the later document.  "Earlier" means the smaller
-``doc_id``.
+Single lines are often common, so documents are paired through rarer keys: from every
+line on, the hashes of just as many lines as make a passage.  Each key that stands in
+several documents leads from every later one to the first that has it, so a group of
+copies gives one pair per copy, and no repeated passage is missed.  A patience diff aligns
+the lines of each pair, and aligned blocks with enough words are cut from the later
+document.  "Earlier" means the smaller ``doc_id``.
 """
 
 from __future__ import annotations
@@ -13,21 +14,56 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.words import mix
 from churnscope.session import checkpoint
 
 #: Words that an aligned block needs to be cut.
 MIN_WORDS = 50
+_FACTOR = 0x9E3779B97F4A7C15
+
+
+def passage_keys(lines: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
+    """From each line with words on: a hash of the fewest lines that hold ``min_words`` words."""
+    upto = np.cumsum(words, dtype=np.int64)
+    starts = np.flatnonzero(words)
+    ends = np.searchsorted(upto, upto[starts] - words[starts] + min_words) + 1
+    starts, ends = starts[ends <= len(lines)], ends[ends <= len(lines)]
+    up, down = (np.cumprod(np.full(len(lines), x, np.uint64), dtype=np.uint64) for x in (_FACTOR, pow(_FACTOR, -1, 2**64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(lines.view(np.uint64)) * up, dtype=np.uint64)])
+    return np.unique(mix((sums[ends] - sums[starts]) * down[starts])).view(np.int64)
+
+
+def _find_keys(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column(1), batch.column(2), strict=True)
+            keys = [passage_keys(*(x.values.to_numpy(zero_copy_only=False) for x in row), min_words) for row in rows]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))], ["doc", "lines", "words", "keys"])
+
+    return run
+
+
+def _numbered(lines: list[int], at: int, end: int) -> list[tuple[int, int]]:
+    """Each line with how often it came before."""
+    seen: Counter = Counter()
+    out = []
+    for x in lines[at:end]:
+        out.append((x, seen[x]))
+        seen[x] += 1
+    return out
 
 
 def patience_pairs(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
     """Aligned positions of equal lines, rising in both documents.
 
     Lines that are unique on both sides are matched first, by their longest rising run;
-    the stretches between matches are then treated alike.
+    the stretches between matches are then treated alike.  Where no line is unique, the
+    first, second and further occurrences of equal lines are matched instead.
     """
     out, todo = [], [(0, len(later), 0, len(earlier))]
     while todo:
@@ -43,6 +79,9 @@ def patience_pairs(later: list[int], earlier: list[int]) -> list[tuple[int, int]
         times_a, times_b = Counter(later[a:a_end]), Counter(earlier[b:b_end])
         place = {x: i for i, x in enumerate(earlier[b:b_end], b) if times_b[x] == 1 == times_a[x]}
         matches = [(i, place[x]) for i, x in enumerate(later[a:a_end], a) if x in place]
+        if not matches and not times_a.keys().isdisjoint(times_b):
+            place = {x: i for i, x in enumerate(_numbered(earlier, b, b_end), b)}
+            matches = [(i, place[x]) for i, x in enumerate(_numbered(later, a, a_end), a) if x in place]
         tops: list[int] = []  # smallest end of a rising run of each length
         ends: list[int] = []
         back = []
@@ -64,15 +103,25 @@ def patience_pairs(later: list[int], earlier: list[int]) -> list[tuple[int, int]
 
 
 def shared_blocks(later: list[int], earlier: list[int], words: list[int], min_words: int) -> list[int]:
-    """Positions of the later document's lines in aligned blocks of at least ``min_words`` words."""
-    cut, block, before = [], [], None
-    for i, j in [*patience_pairs(later, earlier), (-1, -1)]:
-        if before != (i - 1, j - 1):
-            if sum(words[x] for x in block) >= min_words:
-                cut += block
-            block = []
-        block.append(i)
-        before = (i, j)
+    """Positions of the later document's lines in aligned blocks of at least ``min_words`` words.
+
+    Lines left over are aligned again while they could still form a block, so passages may
+    stand in another order or several times.
+    """
+    known, left = set(earlier), list(later)
+    cut: list[int] = []
+    while sum(n for x, n in zip(left, words, strict=True) if x in known) >= max(1, min_words):
+        block: list[int] = []
+        before = None
+        for i, j in [*patience_pairs(left, earlier), (-1, -1)]:
+            if before != (i - 1, j - 1):
+                if sum(words[x] for x in block) >= min_words:
+                    cut += block
+                for x in block:
+                    left[x] = None
+                block = []
+            block.append(i)
+            before = (i, j)
     return cut
 
 
@@ -88,6 +137,10 @@ def _align(min_words: int):
     return run
 
 
+def _columns(rows: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+
+
 def cut_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``, and the new column ``cut_words``.
 
@@ -99,25 +152,17 @@ def cut_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     order = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_id"))
     count_words = lambda line: F.size(F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), ""))
     lines = F.split("text", "\n")
-    hashed = checkpoint(
+    split = (
         documents.where("text IS NOT NULL")
         .select(order.alias("doc"), lines.alias("lines"))
         .select("doc", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"), F.transform("lines", count_words).alias("words"))
         .where(F.aggregate("words", F.lit(0), lambda a, b: a + b) >= min_words)
         .dropDuplicates(["doc"])
     )
-    each = hashed.select("doc", F.posexplode(F.arrays_zip("lines", "words")).alias("at", "line")).select("doc", "at", "line.lines", "line.words")
-    holders = each.groupBy("lines").agg(F.min("doc").alias("first"), F.max("doc").alias("final")).where("first < final").drop("final")
-    # A block to cut lies in an unbroken run of shared lines with enough words.
-    in_order = Window.partitionBy("doc").orderBy("at")
-    runs = each.join(holders, "lines", "left").withColumn("run", F.count(F.when(F.col("first").isNull(), 1)).over(in_order))
-    enough = F.sum(F.when(F.col("first").isNotNull(), F.col("words"))).over(Window.partitionBy("doc", "run"))
-    pairs = (
-        runs.withColumn("enough", enough)
-        .where((F.col("enough") >= min_words) & (F.col("first") < F.col("doc")) & (F.col("words") > 0))
-        .select(F.col("doc").alias("later"), F.col("first").alias("earlier"))
-        .distinct()
-    )
+    hashed = checkpoint(split.mapInArrow(_find_keys(min_words), f"{_columns(split)}, keys array<long>"))
+    each = hashed.select("doc", F.explode("keys").alias("key"))
+    holders = each.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("final")).where("first < final").drop("final")
+    pairs = each.join(holders, "key").where("first < doc").select(F.col("doc").alias("later"), F.col("first").alias("earlier")).distinct()
     aligned = (
         pairs.join(hashed.withColumnRenamed("doc", "later"), "later")
         .join(hashed.select(F.col("doc").alias("earlier"), F.col("lines").alias("before")), "earlier")

@@ -32,6 +32,34 @@ def test_passages_are_cut_from_later_documents(spark):
     assert line_dedup.cut_repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_passages_of_common_lines_are_found(spark):
+    a, b, c, d = (made_up_line(30) for _ in range(4))
+    texts = [[a, "x"], ["y", b], [a, b, c, d], ["new", c, d, "z", a, b, a, b], [b, a]]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n") for r in line_dedup.cut_repeated_passages(docs).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: texts[2], 3: ["new", "z"], 4: texts[4]}
+
+
+def test_no_shared_passage_is_left(spark):
+    pool = [made_up_line(n) for n in (10, 15, 20, 30, 60) for _ in range(8)]
+    texts = [RNG.sample(pool, k=RNG.randrange(1, 25)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n") for r in line_dedup.cut_repeated_passages(docs).collect()}
+    wanted = 0
+    for i, text in enumerate(texts):
+        earlier = ["\n".join(["", *t, ""]) for t in texts[:i]]
+        must, may = set(), set()  # lines of the shortest runs with 50 words that an earlier text has, and of all
+        for at in range(len(text)):
+            enough = [e for e in range(at + 1, len(text) + 1) if len(" ".join(text[at:e]).split()) >= 50]
+            for end in enough:
+                if any("\n".join(["", *text[at:end], ""]) in t for t in earlier):
+                    may.update(text[at:end])
+                    must.update(text[at:end] if end == enough[0] else [])
+        assert must <= set(text) - set(found[i]) <= may
+        wanted += len(must)
+    assert wanted > 100
+
+
 def test_patience_pairs_rise_and_match():
     for _ in range(200):
         a, b = ([RNG.randrange(12) for _ in range(RNG.randrange(15))] for _ in range(2))
