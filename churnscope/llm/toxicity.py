@@ -1,6 +1,7 @@
 """Toxicity categories by a chain of linear models.
 
-Each category has a logistic model over hashed words.  Later models also see the earlier
+Each category has a logistic model over hashed words and the stems of longer words, so that
+an insult is known by any ending.  Later models also see the earlier
 categories' probabilities; for training these are out-of-fold predictions, so a model never
 learns from probabilities that were fitted to its own texts.  The models are fitted on a
 bounded sample of labelled texts and applied to all texts where they lie.
@@ -15,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.words import NOT_IN_TERMS, slices, word_hashes
+from churnscope.llm.words import NOT_IN_TERMS, slices, word_and_stem_hashes
 
-FEATURES = 1 << 17
+FEATURES = 1 << 18
+#: Bytes of the stems.
+STEMS = range(4, 9)
 #: At most about so many labelled texts are used, chosen by a hash of their ids.
 TRAINING_TEXTS = 6000
 FOLDS = 3
@@ -29,9 +32,11 @@ PENALTY = 2e-4
 
 
 def word_features(texts: pa.Array) -> list[np.ndarray]:
-    """The distinct hashed words of each text."""
-    hashes, counts = word_hashes(texts, NOT_IN_TERMS)
-    return [np.unique(h % np.uint64(FEATURES)).astype(np.int32) for h in np.split(hashes, np.cumsum(counts)[:-1])]
+    """The distinct hashed words and stems of each text."""
+    hashes, owners = word_and_stem_hashes(texts, STEMS, NOT_IN_TERMS)
+    found = np.unique(owners * FEATURES + (hashes % np.uint64(FEATURES)).astype(np.int64))
+    ends = np.searchsorted(found, np.arange(1, len(texts)) * FEATURES)
+    return np.split((found % FEATURES).astype(np.int32), ends)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

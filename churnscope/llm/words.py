@@ -65,8 +65,8 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         at = to
 
 
-def word_hashes(texts: pa.Array, spaces: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order (A-Z as a-z), and the word count of each text."""
+def _letters(texts: pa.Array, spaces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Values of all words' bytes (A-Z as a-z), where words begin among them, their lengths, and each text's word count."""
     data, ends = text_bytes(texts)
     inside = ~spaces[data]
     first = inside.copy()
@@ -76,12 +76,31 @@ def word_hashes(texts: pa.Array, spaces: np.ndarray = _IS_SPACE) -> tuple[np.nda
     starts = np.flatnonzero(first)
     counts = np.diff(np.searchsorted(starts, ends))
     if not len(starts):
-        return np.zeros(0, np.uint64), counts
+        return np.zeros(0, np.uint64), starts, starts, counts
     letters = _FOLDED_VALUE[data[inside]]
     at = np.flatnonzero(first[inside])
     lengths = np.diff(np.append(at, len(letters)))
     place = np.arange(len(letters)) - np.repeat(at, lengths)
-    return mix(np.add.reduceat(letters * _place_values(int(lengths.max()))[place], at)), counts
+    return letters * _place_values(int(lengths.max()))[place], at, lengths, counts
+
+
+def word_hashes(texts: pa.Array, spaces: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words in order (A-Z as a-z), and the word count of each text."""
+    letters, at, _, counts = _letters(texts, spaces)
+    return mix(np.add.reduceat(letters, at)) if len(at) else letters, counts
+
+
+def word_and_stem_hashes(texts: pa.Array, stems: range, spaces: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and of the first ``stems`` bytes of longer words, and the text each belongs to."""
+    letters, at, lengths, counts = _letters(texts, spaces)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters, dtype=np.uint64)])
+    text = np.repeat(np.arange(len(counts)), counts)
+    hashes, owners = [mix(sums[at + lengths] - sums[at])], [text]
+    for size in stems:
+        longer = at[lengths > size]
+        hashes.append(mix(sums[longer + size] - sums[longer] + np.uint64(size)))
+        owners.append(text[lengths > size])
+    return np.concatenate(hashes), np.concatenate(owners)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:

@@ -134,3 +134,15 @@ def test_secrets(spark):
     assert [(s.kind, s.start, s.end) for s in found[103]] == [("access", 0, 22)]
     assert [hidden[s.start : s.end] for s in found[None]] == [hidden.split('"')[1]]
     assert secrets.find_secrets(docs.limit(0), secrets.fit_tagger(docs.limit(0))).collect() == []
+
+
+def test_insults_are_known_by_any_ending():
+    import numpy as np
+    import pyarrow as pa
+
+    texts = [f"{made_up_line(20)} {'blorf' + RNG.choice(LEXICON) if i % 4 == 0 else 'blorf'}" for i in range(400)]  # a made-up insult
+    words = toxicity.word_features(pa.array([*texts, None, ""]))
+    none, truth = np.zeros((402, 0)), np.arange(402) % 4 == 0
+    model = toxicity.LinearModel(0).fit(words[:300], none[:300], truth[:300].astype(float))
+    assert ((model.scores(words[300:400], none[300:400]) >= 0.5) == truth[300:400]).all()
+    assert len(words) == 402 and not len(words[400]) and not len(words[401])
