@@ -35,11 +35,16 @@ def _symbols() -> np.ndarray:
 
 
 @cache
-def _sequence_vectors() -> np.ndarray:
+def _letter_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of all pairs of letters and of all single letters."""
     letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    pairs = (first[:, None] * second[None]).reshape(-1, 1, DIMENSIONS)
-    return (pairs * letters[None]).reshape(-1, DIMENSIONS)
+    return (first[:, None] * second[None]).reshape(-1, DIMENSIONS), letters
+
+
+def _sequence_vectors(sequences: np.ndarray) -> np.ndarray:
+    pairs, letters = _letter_vectors()
+    return (pairs[sequences // SYMBOLS] * letters[sequences % SYMBOLS]).astype(np.float32)
 
 
 def text_vectors(texts: list[str | None]) -> np.ndarray:
@@ -53,7 +58,10 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     used, place = np.unique(np.concatenate([c for _, c in codes]), return_inverse=True)
     rows = np.repeat([i for i, _ in codes], [len(c) for _, c in codes])
     counts = np.bincount(rows * len(used) + place, minlength=len(texts) * len(used)).reshape(len(texts), -1)
-    bundled = counts.astype(np.float32) @ _sequence_vectors()[used].astype(np.float32)
+    bundled = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for at in range(0, len(used), 1024):  # few vectors at a time, to need little memory
+        part = slice(at, at + 1024)
+        bundled += counts[:, part].astype(np.float32) @ _sequence_vectors(used[part])
     return bundled / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9)
 
 
