@@ -1,11 +1,13 @@
 """Delete passages that a document shares, line by line, with an earlier one.
 
 Single lines are often common, so documents are paired through rarer keys: from every
-line on, the hashes of just as many lines as make a passage.  Each key that stands in
-several documents leads from every later one to the first that has it, so a group of
-copies gives one pair per copy, and no repeated passage is missed.  A patience diff aligns
-the lines of each pair, and aligned blocks with enough words are cut from the later
-document.  "Earlier" means the smaller ``doc_id``.
+line on, and back from every line, the hashes of just as many lines as make a passage.
+Each key that stands in several documents leads from every later one to the first that has
+it, so a group of copies gives one pair per copy, and no repeated passage is missed.  A
+patience diff aligns the lines of each pair, and aligned blocks with enough words are cut
+from the later document.  Passages in another order, or with lines that also stand
+elsewhere, can be aligned otherwise; their keys find them.  "Earlier" means the smaller
+``doc_id``.
 """
 
 from __future__ import annotations
@@ -27,22 +29,27 @@ MIN_WORDS = 50
 _FACTOR = 0x9E3779B97F4A7C15
 
 
-def passage_keys(lines: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
-    """From each line with words on: a hash of the fewest lines that hold ``min_words`` words."""
-    upto = np.cumsum(words, dtype=np.int64)
-    starts = np.flatnonzero(words)
-    ends = np.searchsorted(upto, upto[starts] - words[starts] + min_words) + 1
-    starts, ends = starts[ends <= len(lines)], ends[ends <= len(lines)]
+def passages(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the shortest runs of lines that hold ``min_words`` words.
+
+    One begins at each line with words and one ends at each, as far as the text has enough.
+    Together they cover every longer run.
+    """
+    upto = np.concatenate([np.zeros(1, np.int64), np.cumsum(words, dtype=np.int64)])
+    worded = np.flatnonzero(words)
+    on, back = worded[upto[worded] + min_words <= upto[-1]], worded[upto[worded + 1] >= min_words]
+    starts = np.concatenate([on, np.searchsorted(upto, upto[back + 1] - min_words, side="right") - 1])
+    ends = np.concatenate([np.searchsorted(upto, upto[on] + min_words), back + 1])
     up, down = (np.cumprod(np.full(len(lines), x, np.uint64), dtype=np.uint64) for x in (_FACTOR, pow(_FACTOR, -1, 2**64)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(lines.view(np.uint64)) * up, dtype=np.uint64)])
-    return np.unique(mix((sums[ends] - sums[starts]) * down[starts])).view(np.int64)
+    return starts, ends, mix((sums[ends] - sums[starts]) * down[starts]).view(np.int64)
 
 
 def _find_keys(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column(1), batch.column(2), strict=True)
-            keys = [passage_keys(*(x.values.to_numpy(zero_copy_only=False) for x in row), min_words) for row in rows]
+            keys = [np.unique(passages(*(x.values.to_numpy(zero_copy_only=False) for x in row), min_words)[2]) for row in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))], ["doc", "lines", "words", "keys"])
 
     return run
@@ -102,37 +109,25 @@ def patience_pairs(later: list[int], earlier: list[int]) -> list[tuple[int, int]
     return sorted(out)
 
 
-def shared_blocks(later: list[int], earlier: list[int], words: list[int], min_words: int) -> list[int]:
-    """Positions of the later document's lines in aligned blocks of at least ``min_words`` words.
-
-    Lines left over are aligned again while they could still form a block, so passages may
-    stand in another order or several times.
-    """
-    known, left = set(earlier), list(later)
-    cut: list[int] = []
-    while sum(n for x, n in zip(left, words, strict=True) if x in known) >= max(1, min_words):
-        block: list[int] = []
-        before = None
-        for i, j in [*patience_pairs(left, earlier), (-1, -1)]:
-            if before != (i - 1, j - 1):
-                if sum(words[x] for x in block) >= min_words:
-                    cut += block
-                for x in block:
-                    left[x] = None
-                block = []
-            block.append(i)
-            before = (i, j)
-    return cut
+def shared_blocks(later: np.ndarray, words: np.ndarray, earlier: np.ndarray, words_before: np.ndarray, min_words: int) -> np.ndarray:
+    """Positions of the later document's lines in runs of at least ``min_words`` words that the earlier one has."""
+    starts, ends, keys = passages(later, words, min_words)
+    shared = np.isin(keys, passages(earlier, words_before, min_words)[2])
+    steps = np.bincount(starts[shared], minlength=len(later) + 1) - np.bincount(ends[shared], minlength=len(later) + 1)
+    cut = np.cumsum(steps)[:-1] > 0
+    pairs = np.array(patience_pairs(later.tolist(), earlier.tolist()), np.int64).reshape(-1, 2)
+    for block in np.split(pairs[:, 0], np.flatnonzero((np.diff(pairs, axis=0) != 1).any(axis=1)) + 1):
+        if words[block].sum() >= min_words:
+            cut[block] = True
+    return np.flatnonzero(cut).astype(np.int32)
 
 
 def _align(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                columns = [part.column(i).to_pylist() for i in (1, 2, 3)]
-                cut = [shared_blocks(a, b, w, min_words) for a, w, b in zip(*columns, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(cut, pa.list_(pa.int32()))], ["later", "cut"])
+            rows = zip(*batch.columns[1:], strict=True)
+            cut = [shared_blocks(*(x.values.to_numpy(zero_copy_only=False) for x in row), min_words) for row in rows]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cut, pa.list_(pa.int32()))], ["later", "cut"])
 
     return run
 
@@ -165,8 +160,8 @@ def cut_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     pairs = each.join(holders, "key").where("first < doc").select(F.col("doc").alias("later"), F.col("first").alias("earlier")).distinct()
     aligned = (
         pairs.join(hashed.withColumnRenamed("doc", "later"), "later")
-        .join(hashed.select(F.col("doc").alias("earlier"), F.col("lines").alias("before")), "earlier")
-        .select("later", "lines", "words", "before")
+        .join(hashed.select(F.col("doc").alias("earlier"), F.col("lines").alias("before"), F.col("words").alias("words_before")), "earlier")
+        .select("later", "lines", "words", "before", "words_before")
         .mapInArrow(_align(min_words), f"later {hashed.schema['doc'].dataType.simpleString()}, cut array<int>")
     )
     cuts = aligned.where("size(cut) > 0").groupBy("later").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))

@@ -37,7 +37,30 @@ def test_passages_of_common_lines_are_found(spark):
     texts = [[a, "x"], ["y", b], [a, b, c, d], ["new", c, d, "z", a, b, a, b], [b, a]]
     docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.text.split("\n") for r in line_dedup.cut_repeated_passages(docs).collect()}
-    assert found == {0: texts[0], 1: texts[1], 2: texts[2], 3: ["new", "z"], 4: texts[4]}
+    assert found == {0: texts[0], 1: texts[1], 2: texts[2], 3: ["new", "z"], 4: [""]}
+
+
+def test_passages_are_cut_though_a_line_stands_elsewhere_too(spark):
+    a, b, c, x = (made_up_line(20) for _ in range(4))
+    docs = spark.createDataFrame([(1, "\n".join([a, x, a, b, c])), (2, "\n".join([a, b, c]))], "doc_id long, text string")
+    assert {r.doc_id: r.cut_words for r in line_dedup.cut_repeated_passages(docs).collect()} == {1: 0, 2: 60}
+
+
+def test_no_shared_passage_of_repeated_lines_is_left(spark):
+    rng = random.Random(8)
+    pool = ["", *[made_up_line(n) for n in (5, 10, 15, 20, 30, 60)]]
+    texts = [rng.choices(pool, k=rng.randrange(1, 12)) for _ in range(80)]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n") for r in line_dedup.cut_repeated_passages(docs).collect()}
+    runs: set[tuple[str, ...]] = set()  # of 50 or more words, in the texts so far
+    partly = 0
+    for i, text in enumerate(texts):
+        own = {(at, end) for at in range(len(text)) for end in range(at + 1, len(text) + 1) if len(" ".join(text[at:end]).split()) >= 50}
+        gone = {k for at, end in own if tuple(text[at:end]) in runs for k in range(at, end)}
+        assert [x for x in found[i] if x] == [x for k, x in enumerate(text) if x and k not in gone]
+        partly += 0 < len(gone) < len(text)
+        runs |= {tuple(text[at:end]) for at, end in own}
+    assert partly > 10
 
 
 def test_no_shared_passage_is_left(spark):
