@@ -53,7 +53,7 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     codes = []
     for i, text in enumerate(lowered):
         s = _symbols()[np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)].astype(np.int32)
-        wanted = (s[1:-1] > 0) & ((s[:-2] > 0) | (s[2:] > 0) | (len(text) < 30))
+        wanted = s[1:-1] > 0
         codes.append((i, ((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:])[wanted]))
     used, place = np.unique(np.concatenate([c for _, c in codes]), return_inverse=True)
     rows = np.repeat([i for i, _ in codes], [len(c) for _, c in codes])

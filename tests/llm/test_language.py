@@ -28,6 +28,16 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert sum(r.lang_pred == t for r, t in zip(found, truth, strict=True)) >= len(truth) - 1
 
 
+def test_letter_spaced_texts_have_a_language(spark):
+    rng = random.Random(5)
+    rows = [(i, made_up_text(lang, rng, 12), lang) for i in range(60) for lang in SYLLABLES]
+    spaced = [(i, " ".join(text.replace(" ", "")), lang) for i, text, lang in rows]  # as from a scan; made up for the test
+    assert min(len(text) for _, text, _ in spaced) > 30
+    profiles = language.fit_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = language.predict_language(spark.createDataFrame(spaced, "doc_id long, text string, lang string"), profiles).collect()
+    assert all(r.lang_pred != language.UNKNOWN and r.score > 0 for r in found)
+
+
 def test_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language.fit_profiles(empty) == {}
