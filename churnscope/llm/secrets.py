@@ -1,21 +1,25 @@
 """Find credentials in texts with fixed patterns and a linear-chain conditional random field.
 
-The random field tags tokens as the beginning of a secret, its inside, or outside, from
-their shape, the words around them and the text they stand in, and Viterbi finds the best
-sequence.  It learns from what the patterns find in a bounded sample, without seeing the
-patterns' own prefixes as such, and so also finds secrets that no pattern covers.
-
-Only long tokens with a digit may belong to a secret; all others are outside by
-definition.  A token that is certainly outside separates its two sides, so each run of
-possible tokens is decoded on its own, with the same result as decoding whole texts.
+The random field tags every token as the beginning of a secret, its inside, or outside, from
+its shape and its place, such as after a colon and a word that announces a secret.  Viterbi
+finds the best sequence.  It learns from what the patterns find in a bounded sample, also
+with made-up values and ordinary words in the same places, and so finds secrets of other
+lengths and kinds that no pattern covers.
+
+A token whose score is so low that no neighbours can make up for it is outside in every best
+sequence.  Such tokens separate their two sides, so each run of others is decoded on its own,
+with the same result as decoding whole texts.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
+import random
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
+from functools import cache
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +31,18 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Everything between separators; full stops count only inside a token.
+TOKEN = re.compile(r"""([^\s"'`:=,;()\[\]{}<>|.]+(?:\.+[^\s"'`:=,;()\[\]{}<>|.]+)*)""")
+_KINDS = str.maketrans({c: k for k, cs in {"0": string.digits, "A": string.ascii_uppercase, "a": string.ascii_lowercase, "#": string.punctuation}.items() for c in cs})
+_HEXADECIMAL = frozenset(string.hexdigits)
+ANNOUNCING = re.compile(r"pass|pwd|secret|token|key|auth|bearer|credential|login", re.I)
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: At most about so many texts are used for learning, chosen by a hash.
 TRAINING_TEXTS = 4000
 EPOCHS = 6
 N_FEATURES = 1 << 12
+#: Tokens whose scores a worker remembers.
+REMEMBERED = 200_000
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -47,99 +57,168 @@ def pattern_spans(text: str) -> list[Span]:
     return found + [(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
 
 
-def token_runs(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of possible secret tokens with nothing but space and quotes between them."""
-    runs: list[list[tuple[int, int]]] = []
-    for m in TOKEN.finditer(text):
-        if any(c.isdigit() for c in m[0]):
-            if runs and not text[runs[-1][-1][1] : m.start()].strip(" \t\n\"'"):
-                runs[-1].append(m.span())
-            else:
-                runs.append([m.span()])
-    return runs
-
-
-def token_features(text: str, start: int, end: int) -> list[int]:
-    """Hashed features of a token: shape, neighbouring words, and marks of its text."""
-    token, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 20]
-    shares = {c: math.ceil(4 * sum(f(x) for x in token) / len(token)) for c, f in (("d", str.isdigit), ("u", str.isupper), ("l", str.islower))}
-    words = re.findall(r"[A-Za-z]+", before.lower())
-    variety = len(set(token)) * 4 // min(len(token), 40)
-    names = [
-        "bias",
-        f"length {min(8, len(token) // 8)}",
-        *[f"share {c} {n}" for c, n in shares.items()],
-        f"variety {variety}",
-        f"hex {all(x in '0123456789abcdef' for x in token.lower())}",
-        f"sign {[x for x in '+/_=-' if x in token]}",
-        f"word before {words[-1] if words else ''}",
-        f"mark before {before.rstrip()[-1:] if not before.rstrip()[-1:].isalnum() else 'word'}",
-        f"quoted {before[-1:] in tuple(chr(34) + chr(39))} {after[:1] in tuple(chr(34) + chr(39))}",
-        f"assignments {min(3, text[max(0, start - 500) : end + 500].count('='))}",
-    ]
+def _hashed(names: list[str]) -> list[int]:
     return [int.from_bytes(hashlib.blake2b(x.encode("utf-8", "replace"), digest_size=4).digest(), "little") % N_FEATURES for x in names]
 
 
-class Tagger:
-    """Weights of features per label, and of neighbouring labels."""
+def token_shape(token: str) -> tuple[int, ...]:
+    """Rough length, shares of digits, capitals, other letters and signs, variety, changes between these, and whether hexadecimal."""
+    kinds, n = token.translate(_KINDS), len(token)
+    if not token.isascii():
+        kinds = re.sub("[^0A#]", "a", kinds)
+    shares = [-(-4 * kinds.count(k) // n) for k in "0Aa#"]
+    changes = min(6, sum(map(ne, kinds, kinds[1:])))
+    return min(10, n // 4), *shares, len(set(token)) * 4 // min(n, 40), changes, bool(shares[0]) and _HEXADECIMAL.issuperset(token)
 
-    def __init__(self) -> None:
-        self.features, self.moves = np.zeros((N_FEATURES, 3)), np.zeros((3, 3))
-        self.features[:, OUTSIDE] = 0.01  # without examples everything is outside
-        self.start = np.array([0.0, 0.0, -1e6])  # an inside needs a beginning
-        self.moves[OUTSIDE, INSIDE] = -1e6
 
-    def emissions(self, run: list[list[int]]) -> np.ndarray:
-        return np.array([self.features[f].sum(axis=0) for f in run])
+@cache
+def shape_features(shape: tuple[int, ...]) -> list[int]:
+    """Hashed features of a ``token_shape``."""
+    return _hashed(["bias", *[f"shape {i} {x}" for i, x in enumerate(shape)]])
 
-    def decode(self, run: list[list[int]]) -> list[int]:
-        """The best labels by Viterbi."""
-        score, back = self.start + (e := self.emissions(run))[0], []
-        for emission in e[1:]:
-            paths = score[:, None] + self.moves
+
+def gap_kind(gap: str) -> int:
+    """What separates a token from the one before: 1 for a quotation mark, plus 2 for an assignment."""
+    return (gap[-1:] in ('"', "'", "`")) + 2 * ("=" in gap or ":" in gap)
+
+
+@cache
+def place_features(place: int) -> list[int]:
+    """Hashed features of a ``gap_kind``, plus 4 after a word that announces a secret, plus 8 before an assignment."""
+    return _hashed([f"quoted {place & 1}", f"assigned {place & 2}", f"announced {place & 4}", f"named value {place & 6 == 6}", f"name {place & 8}"])
+
+
+class _Remembered(dict):
+    """Results of a function of strings, kept for the first ``REMEMBERED`` of them."""
+
+    def __init__(self, function: Callable[[str], float]) -> None:
+        self.function = function
+
+    def __missing__(self, key: str) -> float:
+        value = self.function(key)
+        if len(self) < REMEMBERED and len(key) < 100:
+            self[key] = value
+        return value
+
+
+_gap_kinds = _Remembered(gap_kind)
+_announcing = _Remembered(lambda token: 4 * bool(ANNOUNCING.search(token)))
+
+
+def split_tokens(text: str) -> tuple[list[str], list[str], np.ndarray]:
+    """All tokens, the gaps before each and after the last, and the tokens' places."""
+    parts = TOKEN.split(text)
+    gaps, tokens = parts[::2], parts[1::2]
+    places = np.fromiter(map(_gap_kinds.__getitem__, gaps[:-1]), np.int64, len(tokens))
+    named = np.fromiter(map(_announcing.__getitem__, tokens), np.int64, len(tokens))
+    places[1:] |= named[:-1]
+    places[2:] |= named[:-2]
+    places[:-1] |= 4 * (places[1:] & 2)
+    return tokens, gaps, places
+
+
+def token_starts(tokens: list[str], gaps: list[str]) -> np.ndarray:
+    """Where each token begins, in code points."""
+    lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    return np.cumsum(np.fromiter(map(len, gaps[:-1]), np.int64, len(tokens)) + lengths) - lengths
+
+
+class Tagger:
+    """Weights of features for secrets against other tokens, and of neighbouring labels."""
+
+    def __init__(self) -> None:
+        self.features, self.moves = np.zeros(N_FEATURES), np.zeros((3, 3))
+        self.moves[OUTSIDE, INSIDE] = -1e6  # an inside needs a beginning
+
+    def score(self, features: list[int]) -> float:
+        return float(self.features[features].sum()) - 0.01  # without examples everything is outside
+
+    def hopeless(self) -> float:
+        """Below this score a token is outside whatever its neighbours are: at most three moves change with it."""
+        possible = self.moves[self.moves > -1e5]
+        return -3 * float(np.ptp(possible))
+
+    def decode(self, scores: np.ndarray) -> list[int]:
+        """The best labels by Viterbi, with outside tokens before and after."""
+        best, back = self.moves[OUTSIDE] + [0, scores[0], scores[0]], []
+        for x in scores[1:]:
+            paths = best[:, None] + self.moves
             back.append(paths.argmax(axis=0))
-            score = paths.max(axis=0) + emission
-        labels = [int(score.argmax())]
-        for best in reversed(back):
-            labels.append(int(best[labels[-1]]))
+            best = paths.max(axis=0) + [0, x, x]
+        labels = [int((best + self.moves[:, OUTSIDE]).argmax())]
+        for step in reversed(back):
+            labels.append(int(step[labels[-1]]))
         return labels[::-1]
 
     def learn(self, run: list[list[int]], truth: list[int], rate: float) -> None:
         """One step up the log likelihood, by forward and backward sums."""
-        e = self.emissions(run)
-        forward, backward = [self.start + e[0]], [np.zeros(3)]
+        e = np.array([[0, x, x] for x in map(self.score, run)])
+        forward, backward = [self.moves[OUTSIDE] + e[0]], [self.moves[:, OUTSIDE]]
         for emission in e[1:]:
             forward.append(np.logaddexp.reduce(forward[-1][:, None] + self.moves, axis=0) + emission)
         for emission in e[:0:-1]:
             backward.append(np.logaddexp.reduce(self.moves + emission + backward[-1], axis=1))
         backward.reverse()
-        total = np.logaddexp.reduce(forward[-1])
+        total = np.logaddexp.reduce(forward[-1] + backward[-1])
+        moves = np.zeros((3, 3))
         for i, f in enumerate(run):
-            wanted = -np.exp(forward[i] + backward[i] - total)
-            wanted[truth[i]] += 1
-            np.add.at(self.features, f, rate * wanted)
+            chance = np.exp(forward[i] + backward[i] - total)
+            np.add.at(self.features, f, rate * ((truth[i] != OUTSIDE) - chance[1:].sum()))
             if i:
-                pairs = np.exp(forward[i - 1][:, None] + self.moves + e[i] + backward[i] - total)
-                self.moves -= rate * pairs
-                self.moves[truth[i - 1], truth[i]] += rate
+                moves -= np.exp(forward[i - 1][:, None] + self.moves + e[i] + backward[i] - total)
+                moves[truth[i - 1], truth[i]] += 1
+        self.moves += rate * moves
+
+
+def _made_up_value(rng: random.Random) -> str:
+    characters = rng.choice([string.ascii_letters + string.digits, string.ascii_letters, string.ascii_letters + string.digits + "!#$%&*+-/@_"])
+    return "".join(rng.choices(characters, k=rng.randint(8, 40)))
+
+
+def training_runs(text: str) -> Iterator[tuple[list[list[int]], list[int]]]:
+    """Features and labels of short runs of tokens: around secrets, around what could be one, and anywhere."""
+    tokens, gaps, places = split_tokens(text)
+    if not tokens:
+        return
+    rng = random.Random(text)
+    starts = token_starts(tokens, gaps)
+    values = [m.span(2) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6] + [(a, b) for a, k, b in pattern_spans(text) if k]
+    secret = np.zeros(len(tokens), bool)
+    for a, b in values:
+        secret[max(0, np.searchsorted(starts, a, side="right") - 1) : np.searchsorted(starts, b)] = True
+    likely = [i for i, t in enumerate(tokens) if not secret[i] and (places[i] or len(t) >= 16 or any(map(str.isdigit, t)))]
+    known = np.flatnonzero(secret).tolist()[:20]
+    others = [*rng.sample(likely, min(4, len(likely))), rng.randrange(len(tokens))]
+
+    def run(at: int, token: str, place: int, label: bool) -> tuple[list[list[int]], list[int]]:
+        around = range(max(0, at - 2), min(len(tokens), at + 3))
+        features = [shape_features(token_shape(token if i == at else tokens[i])) + place_features(place if i == at else int(places[i])) for i in around]
+        inside = [label if i == at else bool(secret[i]) for i in around]
+        return features, [x and (INSIDE if i and inside[i - 1] else BEGIN) or OUTSIDE for i, x in enumerate(inside)]
+
+    for at in known + others:
+        yield run(at, tokens[at], int(places[at]), bool(secret[at]))
+    for at in known:
+        if places[at] & 6 == 6:
+            for _ in range(4):
+                yield run(at, _made_up_value(rng), 6 + rng.randrange(2), True)
+                if at and places[at - 1] & 8:  # names can look like values
+                    yield run(at - 1, _made_up_value(rng), int(places[at - 1]) | 4 * rng.randrange(2), False)
+                word = rng.randrange(len(tokens))
+                if not secret[word]:
+                    yield run(at, tokens[word], 6 + rng.randrange(2), False)
 
 
 def fit_tagger(documents: DataFrame) -> Tagger:
-    """Learn from the runs of possible tokens in a sample of texts, labelled by the patterns."""
+    """Learn from runs of tokens in a sample of texts, labelled by the patterns."""
     rows = documents.select("text").where("text IS NOT NULL")
     share = min(1.0, TRAINING_TEXTS / max(1, rows.count()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features, labels = [], []
-            for text in batch.column(0).to_pylist():
-                known = pattern_spans(text)
-                for tokens in token_runs(text):
-                    inside = [any(a < end and start < b for a, _, b in known) for start, end in tokens]
-                    features.append([token_features(text, *t) for t in tokens])
-                    labels.append([x and (INSIDE if i and inside[i - 1] else BEGIN) or OUTSIDE for i, x in enumerate(inside)])
+            runs = [x for text in batch.column(0).to_pylist() for x in training_runs(text)]
             kinds = [pa.list_(pa.list_(pa.int32())), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(features, kinds[0]), pa.array(labels, kinds[1])], ["features", "labels"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in runs], kinds[k]) for k in (0, 1)], ["features", "labels"])
 
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
     examples = chosen.mapInArrow(run, "features array<array<int>>, labels array<int>").collect()
@@ -151,17 +230,32 @@ def fit_tagger(documents: DataFrame) -> Tagger:
     return tagger
 
 
-def tagged_spans(text: str, tagger: Tagger) -> list[Span]:
-    """Secrets that the random field finds."""
-    found: list[Span] = []
-    for tokens in token_runs(text):
-        labels = tagger.decode([token_features(text, *t) for t in tokens])
-        for (start, end), label in zip(tokens, labels, strict=True):
-            if label == BEGIN:
-                found.append((start, 3, end))
-            elif label == INSIDE:
-                found[-1] = (found[-1][0], 3, end)
-    return found
+def secret_tagger(tagger: Tagger) -> Callable[[str], list[Span]]:
+    """A function that gives the secrets that the random field finds in a text."""
+    shape_score = cache(lambda shape: tagger.score(shape_features(shape)))
+    scores_of = _Remembered(lambda token: shape_score(token_shape(token)))
+    at_place = np.array([tagger.features[place_features(place)].sum() for place in range(16)])
+    least = tagger.hopeless()
+
+    def tagged_spans(text: str) -> list[Span]:
+        tokens, gaps, places = split_tokens(text)
+        scores = np.fromiter(map(scores_of.__getitem__, tokens), float, len(tokens)) + at_place[places]
+        possible = np.flatnonzero(scores >= least)
+        if not len(possible):
+            return []
+        found: list[Span] = []
+        starts = token_starts(tokens, gaps)
+        for run in np.split(possible, np.flatnonzero(np.diff(possible) > 1) + 1):
+            for i, label in zip(run.tolist(), tagger.decode(scores[run]), strict=True):
+                start = int(starts[i])
+                end = start + len(tokens[i]) + len(gaps[i + 1]) - len(gaps[i + 1].lstrip("="))  # with base64 padding
+                if label == BEGIN:
+                    found.append((start, 3, end))
+                elif label == INSIDE:
+                    found[-1] = (found[-1][0], 3, end)
+        return found
+
+    return tagged_spans
 
 
 def find_secrets(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -174,11 +268,12 @@ def find_secrets(documents: DataFrame, tagger: Tagger) -> DataFrame:
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tagged_spans = secret_tagger(tagger)
         for batch in batches:
             found = []
             for text in batch.column(1).to_pylist():
                 known = pattern_spans(text or "")
-                more = [s for s in tagged_spans(text or "", tagger) if not any(a <= s[0] and s[2] <= b for a, _, b in known)]
+                more = [s for s in tagged_spans(text or "") if not any(a <= s[0] and s[2] <= b for a, _, b in known)]
                 found.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(known + more)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(span))], ["doc_id", "found"])
 

@@ -159,6 +159,33 @@ def test_secrets(spark):
     assert secrets.find_secrets(docs.limit(0), secrets.fit_tagger(docs.limit(0))).collect() == []
 
 
+def test_short_secrets_and_those_without_digits_are_tagged(spark):
+    # All credentials below are random characters made up for the test.
+    rng = random.Random(6)
+    rows = [(i, f'{made_up_line(30)} token = "{"".join(rng.choices("0123456789abcdef", k=40))}" {made_up_line(5)}') for i in range(80)]
+    hidden = {100: "x7Kp9mQ2vLz", 101: "QrTvbnMKLpoi", 102: "Zk4!vB9#qLs1"}
+    texts = [(100, f"then pwd: {hidden[100]} and more"), (101, f'passphrase = "{hidden[101]}"'), (102, f"my pwd={hidden[102]}, kept"), (103, "we met at 10:30")]
+    docs = spark.createDataFrame(rows + texts, "doc_id long, text string")
+    found = {r.doc_id: r.found for r in secrets.find_secrets(docs, secrets.fit_tagger(docs.where("doc_id < 80"))).collect()}
+    for i, text in texts:
+        assert [text[s.start : s.end] for s in found[i]] == [x for k, x in hidden.items() if k == i]
+
+
+def test_runs_are_tagged_as_in_whole_texts():
+    import numpy as np
+
+    tagger, rng = secrets.Tagger(), np.random.default_rng(3)
+    tagger.features[:] = rng.normal(-0.3, 0.7, len(tagger.features))
+    tagger.moves += rng.normal(0, 0.3, (3, 3))
+    tagged = secrets.secret_tagger(tagger)
+    for _ in range(50):
+        text = made_up_line(40)
+        tokens, _, places = secrets.split_tokens(text)
+        scores = [tagger.score(secrets.shape_features(secrets.token_shape(t)) + secrets.place_features(int(p))) for t, p in zip(tokens, places, strict=True)]
+        labels = tagger.decode(np.array(scores))
+        assert sum(len(text[a:b].split()) for a, _, b in tagged(text)) == sum(x != secrets.OUTSIDE for x in labels)
+
+
 def test_insults_are_known_by_any_ending():
     import numpy as np
     import pyarrow as pa
