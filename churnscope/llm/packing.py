@@ -13,6 +13,7 @@ ends (at most one bin per class) is joined end to end and cut at full sequences.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
@@ -32,6 +33,17 @@ TAIL = ".,;:!?*#$%&|"
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+def stays_letters(word: str) -> bool:
+    """Whether the vocabulary takes ``word`` as one run of letters, whatever follows it.
+
+    Some letters become a letter and a mark when lower-cased.  Scripts beyond Cyrillic
+    still gain letters, so their words are always encoded with what follows.
+    """
+    if word.isascii():
+        return word.isalpha()
+    return max(word) < "\u0530" and word.isalpha() and unicodedata.normalize("NFC", word).lower().isalpha()
+
+
 @cache
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of this worker process, kept from task to task."""
@@ -76,16 +88,15 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         known = self.known
-        cores = {w: w.rstrip(TAIL) for w in words}
-        letters = [w for w in {c for c in cores.values() if c.isalpha()} if w not in known]
-        if letters:
-            for part in ([w for w in letters if w.isascii()], [w for w in letters if not w.isascii()]):
-                known.update(zip(part, self._encode_letters(part) if part else [], strict=True))
-        tails = {w[len(c) :] for w, c in cores.items() if c in known}
-        other = [w for w in {w for w, c in cores.items() if c not in known} | tails if w not in known]
+        cores = {w: c for w in words if stays_letters(c := w.rstrip(TAIL))}
+        letters = {c for c in cores.values() if c not in known}
+        for part in ([w for w in letters if w.isascii()], [w for w in letters if not w.isascii()]):
+            known.update(zip(part, self._encode_letters(part) if part else [], strict=True))
+        whole = {w for w in words if w not in cores} | {w[len(c) :] for w, c in cores.items()}
+        other = [w for w in whole if w not in known]
         if other:
             known.update(zip(other, self._encode(other), strict=True))
-        known.update([(w, known[c] + known[w[len(c) :]]) for w, c in cores.items() if c and c in known])
+        known.update([(w, known[c] + known[w[len(c) :]]) for w, c in cores.items()])
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text; null counts as empty."""

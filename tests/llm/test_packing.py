@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -52,6 +53,22 @@ def test_every_token_lies_in_one_piece(spark):
     assert len(by_sequence) * packing.CAPACITY - used < 0.05 * used + 2 * packing.CAPACITY
 
 
+def test_ids_equal_the_tokenizers_in_any_order():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(PATH)
+    rng = random.Random(3)
+    # Made-up strings of letters, digits, signs, marks and odd spaces, so that each word meets every ending.
+    alphabet = "aabbesStTdD''..,,;:!?*#$%&|()<>\"-_5577  \n\t\u00a0éßİıΣσЖё中あ\u0301\u0307٣½ǅ\ua7cb"
+    texts = ["5 and 5.", 'he said " yes ".', "( a ) b ).", "see ).", "<|endoftext|>. |endoftext|>"]
+    texts += ["".join(rng.choices(alphabet, k=rng.randrange(1, 14))) for _ in range(40_000)]
+    expected = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for order in (range(len(texts)), range(len(texts) - 1, -1, -1)):
+        words = packing.WordTokenizer(PATH)
+        found = words.encode([texts[i] for i in order])
+        assert all(np.frombuffer(ids, "<u4").tolist() == expected[i] for i, ids in zip(order, found, strict=True))
+
+
 def test_cut_lengths_waste_little():
     for length in range(1, 9000, 7):
         pieces = packing.cut_lengths(length, 4096, 1 / 32)
