@@ -210,8 +210,11 @@ def training_runs(text: str) -> Iterator[tuple[list[list[int]], list[int]]]:
 
 
 def fit_tagger(documents: DataFrame) -> Tagger:
-    """Learn from runs of tokens in a sample of texts, labelled by the patterns."""
-    rows = documents.select("text").where("text IS NOT NULL")
+    """Learn from runs of tokens in a sample of texts, labelled by the patterns.
+
+    About ``TRAINING_TEXTS`` texts are drawn; of each, the first 20 secret tokens are learned from.
+    """
+    rows = documents.select("text", "doc_id").where("text IS NOT NULL AND doc_id IS NOT NULL")
     share = min(1.0, TRAINING_TEXTS / max(1, rows.count()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +223,8 @@ def fit_tagger(documents: DataFrame) -> Tagger:
             kinds = [pa.list_(pa.list_(pa.int32())), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in runs], kinds[k]) for k in (0, 1)], ["features", "labels"])
 
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    # Drawn by id: copies of one text enter in proportion, not all together.
+    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).select("text")
     examples = chosen.mapInArrow(run, "features array<array<int>>, labels array<int>").collect()
     examples.sort(key=lambda r: hashlib.blake2b(repr(r).encode()).digest())
     tagger = Tagger()

@@ -77,24 +77,39 @@ class LinearModel:
         return self
 
 
-def fit_chain(labelled: DataFrame, categories: list[str]) -> list[LinearModel]:
-    """One model per category, in order, from ``labelled`` with ``text`` and 0/1 columns.
+def labelled_texts(documents: DataFrame, labels: DataFrame, categories: list[str]) -> DataFrame:
+    """``text`` and categories of at most about ``TRAINING_TEXTS`` labelled documents, one row per id.
 
-    Rows with a null text or label are left out.  Without any, all probabilities are 0.5.
+    The ids are drawn first, so all other texts stay where they are.
+    """
+    marks = labels.select("doc_id", *[F.col(c).cast("double") for c in categories]).dropna()
+    marks = marks.groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
+    share = min(1.0, TRAINING_TEXTS / max(1, marks.count()))
+    drawn = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    texts = documents.select("doc_id", F.col("text").cast("string")).where("text IS NOT NULL")
+    return texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", *categories).agg(F.min("text").alias("text"))
+
+
+def fit_chain(documents: DataFrame, labels: DataFrame, categories: list[str]) -> list[LinearModel]:
+    """One model per category, in order, from ``documents(doc_id, text)`` and ``labels`` with 0/1 columns.
+
+    Null ids, texts and labels are left out.  An id labelled more than once takes the highest
+    value of each category.  Without any labelled text, all probabilities are 0.5.
     """
-    rows = labelled.select("text", *[F.col(c).cast("double") for c in categories]).dropna()
-    share = min(1.0, TRAINING_TEXTS / max(1, rows.count()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = pa.array([w.tobytes() for w in word_features(part.column(0))], pa.binary())
-                yield pa.RecordBatch.from_arrays([words, *part.columns[1:]], ["words", *categories])
+                yield pa.RecordBatch.from_arrays([words, *part.columns[1:]], ["words", "fold", *categories])
 
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    sample = chosen.mapInArrow(run, ", ".join(["words binary", *[f"{c} double" for c in categories]])).collect()
+    # Copies of a text share a fold, so no model predicts a text it was fitted to.
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold")
+    drawn = labelled_texts(documents, labels, categories).select("text", fold, *categories)
+    sample = drawn.mapInArrow(run, ", ".join(["words binary", "fold long", *[f"{c} double" for c in categories]])).collect()
+    sample.sort(key=lambda r: (r["fold"], r["words"]))
     words = [np.frombuffer(r["words"], np.int32) for r in sample]
-    fold = np.arange(len(sample)) % FOLDS
+    fold = np.array([r["fold"] for r in sample], int)
     known, chain = np.zeros((len(sample), 0)), []
     for category in categories:
         truth = np.array([r[category] for r in sample])
@@ -134,5 +149,5 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
     categories = ["poor", "toxic"]
-    found = predict_categories(docs, fit_chain(docs.join(labels, "doc_id"), categories), categories)
+    found = predict_categories(docs, fit_chain(docs, labels, categories), categories)
     return found.withColumn("toxic", F.col("p_toxic") >= 0.5)

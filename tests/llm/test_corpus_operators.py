@@ -135,11 +135,20 @@ def test_toxicity_on_held_out_texts(spark):
             words[RNG.randrange(40)] = RNG.choice(["gronk", "Blarg!"])
         rows.append((i, " ".join(words), int(i % 2 == 0), int(i % 4 == 0)))
     docs = spark.createDataFrame(rows + [(None, None, None, None), (1, "", 0, None)], "doc_id long, text string, rude int, toxic int")
-    chain = toxicity.fit_chain(docs.where("doc_id < 400"), ["rude", "toxic"])
+    chain = toxicity.fit_chain(docs, docs.where("doc_id < 400"), ["rude", "toxic"])
     found = toxicity.predict_categories(docs.where("doc_id >= 400 OR text IS NULL"), chain, ["rude", "toxic"]).collect()
     right = [(r.p_toxic >= 0.5) == (r.doc_id is not None and r.doc_id % 4 == 0) for r in found]
     assert len(found) == 201 and sum(right) >= 190
-    assert len(toxicity.fit_chain(docs.limit(0), ["rude", "toxic"])) == 2
+    assert len(toxicity.fit_chain(docs.limit(0), docs, ["rude", "toxic"])) == 2
+
+
+def test_labelled_sample_stays_small_with_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 100)
+    rows = [(i, "the same text" if i % 3 == 0 else f"text {i}", i % 2) for i in range(3000)] + [(5, "text 5", 1)] * 1000
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.labelled_texts(docs, docs, ["toxic"]).collect()
+    assert 60 < len(found) < 140 and len({r.doc_id for r in found}) == len(found)
+    assert all(r.toxic == r.doc_id % 2 for r in found)
 
 
 def test_secrets(spark):
