@@ -78,6 +78,16 @@ def round_half_up(c: str | Column, places: int) -> Column:
     return F.floor(col_(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
 
 
+def significant(c: str | Column, digits: int = 11) -> Column:
+    """``c`` cut to ``digits`` significant digits, so that values apart only by rounding error become equal.
+
+    Cuts lie a fraction of 1/pi above each step, where no decimal and no simple fraction falls.
+    """
+    x = col_(c).cast("double")
+    steps = F.pow(F.lit(10.0), F.least(F.lit(290), F.lit(digits - 1) - F.floor(F.log10(F.abs(x)))))
+    return F.when(x == 0, F.lit(0.0)).when(F.abs(x) < float("inf"), F.floor(x * steps + F.lit(0.3183098861837907)) / steps).otherwise(x)
+
+
 def days_between(later: str | Column, earlier: str | Column) -> Column:
     return F.datediff(col_(later), col_(earlier))
 

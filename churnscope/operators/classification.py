@@ -144,12 +144,12 @@ def predict_proba(model, matrix: DataFrame, scaler=None, features: list[str] = F
 # --------------------------------------------------------------------------- pinned logistic score
 
 
-def pinned_margin(params: dict[str, float]) -> Column:
-    """intercept + sum of pinned coefficients x raw feature values."""
+def pinned_margin(params: dict[str, float], prefix: str = "") -> Column:
+    """intercept + sum of pinned coefficients x raw feature values, from columns with ``prefix``."""
     m = F.lit(float(params.get("intercept", 0.0)))
     for name, coef in params.items():
         if name != "intercept":
-            m = m + F.lit(float(coef)) * F.col(name).cast("double")
+            m = m + F.lit(float(coef)) * F.col(prefix + name).cast("double")
     return m
 
 

@@ -114,6 +114,8 @@ TRAIN_CUTOFFS = [
     dt.date(2025, 9, 30),
 ]
 TEST_CUTOFF = dt.date(2025, 10, 31)
+# All month ends with 90 days of history.
+MONTH_ENDS = [*TRAIN_CUTOFFS, TEST_CUTOFF, dt.date(2025, 11, 30), dt.date(2025, 12, 31)]
 
 
 def history_future_split(
@@ -137,19 +139,21 @@ def history_future_split(
     return out
 
 
-def _tag_cutoffs(tx: DataFrame, cutoffs: Sequence[dt.date], history: int, horizon: int) -> DataFrame:
+def tag_cutoffs(tx: DataFrame, cutoffs: Sequence[dt.date], history: int, horizon: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Each purchase once for every cutoff whose window ``[cutoff - history, cutoff + horizon)`` holds it."""
     lo = min(cutoffs) - dt.timedelta(days=history)
     hi = max(cutoffs) + dt.timedelta(days=horizon)
     d = F.col("transaction_date")
     # Overall bounds as literals so the scan can skip files and row groups.
-    scoped = tx.where((d >= F.lit(lo)) & (d < F.lit(hi))).select("customer_id", "transaction_date", "amount")
+    columns = ["customer_id", "transaction_date", "amount", *keep]
+    scoped = tx.where((d >= F.lit(lo)) & (d < F.lit(hi))).select(*columns)
     # The cutoffs are a short parameter list: each purchase line is tagged with
     # the cutoffs whose window holds it by a projection, with no join at all.
     windows = F.filter(
         F.array(*[F.lit(c) for c in sorted(set(cutoffs))]),
         lambda c: (d >= F.date_sub(c, history)) & (d < F.date_add(c, horizon)),
     )
-    tagged = scoped.select("customer_id", "transaction_date", "amount", F.explode(windows).alias("snapshot_date"))
+    tagged = scoped.select(*columns, F.explode(windows).alias("snapshot_date"))
     return tagged.withColumn("_days_before", F.datediff(F.col("snapshot_date"), d))
 
 
@@ -278,7 +282,7 @@ def training_snapshots(
     quintiles are ranked within each cutoff over every customer with history,
     before the activity filter keeps customers with recency below the horizon.
     """
-    tagged = _tag_cutoffs(tx, cutoffs, history, horizon)
+    tagged = tag_cutoffs(tx, cutoffs, history, horizon)
     base = _period_aggregates(tagged, history, median_split_rows).where(F.col("frequency") > 0)
     gaps = _interval_aggregates(tagged, history)
     feats = base.join(gaps, ["customer_id", "snapshot_date"], "inner")

@@ -181,3 +181,33 @@ def top_targets(targets: DataFrame, c360: DataFrame, k: int = 10) -> DataFrame:
     return top.join(c360, "customer_id", "left").select(
         "strategy", "rank", "customer_id", "segment", "clv_bgnbd_12m", "churn_probability", "p_alive"
     )
+
+
+def campaign_groups(targets: DataFrame, seed: int = 42, held_out_pct: int = 20) -> DataFrame:
+    """``targets`` with ``group``: 'treated', or 'held_out' for about ``held_out_pct`` percent.
+
+    The group follows from ``seed`` and the id alone, so a customer is in the same one under
+    every strategy and in every run.
+    """
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("customer_id")))
+    draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100
+    return targets.withColumn("group", F.when(draw < held_out_pct, "held_out").otherwise("treated"))
+
+
+def campaign_uplift(grouped: DataFrame, labels: DataFrame) -> DataFrame:
+    """Later churn of treated and held-out targets by strategy, and the points that treatment saved.
+
+    ``labels`` has ``customer_id`` and ``label`` (1: churned).  Empty groups are rows too; they
+    leave the uplift null.
+    """
+    found = (
+        grouped.join(labels.select("customer_id", "label"), "customer_id", "left")
+        .groupBy("strategy", "group")
+        .agg(F.count("*").alias("customers"), F.count_if(F.col("label") == 1).alias("churned"))
+    )
+    every = [(s, g) for s in BUDGET_STRATEGIES for g in ("treated", "held_out")]
+    rows = grouped.sparkSession.createDataFrame(every, "strategy string, group string")
+    rows = rows.join(found, ["strategy", "group"], "left").fillna(0)
+    rows = rows.withColumn("churn_pct", F.lit(100.0) * safe_div("churned", "customers"))
+    of = lambda group: F.max(F.when(F.col("group") == group, F.col("churn_pct"))).over(Window.partitionBy("strategy"))
+    return rows.withColumn("uplift_points", of("held_out") - of("treated"))

@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 
 import datetime as dt
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -244,9 +245,32 @@ def attach_baseline(model: CoxModel, matrix: DataFrame) -> CoxModel:
     return model
 
 
-def _efron_sums(d: int) -> np.ndarray:
-    c = np.arange(d, dtype=float) / d
-    return c
+#: Terms of a tie sum that are added one by one, where the series are not exact.
+LAST_TERMS = 32
+
+
+def tie_sums(at_risk: float, events: float, d: int) -> tuple[float, float, float, float, float, float]:
+    """Efron's sums over the ``d`` tied events of one duration, in time and memory that don't grow with ``d``.
+
+    With ``phi_l = at_risk - (l / d) * events`` for l = 0 .. d - 1, the sums of ln(phi), 1 / phi,
+    (l / d) / phi, 1 / phi^2, (l / d) / phi^2 and (l / d)^2 / phi^2.  All but the last terms are
+    differences of log-gamma and its derivatives at ``a`` and ``b``, from their series for
+    large arguments; each difference is formed term by term, so that nothing cancels.
+    """
+    last = np.arange(max(0, d - LAST_TERMS), d) / d
+    phi = at_risk - last * events
+    ln, s1, s2 = np.log(phi).sum(), (1 / phi).sum(), (1 / phi**2).sum()
+    m = d - len(last)
+    if m:
+        a = at_risk * d / events
+        b = a - m
+        fall = math.log1p(-m / a)
+        less = lambda k: -math.expm1(k * fall) / b**k  # 1 / b^k - 1 / a^k
+        ln += m * math.log(events / d) + m * math.log(b) - m - (a + 0.5) * fall - less(1) / 12 + less(3) / 360 - less(5) / 1260
+        s1 += d / events * (-fall - less(1) / 2 + less(2) / 12 - less(4) / 120 + less(6) / 252)
+        s2 += (d / events) ** 2 * (less(1) - less(2) / 2 + less(3) / 6 - less(5) / 30 + less(7) / 42)
+    c1, c2 = (at_risk * s1 - d) / events, (at_risk * s2 - s1) / events
+    return ln, s1, c1, s2, c2, (at_risk * c2 - c1) / events
 
 
 def fit_cox(
@@ -311,13 +335,8 @@ def fit_cox(
             d2 = w2[idx]
             zsum = rows.loc[idx, [f"s{i}" for i in range(p)]].to_numpy(dtype=float)
             r0, r1, r2 = acc0, acc1, acc2
-            c = _efron_sums(d)
-            phi = r0 - c * d0
-            inv = 1.0 / phi
-            s1, sc1 = inv.sum(), (c * inv).sum()
-            inv2 = inv * inv
-            s2, sc2, scc2 = inv2.sum(), (c * inv2).sum(), (c * c * inv2).sum()
-            ll += float(beta @ zsum) - float(np.log(phi).sum())
+            ln, s1, sc1, s2, sc2, scc2 = tie_sums(r0, d0, d)
+            ll += float(beta @ zsum) - ln
             grad += zsum - (r1 * s1 - d1 * sc1)
             outer = np.outer(r1, r1) * s2 - (np.outer(r1, d1) + np.outer(d1, r1)) * sc2 + np.outer(d1, d1) * scc2
             hess -= (r2 * s1 - d2 * sc1) - outer
@@ -466,112 +485,79 @@ def survival_extremes(rows: DataFrame, model: CoxModel, k: int = 5, curves: int
 # --------------------------------------------------------------------------- concordance
 
 
-def _fenwick_add(tree: np.ndarray, i: int, v: float) -> None:
-    i += 1
-    while i < len(tree):
-        tree[i] += v
-        i += i & -i
-
-
-def _fenwick_sum(tree: np.ndarray, i: int) -> float:
-    """Sum of entries 0..i."""
-    s = 0.0
-    i += 1
-    while i > 0:
-        s += tree[i]
-        i -= i & -i
-    return s
+#: Points that one task compares; more only need more tasks.
+BLOCK_POINTS = 500_000
 
 
-def concordance_index(matrix: DataFrame, model: CoxModel, max_bucket_rows: int = 50_000) -> DataFrame:
-    """Harrell's C of the risk score against durations, over every comparable pair.
+def longer_below(rank: np.ndarray, code: np.ndarray, rows: np.ndarray, asks: np.ndarray) -> int:
+    """Pairs of an asking point and one of lower ``rank`` and higher ``code``, each point standing for ``rows``.
 
-    Rows are bucketed by ranges of the risk score (equal scores share a
-    bucket).  Pairs across buckets are counted from the small histogram of
-    ``(bucket, duration, event)``; pairs inside a bucket are counted by a
-    sorted sweep per bucket in ``applyInPandas``.  No pairs are materialised.
+    Two ranks first differ in one binary digit, so each pair is counted once: at that digit,
+    in the group of ranks that share all digits before it.
+    """
+    order = np.argsort(-code, kind="stable")
+    rank, code, rows, asks = rank[order], code[order], rows[order], asks[order]
+    total = 0
+    for digit in range(int(rank.max(initial=0)).bit_length()):
+        order = np.argsort(rank >> (digit + 1), kind="stable")  # the higher codes stay first
+        low = (rank[order] >> digit) & 1 == 0
+        higher = higher_codes(rank[order] >> (digit + 1), code[order], np.where(low, rows[order], 0))
+        total += int((higher * rows[order])[~low & asks[order]].sum())
+    return total
+
+
+def higher_codes(group: np.ndarray, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Rows of the same group with a higher code, for points sorted by group and falling code."""
+    before = np.cumsum(rows) - rows
+    new_group = np.append(True, group[1:] != group[:-1])[: len(group)]
+    new_code = new_group | np.append(True, code[1:] != code[:-1])[: len(group)]
+    first = lambda new: np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return before[first(new_code)] - before[first(new_group)]
+
+
+def _count_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Concordant and tied pairs within one block of points (w, code, rows)."""
+    points = pd.concat([pd.DataFrame({"w": [], "code": [], "rows": []}), *batches])
+    code, rows = points["code"].to_numpy(np.int64), points["rows"].to_numpy(np.int64)
+    rank = np.unique(points["w"].to_numpy(float), return_inverse=True)[1]
+    asks = code % 2 == 0
+    order = np.lexsort((-code, rank))
+    higher = higher_codes(rank[order], code[order], rows[order])
+    tied = int((higher * rows[order])[asks[order]].sum())
+    yield pd.DataFrame({"concordant": [longer_below(rank, code, rows, asks)], "tied": [tied]})
+
+
+def concordance_index(matrix: DataFrame, model: CoxModel, block_points: int = BLOCK_POINTS) -> DataFrame:
+    """Harrell's C of the risk score against durations in whole days, over every comparable pair.
+
+    A row's code is twice its duration, plus one if it has no event, so a row with an event is
+    comparable with every row of a higher code, and concordant if that one's risk is lower.
+    The points (risk, code) are sorted into blocks by risk, and pairs are counted inside each
+    block.  Then each block becomes a few points, one per code, with its place as their risk,
+    and the same is done again until one block holds all.  Counts are whole numbers, and no
+    pair is written out.
     """
     spark = matrix.sparkSession
-    rows = matrix.select(model.risk().alias("w"), F.col("duration").cast("double").alias("d"), F.col("event").cast("int").alias("e"))
-    rows = checkpoint(rows)
-    n = rows.count()
-    buckets = max(1, min(4096, math.ceil(n / max_bucket_rows)))
-    if buckets > 1:
-        qs = rows.agg(F.percentile_approx("w", [i / buckets for i in range(1, buckets)], 10000).alias("q")).collect()[0]["q"]
-        edges = sorted(set(float(q) for q in qs))
-        edge_arr = F.array(*[F.lit(e) for e in edges])
-        bucket = F.size(F.filter(edge_arr, lambda b: b < F.col("w")))
-    else:
-        bucket = F.lit(0)
-    collapsed = rows.groupBy(bucket.alias("b"), "w", "d", "e").agg(F.count(F.lit(1)).alias("cnt"))
-    durations = sorted(r["d"] for r in rows.select("d").distinct().collect())
-    dindex = {d: i for i, d in enumerate(durations)}
-    nd = len(durations)
-
-    def within(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("w")
-        all_tree = np.zeros(nd + 1)
-        cens_tree = np.zeros(nd + 1)
-        total = 0.0
-        conc = 0.0
-        tied = 0.0
-        for _, g in pdf.groupby("w", sort=True):
-            di = g["d"].map(dindex).to_numpy()
-            ev = g["e"].to_numpy()
-            cnt = g["cnt"].to_numpy(dtype=float)
-            # Tie group counts by duration.
-            g_all = np.zeros(nd)
-            g_cens = np.zeros(nd)
-            np.add.at(g_all, di, cnt)
-            np.add.at(g_cens, di[ev == 0], cnt[ev == 0])
-            g_above = g_all[::-1].cumsum()[::-1]  # rows with duration index >= k
-            for k, e, c in zip(di, ev, cnt):
-                if e != 1:
-                    continue
-                longer = total - _fenwick_sum(all_tree, k)
-                same_cens = _fenwick_sum(cens_tree, k) - (_fenwick_sum(cens_tree, k - 1) if k > 0 else 0.0)
-                conc += c * (longer + same_cens)
-                tied += c * ((g_above[k + 1] if k + 1 < nd else 0.0) + g_cens[k])
-            for k, e, c in zip(di, ev, cnt):
-                _fenwick_add(all_tree, k, c)
-                total += c
-                if e == 0:
-                    _fenwick_add(cens_tree, k, c)
-        return pd.DataFrame({"b": [int(pdf["b"].iloc[0])], "conc": [conc], "tied": [tied]})
-
-    inner = collapsed.groupBy("b").applyInPandas(within, "b int, conc double, tied double").agg(
-        F.sum("conc").alias("conc"), F.sum("tied").alias("tied")
-    ).collect()[0]
-    conc = float(inner["conc"] or 0.0)
-    tied = float(inner["tied"] or 0.0)
-
-    # Across buckets: bucket b' < b means a strictly smaller risk score.
-    hist = rows.groupBy(bucket.alias("b"), "d", "e").agg(F.count(F.lit(1)).alias("cnt")).toPandas()
-    all_grid = np.zeros((buckets, nd))
-    cens_grid = np.zeros((buckets, nd))
-    ev_grid = np.zeros((buckets, nd))
-    for b, d, e, c in hist.itertuples(index=False):
-        k = dindex[d]
-        all_grid[b, k] += c
-        if e == 0:
-            cens_grid[b, k] += c
-        else:
-            ev_grid[b, k] += c
-    prev_all = np.cumsum(all_grid, axis=0) - all_grid
-    prev_cens = np.cumsum(cens_grid, axis=0) - cens_grid
-    longer = prev_all[:, ::-1].cumsum(axis=1)[:, ::-1]  # duration index >= k
-    longer = np.concatenate([longer[:, 1:], np.zeros((buckets, 1))], axis=1)  # > k
-    conc += float((ev_grid * (longer + prev_cens)).sum())
-
-    tot_all = all_grid.sum(axis=0)
-    tot_cens = cens_grid.sum(axis=0)
-    tot_ev = ev_grid.sum(axis=0)
-    above = tot_all[::-1].cumsum()[::-1]
-    above = np.concatenate([above[1:], [0.0]])
-    comparable = float((tot_ev * (above + tot_cens)).sum())
-    c_index = (conc + 0.5 * tied) / comparable if comparable > 0 else None
+    code = 2 * F.col("duration").cast("long") + F.when(F.col("event") == 1, 0).otherwise(1)
+    points = matrix.groupBy(model.risk().alias("w"), code.alias("code")).agg(F.count("*").alias("rows"))
+    # Two rows per day of duration at most.
+    days = points.groupBy("code").agg(F.sum("rows").alias("rows")).toPandas().sort_values("code", ascending=False)
+    codes, rows = days["code"].to_numpy(np.int64), days["rows"].to_numpy(np.int64)
+    comparable = int((higher_codes(np.zeros(len(codes)), codes, rows) * rows)[codes % 2 == 0].sum())
+    blocks = max(1, math.ceil(points.count() / block_points))
+    concordant, tied = 0, None
+    while True:
+        points = checkpoint(points.repartitionByRange(blocks, "w").withColumn("block", F.spark_partition_id()))
+        found = points.select("w", "code", "rows").mapInPandas(_count_block, "concordant long, tied long")
+        sums = found.agg(F.sum("concordant").alias("concordant"), F.sum("tied").alias("tied")).first()
+        concordant += sums.concordant or 0
+        # Later on, rows of equal risk are those of one block, whose pairs are counted already.
+        tied = (sums.tied or 0) if tied is None else tied
+        if blocks == 1:
+            break
+        points = points.groupBy(F.col("block").cast("double").alias("w"), "code").agg(F.sum("rows").alias("rows"))
+        blocks = min(blocks - 1, max(1, math.ceil(points.count() / block_points)))
+    c_index = (concordant + 0.5 * tied) / comparable if comparable else None
     return spark.createDataFrame(
-        [(int(round(comparable)), int(round(conc)), int(round(tied)), c_index)],
-        "comparable bigint, concordant bigint, tied bigint, c_index double",
+        [(comparable, concordant, tied, c_index)], "comparable bigint, concordant bigint, tied bigint, c_index double"
     )
-

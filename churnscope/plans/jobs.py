@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators import churn, features, profiling, rfm
+from churnscope.operators import churn, cohorts, features, profiling, rfm
 from churnscope.plans import inputs
 from churnscope.plans.inputs import OBS, OBS_EXPLORE
 from churnscope.session import output_root
-from churnscope.sources import tables
+from churnscope.sources import deliveries, tables
 
 # --------------------------------------------------------------------------- sources
 
@@ -41,6 +41,20 @@ def load_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_purchase_table(spark, f"{out}/purchases")
 
 
+def csv_delivery_import(spark: SparkSession, delivery_dir: str) -> DataFrame:
+    """Valid purchases of a CSV delivery with their buyers' master data; rejected lines are written.
+
+    ``delivery_dir`` holds ``purchases.csv`` and ``shoppers.csv``.
+    """
+    load = deliveries.load_purchases(spark, f"{delivery_dir}/purchases.csv")
+    shoppers = deliveries.load_shoppers(spark, f"{delivery_dir}/shoppers.csv")
+    out = output_root(spark)
+    tables.write_table(load.quarantine, f"{out}/purchase_quarantine")
+    tables.write_table(shoppers.quarantine, f"{out}/customer_quarantine")
+    about = shoppers.master.select("customer_id", "signup_date", "true_lifetime_days")
+    return load.valid.join(about, "customer_id", "left")
+
+
 def input_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.input_quality_report(
         inputs.raw(spark, base_dir, "purchases"), inputs.raw(spark, base_dir, "shoppers")
@@ -285,3 +299,15 @@ def active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
         "customer_id", F.coalesce("_a", F.lit(False)).alias("is_active")
     )
 
+
+# --------------------------------------------------------------------------- month to month
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(inputs.master(spark, base_dir), inputs.purchases(spark, base_dir))
+
+
+def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves between segments over all month ends, to see which segments feed churn."""
+    snaps = features.training_snapshots(inputs.purchases(spark, base_dir), features.MONTH_ENDS)
+    return cohorts.segment_migration(snaps, features.MONTH_ENDS)

@@ -8,22 +8,26 @@ snapshot (cutoff 2025-10-31, observed at 2026-01-01).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.bgnbd import BgNbdParams, GammaGammaParams
 from churnscope.operators import (
     bgnbd,
+    churn_model,
     classification,
     clv,
     features,
     gamma_gamma,
     metrics,
+    monitoring,
     retention,
     scoring,
     survival,
 )
-from churnscope.operators.features import TEST_CUTOFF, TRAIN_CUTOFFS
+from churnscope.functions.columns import RISK_LEVELS, risk_band, significant
+from churnscope.operators.features import MONTH_ENDS, TEST_CUTOFF, TRAIN_CUTOFFS
 from churnscope.plans import inputs
 from churnscope.plans.inputs import OBS, SUMMARY_END
 from churnscope.session import output_root
@@ -173,36 +177,65 @@ def _tree_importances(spark: SparkSession, model) -> DataFrame:
 
 def fit_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature importances of the class-weighted forest."""
-    model = classification.fit_random_forest(_train_matrix(spark, base_dir))
+    model = classification.fit_random_forest(_matrix(inputs.purchases(spark, base_dir), TRAIN_CUTOFFS))
     return _tree_importances(spark, model)
 
 
 def fit_gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature importances of the boosted trees."""
-    model = classification.fit_gradient_boosting(_train_matrix(spark, base_dir))
+    model = classification.fit_gradient_boosting(_matrix(inputs.purchases(spark, base_dir), TRAIN_CUTOFFS))
     return _tree_importances(spark, model)
 
 
+def _matrix(tx: DataFrame, cutoffs: list) -> DataFrame:
+    """The model matrix at ``cutoffs``, persisted because every fit reads it many times."""
+    matrix = classification.model_matrix(features.training_snapshots(tx, cutoffs))
+    return matrix.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three classifiers on the test snapshot; the best has the highest average precision."""
     tx = inputs.purchases(spark, base_dir)
-    train = classification.model_matrix(features.training_snapshots(tx, TRAIN_CUTOFFS)).cache()
-    test = classification.model_matrix(features.feature_snapshot(tx, TEST_CUTOFF)).cache()
-    scaler = classification.fit_standardizer(train)
-    fitted = [
-        ("logistic_regression", classification.fit_logistic(train, scaler), scaler),
-        ("random_forest", classification.fit_random_forest(train), None),
-        ("gradient_boosting", classification.fit_gradient_boosting(train), None),
-    ]
-    rows = []
-    for name, model, sc in fitted:
-        pred = classification.predict_proba(model, test, sc)
-        m = metrics.roc_auc_value(pred).collect()[0]
-        b = metrics.brier_score(pred).collect()[0]
-        rows.append((name, m["roc_auc"], m["average_precision"], b["brier"]))
-    best = max(range(len(rows)), key=lambda i: (rows[i][2] if rows[i][2] is not None else -1.0, -i))
-    out = [r + (i == best,) for i, r in enumerate(rows)]
-    return spark.createDataFrame(out, "model string, roc_auc double, average_precision double, brier double, is_best boolean")
+    report, _ = churn_model.compare(churn_model.fit_models(_matrix(tx, TRAIN_CUTOFFS)), _matrix(tx, [TEST_CUTOFF]))
+    return report
+
+
+def best_churn_model_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and compare the classifiers, save the calibrated winner, and score today's customers with the saved model.
+
+    The comparison is written beside the model.
+    """
+    tx = inputs.purchases(spark, base_dir)
+    train, out = _matrix(tx, TRAIN_CUTOFFS), output_root(spark)
+    report, best = churn_model.compare(churn_model.fit_models(train), _matrix(tx, [TEST_CUTOFF]))
+    tables.write_table(report, f"{out}/model_comparison")
+    best.calibrated(train).save(spark, f"{out}/churn_model")
+    model = churn_model.ChurnModel.load(spark, f"{out}/churn_model")
+    scores = model.probabilities(classification.model_matrix(features.feature_snapshot(tx, OBS)))
+    return scores.select(
+        "customer_id",
+        F.lit(model.name).alias("model"),
+        "raw_probability",
+        "churn_probability",
+        risk_band("churn_probability", RISK_LEVELS).alias("risk_level"),
+    )
+
+
+def walk_forward_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the model would have done month by month, retrained on what was known."""
+    return churn_model.walk_forward(_matrix(inputs.purchases(spark, base_dir), [*TRAIN_CUTOFFS, TEST_CUTOFF]))
+
+
+def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Today's customers against the training data, feature by feature."""
+    tx = inputs.purchases(spark, base_dir)
+    return monitoring.feature_drift(_matrix(tx, TRAIN_CUTOFFS), _matrix(tx, [OBS]))
+
+
+def late_arrival_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far month-end churn scores change once late purchases are known."""
+    logit = inputs.params(spark, base_dir)["churn_logit"]
+    return monitoring.late_arrival_restatement(inputs.purchases(spark, base_dir), logit, MONTH_ENDS)
 
 
 # --------------------------------------------------------------------------- BG/NBD and spend
@@ -300,6 +333,13 @@ def top_clv_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return clv.top_clv_customers(_clv_bgnbd(spark, base_dir))
 
 
+def value_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 60-day forecast made at the test cutoff against what customers bought."""
+    return monitoring.value_forecast_backtest(
+        inputs.purchases(spark, base_dir), TEST_CUTOFF, _bg(spark, base_dir), _gg(spark, base_dir)
+    )
+
+
 # --------------------------------------------------------------------------- survival
 
 
@@ -529,3 +569,14 @@ def retention_campaign_run(spark: SparkSession, base_dir: str) -> DataFrame:
         "roi_pct",
         "is_best",
     )
+
+
+def campaign_uplift_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Later churn of each strategy's treated and held-out targets; both target lists are written."""
+    c360 = _c360(spark, base_dir).cache()
+    # Scores that differ by rounding error alone rank by customer id.
+    scores = ["churn_probability", "p_alive", "clv_bgnbd_12m", "churn_risk_60d"]
+    targets = retention.budget_targets(c360.withColumns({c: significant(c) for c in scores}), 0.2)
+    path = f"{output_root(spark)}/campaign_targets"
+    tables.write_table(retention.campaign_groups(targets), path, partition_by=["strategy", "group"])
+    return retention.campaign_uplift(spark.read.parquet(path), c360)

@@ -168,6 +168,22 @@ _TRAIN_CTES = (
 
 TRAINING_SNAPSHOTS_SQL = tables.with_clean_inputs(_TRAIN_CTES + " SELECT * FROM train")
 
+# Moves between segments from each month end to the next.
+_MONTH_ENDS_SQL = (*TRAIN_CUTOFFS_SQL, "2025-10-31", "2025-11-30", "2025-12-31")
+SEGMENT_MIGRATION_SQL = tables.with_clean_inputs(
+    ", "
+    + ", ".join(f"e{i} AS (WITH " + snapshot_ctes(c).lstrip(", \n") + " SELECT customer_id, segment FROM snapshot)" for i, c in enumerate(_MONTH_ENDS_SQL))
+    + ", moves AS ("
+    + " UNION ALL ".join(
+        f"SELECT DATE '{a}' AS from_cutoff, DATE '{b}' AS to_cutoff, x.segment AS from_segment, "
+        f"CASE WHEN y.customer_id IS NULL THEN 'Inactive' ELSE y.segment END AS to_segment "
+        f"FROM e{i} x LEFT JOIN e{i + 1} y USING (customer_id)"
+        for i, (a, b) in enumerate(zip(_MONTH_ENDS_SQL, _MONTH_ENDS_SQL[1:]))
+    )
+    + ") SELECT *, customers / sum(customers) OVER (PARTITION BY from_cutoff, from_segment) AS share "
+    "FROM (SELECT from_cutoff, to_cutoff, from_segment, to_segment, count(*) AS customers FROM moves GROUP BY ALL)"
+)
+
 FEATURES_SQL = [
     "recency", "frequency", "monetary", "total_spent", "customer_age_days", "active_duration", "avg_transaction",
     "std_transaction", "median_transaction", "purchase_frequency_rate", "avg_days_between_purchases", "cv_spending",
@@ -220,6 +236,7 @@ def _load() -> dict[str, str]:
         "predict_churn": PREDICT_CHURN_SQL,
         "risk_band_summary": RISK_BAND_SUMMARY_SQL,
         "temporal_split": TEMPORAL_SPLIT_SQL,
+        "segment_migration": SEGMENT_MIGRATION_SQL,
         "training_snapshots": TRAINING_SNAPSHOTS_SQL,
         "standardize_features": STANDARDIZE_FEATURES_SQL,
         "feature_label_correlation": FEATURE_LABEL_CORRELATION_SQL,

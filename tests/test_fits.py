@@ -126,11 +126,14 @@ def test_cox_fit_maximises_efron_likelihood(spark):
     assert np.all(np.diff(model.baseline_cumhaz) >= 0)
 
 
-def test_concordance_matches_pair_count(spark):
+@pytest.mark.parametrize("block_points", [7, 40, 1000])
+def test_concordance_matches_pair_count(spark, block_points):
     pdf, df = _cox_frame(spark, n=250)
+    pdf.loc[100:180, ["a", "b", "c"]] = pdf.loc[3, ["a", "b", "c"]].to_numpy()  # equal risks
+    df = spark.createDataFrame(pdf)
     cols = ["a", "b", "c"]
     model = survival.pinned_model(df, {"a": 0.7, "b": 0.0, "c": 0.0}, cols)
-    got = survival.concordance_index(df, model, max_bucket_rows=40).collect()[0]
+    got = survival.concordance_index(df, model, block_points).collect()[0]
     z = pdf[cols].to_numpy()
     z = (z - z.mean(axis=0)) / z.std(axis=0)
     w = np.exp(0.7 * z[:, 0])
@@ -148,6 +151,28 @@ def test_concordance_matches_pair_count(spark):
     assert got["c_index"] == pytest.approx((conc + 0.5 * tied) / comp)
 
 
+def test_concordance_without_pairs(spark):
+    _, df = _cox_frame(spark, n=30)
+    model = survival.pinned_model(df, {"a": 0.7}, ["a", "b", "c"])
+    assert tuple(survival.concordance_index(df.where("event = 0"), model).first()) == (0, 0, 0, None)
+    assert tuple(survival.concordance_index(df.limit(0), model).first()) == (0, 0, 0, None)
+
+
+def test_tie_sums_equal_adding_every_term():
+    rng = np.random.default_rng(2)
+    for _ in range(400):
+        d = int(10 ** rng.uniform(0, 5))
+        events = 10 ** rng.uniform(-3, 3) * d
+        at_risk = events * (1 + rng.choice([0, 1]) * 10 ** rng.uniform(-9, 7))
+        share = np.arange(d) / d
+        phi = at_risk - share * events
+        expected = [np.log(phi).sum(), (1 / phi).sum(), (share / phi).sum(), (1 / phi**2).sum(), (share / phi**2).sum(), (share**2 / phi**2).sum()]
+        found = survival.tie_sums(at_risk, events, d)
+        # The weighted sums enter the fit times the events' weight, beside terms as large as d.
+        scale = np.array([1, at_risk, events, at_risk**2, at_risk * events, events**2]) / d
+        assert np.abs((np.array(found) - expected) * scale).max() < 1e-9 * max(1, *np.abs(np.array(expected) * scale))
+
+
 def test_weighted_logistic_reaches_optimum(spark):
     rng = np.random.default_rng(5)
     n = 600

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 
 from churnscope.operators import bgnbd, profiling, retention
@@ -90,3 +92,19 @@ def test_representative_customers(spark):
     picks = lambda rows: {r["role"]: r["customer_id"] for r in bgnbd.representative_customers(spark.createDataFrame(rows, "customer_id string, frequency double")).collect()}
     assert picks([("A", 20.0), ("B", 3.0), ("C", 90.0), ("D", 0.0)]) == {"frequent": "A", "occasional": "B"}
     assert picks([("A", 9.0), ("B", 9.0), ("C", 7.0), ("D", 0.0)]) == {"frequent": "A", "occasional": "C"}
+
+
+def test_held_out_targets_follow_from_the_hash(spark):
+    ids = [f"C{i:03}" for i in range(300)]
+    expected = {i: "held_out" if int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 100 < 20 else "treated" for i in ids}
+    targets = spark.createDataFrame([(s, i) for s in ("churn_score", "clv_x_risk") for i in ids], "strategy string, customer_id string")
+    grouped = retention.campaign_groups(targets)
+    assert all(r["group"] == expected[r["customer_id"]] for r in grouped.collect())
+    labels = spark.createDataFrame([(i, int(expected[i] == "held_out" or n % 2)) for n, i in enumerate(ids)], "customer_id string, label int")
+    rows = {(r["strategy"], r["group"]): r for r in retention.campaign_uplift(grouped, labels).collect()}
+    assert len(rows) == 6
+    for strategy in ("churn_score", "clv_x_risk"):
+        treated, held_out = rows[strategy, "treated"], rows[strategy, "held_out"]
+        assert treated["customers"] + held_out["customers"] == 300 and held_out["churn_pct"] == 100
+        assert treated["uplift_points"] == held_out["uplift_points"] == pytest.approx(100 - treated["churn_pct"])
+    assert tuple(rows["low_p_alive", "treated"])[2:] == (0, 0, None, None)
