@@ -113,12 +113,20 @@ def expected_purchases_grid_np(
 
 
 def expected_purchases_grid_udf(params: BgNbdParams, times: list[float]):
-    """Pandas UDF ``(x, T) -> array`` of G at each horizon in ``times``."""
+    """Pandas UDF ``(x, T) -> array`` of G at each horizon in ``times``; null if either is null.
+
+    The series is summed once per distinct pair of a batch.
+    """
     times_arr = np.asarray(times, dtype=float)
 
     @pandas_udf(ArrayType(DoubleType()))
     def grid(x: pd.Series, T: pd.Series) -> pd.Series:
-        g = expected_purchases_grid_np(params, x.to_numpy(dtype=float), T.to_numpy(dtype=float), times_arr)
-        return pd.Series(list(g))
+        pairs = np.column_stack([x.to_numpy(dtype=float), T.to_numpy(dtype=float)])
+        known = ~np.isnan(pairs).any(axis=1)
+        distinct, place = np.unique(pairs[known], axis=0, return_inverse=True)
+        g = expected_purchases_grid_np(params, distinct[:, 0], distinct[:, 1], times_arr)
+        row = np.full(len(pairs), -1)
+        row[known] = place.ravel()
+        return pd.Series([g[i] if i >= 0 else None for i in row], dtype=object)
 
     return grid

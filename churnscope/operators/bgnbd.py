@@ -150,17 +150,9 @@ def with_p_alive(summary: DataFrame, params: BgNbdParams) -> DataFrame:
 def expected_purchase_grid(
     summary: DataFrame, params: BgNbdParams, times: list[float], out_col: str = "_g"
 ) -> DataFrame:
-    """Attach ``out_col``: G(x, T, t) for every t in ``times`` (expected purchases / P(alive)).
-
-    The series is evaluated once per distinct ``(frequency, T)`` pair and joined
-    back, so customers sharing a history shape share the work.
-    """
-    shapes = summary.select("frequency", "T").distinct()
+    """Attach ``out_col``: G(x, T, t) for every t in ``times`` (expected purchases / P(alive))."""
     udf = formulas.expected_purchases_grid_udf(params, times)
-    shapes = shapes.withColumn(out_col, udf(F.col("frequency"), F.col("T")))
-    # Adaptive execution broadcasts the shapes when their measured size is
-    # small and otherwise splits skewed keys (many customers with one shape).
-    return summary.join(shapes, ["frequency", "T"], "left")
+    return summary.withColumn(out_col, udf(F.col("frequency").cast("double"), F.col("T").cast("double")))
 
 
 def p_alive_table(summary: DataFrame, params: BgNbdParams) -> DataFrame:

@@ -8,9 +8,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.functions.columns import finite_or_zero, sigmoid
 from churnscope.operators import classification, metrics
 from churnscope.operators.features import FEATURE_COLUMNS, HORIZON_DAYS
 from churnscope.operators.logistic import LogisticFit
@@ -30,25 +32,34 @@ class ChurnModel:
     scaler: dict[str, tuple[float, float]] | None = None
     calibration: tuple[float, float] | None = None
 
-    def predict(self, matrix: DataFrame) -> DataFrame:
-        """Key, ``label``, probability ``score`` and ``own_score``, the value that calibration maps.
+    def predict(self, frame: DataFrame, prefix: str = "") -> DataFrame:
+        """``frame`` with the probability ``score`` and ``own_score``, the value that calibration maps.
 
-        That is the margin, or the probability for the forest, which has no margin.
+        That is the margin, or the probability for the forest, which has no margin.  Features
+        come from the columns named with ``prefix``; null, NaN and infinite ones count as 0.
         """
-        found = classification.predict_proba(self.fit, matrix, self.scaler)
-        margin = F.greatest(F.lit(-LARGEST_MARGIN), F.least(F.lit(LARGEST_MARGIN), F.col("raw_score")))
-        return found.withColumn("own_score", F.col("score") if self.name == FOREST else margin)
+        columns = [finite_or_zero(prefix + c) for c in FEATURE_COLUMNS]
+        if self.name == LOGISTIC:
+            margin = self.fit.margin([(x - m) / s for x, (m, s) in zip(columns, self.scaler.values(), strict=True)])
+            found = frame.withColumn("_margin", margin).withColumn("score", sigmoid(F.col("_margin")))
+        else:
+            found = self.fit.transform(frame.withColumn("fv", array_to_vector(F.array(*columns))))
+            found = found.withColumns({"_margin": vector_to_array("rawPrediction")[1], "score": vector_to_array("probability")[1]})
+        held = F.greatest(F.lit(-LARGEST_MARGIN), F.least(F.lit(LARGEST_MARGIN), F.col("_margin")))
+        own = F.col("score") if self.name == FOREST else held
+        return found.withColumn("own_score", own).drop("_margin", "fv", "rawPrediction", "probability", "prediction")
 
     def calibrated(self, matrix: DataFrame) -> ChurnModel:
         """This model with a sigmoid fitted to its scores of ``matrix``."""
         fit = classification.fit_platt(self.predict(matrix), "own_score")
         return replace(self, calibration=(fit["a"], fit["b"]))
 
-    def probabilities(self, matrix: DataFrame) -> DataFrame:
-        """``customer_id``, ``raw_probability`` and calibrated ``churn_probability``, strictly between 0 and 1."""
-        p = classification.platt_probability(F.col("own_score"), *self.calibration)
+    def probabilities(self, frame: DataFrame, prefix: str = "") -> DataFrame:
+        """``frame`` with ``raw_probability`` and the calibrated ``churn_probability``, strictly between 0 and 1."""
+        p = F.col("score") if self.calibration is None else classification.platt_probability(F.col("own_score"), *self.calibration)
         inside = F.greatest(F.lit(1e-15), F.least(F.lit(1 - 1e-15), p))
-        return self.predict(matrix).select("customer_id", F.col("score").alias("raw_probability"), inside.alias("churn_probability"))
+        found = self.predict(frame, prefix).withColumn("churn_probability", inside)
+        return found.withColumnRenamed("score", "raw_probability").drop("own_score")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""

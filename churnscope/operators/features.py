@@ -283,12 +283,9 @@ def training_snapshots(
     before the activity filter keeps customers with recency below the horizon.
     """
     tagged = tag_cutoffs(tx, cutoffs, history, horizon)
-    base = _period_aggregates(tagged, history, median_split_rows).where(F.col("frequency") > 0)
-    gaps = _interval_aggregates(tagged, history)
-    feats = base.join(gaps, ["customer_id", "snapshot_date"], "inner")
-
     c = F.col("snapshot_date")
-    feats = feats.withColumns(
+    # Stored once: the ranks and the features both start from these rows.
+    feats = checkpoint(_period_aggregates(tagged, history, median_split_rows).where(F.col("frequency") > 0)).withColumns(
         {
             "recency": F.datediff(c, "last_purchase"),
             "customer_age_days": F.datediff(c, "first_purchase"),
@@ -300,7 +297,8 @@ def training_snapshots(
         ["snapshot_date"],
         {"_rb": "recency", "F_score": "frequency", "M_score": "monetary"},
     )
-    feats = feats.join(quint, ["customer_id", "snapshot_date"], "inner").where(F.col("recency") < horizon)
+    feats = feats.where(F.col("recency") < horizon).join(quint, ["customer_id", "snapshot_date"], "inner")
+    feats = feats.join(_interval_aggregates(tagged, history), ["customer_id", "snapshot_date"], "inner")
 
     last_day = tx.agg(F.max("transaction_date").alias("_max_date"))
     feats = attach_scalars(feats, last_day)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from churnscope.functions.bgnbd import BgNbdParams, GammaGammaParams
 from churnscope.functions.columns import RISK_LEVELS, risk_band, round_half_up, sigmoid
 from churnscope.operators import bgnbd, clv, features, survival
+from churnscope.operators.churn_model import ChurnModel
+from churnscope.operators.classification import pinned_margin
 from churnscope.operators.features import COX_COVARIATES
 from churnscope.operators.survival import CoxModel
 
@@ -31,25 +33,20 @@ CURVE_DAYS = (30, 60, 90, 180, 365)
 class ScoringModels:
     """Everything scoring needs: BG/NBD, Gamma-Gamma, churn model and Cox model.
 
-    ``churn_model`` maps a snapshot column prefix to a churn-probability
-    expression (a fitted, possibly calibrated classifier); without it the
-    pinned logistic score ``logit`` is used.
+    Without a fitted ``churn_model`` the pinned logistic score ``logit`` is used.
     """
 
     bg: BgNbdParams
     gg: GammaGammaParams
     logit: dict[str, float]
     cox: CoxModel
-    churn_model: object = None
+    churn_model: ChurnModel | None = None
 
-    def churn_probability(self, prefix: str = "") -> Column:
+    def with_churn(self, frame: DataFrame, prefix: str = "") -> DataFrame:
+        """``frame`` with ``churn_probability`` from the snapshot columns named with ``prefix``."""
         if self.churn_model is not None:
-            return self.churn_model(prefix)
-        m = F.lit(float(self.logit.get("intercept", 0.0)))
-        for name, coef in self.logit.items():
-            if name != "intercept":
-                m = m + F.lit(float(coef)) * F.col(prefix + name).cast("double")
-        return sigmoid(m)
+            return self.churn_model.probabilities(frame, prefix).drop("raw_probability")
+        return frame.withColumn("churn_probability", sigmoid(pinned_margin(self.logit, prefix)))
 
 
 def cox_reference_matrix(tx: DataFrame, master: DataFrame, cutoff: dt.date, obs: dt.date) -> DataFrame:
@@ -102,30 +99,19 @@ def _summary_cols(df: DataFrame) -> DataFrame:
 def batch_scores(frame: DataFrame, models: ScoringModels, months: int = 12) -> DataFrame:
     """Five unrounded scores per customer of ``frame`` (see :func:`scoring_frame`)."""
     status = F.col("status")
-    buyers = _summary_cols(frame.where(status != "no_purchases"))
-    val = clv.clv_bgnbd(buyers, models.bg, models.gg, horizons=(months,))
-    val = val.withColumn("_clv_surv", clv.clv_survival_empirical_value(models.cox, months, models.gg, prefix="c_"))
-    val = val.withColumn("_median", survival.median_lifetime(models.cox, "c_"))
-    scored = frame.join(
-        val.select(
-            "customer_id",
-            F.col("p_alive").alias("_p_alive"),
-            F.col(f"clv_{months}m").alias("_clv_bg"),
-            "_clv_surv",
-            "_median",
-        ),
-        "customer_id",
-        "left",
-    )
+    # Customers without purchases have null summaries; their values are set below.
+    scored = clv.clv_bgnbd(_summary_cols(models.with_churn(frame, "s_")), models.bg, models.gg, horizons=(months,))
     none = status == "no_purchases"
     return scored.select(
         "customer_id",
         "status",
-        F.when(status == "active", models.churn_probability("s_")).otherwise(F.lit(1.0)).alias("churn_probability"),
-        F.when(none, F.lit(NO_PURCHASE_P_ALIVE)).otherwise(F.col("_p_alive")).alias("p_alive"),
-        F.when(none, F.lit(0.0)).otherwise(F.col("_median")).alias("expected_remaining_lifetime"),
-        F.when(none, F.lit(0.0)).otherwise(F.col("_clv_bg")).alias("clv_bgnbd"),
-        F.when(none, F.lit(0.0)).otherwise(F.col("_clv_surv")).alias("clv_survival"),
+        F.when(status == "active", F.col("churn_probability")).otherwise(F.lit(1.0)).alias("churn_probability"),
+        F.when(none, F.lit(NO_PURCHASE_P_ALIVE)).otherwise(F.col("p_alive")).alias("p_alive"),
+        F.when(none, F.lit(0.0)).otherwise(survival.median_lifetime(models.cox, "c_")).alias("expected_remaining_lifetime"),
+        F.when(none, F.lit(0.0)).otherwise(F.col(f"clv_{months}m")).alias("clv_bgnbd"),
+        F.when(none, F.lit(0.0))
+        .otherwise(clv.clv_survival_empirical_value(models.cox, months, models.gg, prefix="c_"))
+        .alias("clv_survival"),
     )
 
 
@@ -146,8 +132,8 @@ def predict_churn(frame: DataFrame, models: ScoringModels, horizon_days: int = 6
     if not 1 <= horizon_days <= 365:
         raise ValueError("horizon_days must be within 1..365")
     active = F.col("status") == "active"
-    p = F.when(active, F.least(F.lit(1.0), models.churn_probability("s_") * horizon_days / 60.0)).otherwise(F.lit(1.0))
-    return frame.select(
+    p = F.when(active, F.least(F.lit(1.0), F.col("churn_probability") * horizon_days / 60.0)).otherwise(F.lit(1.0))
+    return models.with_churn(frame, "s_").select(
         "customer_id",
         F.lit(horizon_days).alias("horizon_days"),
         active.alias("is_active"),
@@ -208,7 +194,7 @@ def customer_360(tx: DataFrame, cutoff: dt.date, models: ScoringModels) -> DataF
         "T",
         "monetary_value",
     )
-    s = snap.select(
+    s = models.with_churn(snap).select(
         "customer_id",
         "RFM_score",
         "segment",
@@ -217,7 +203,7 @@ def customer_360(tx: DataFrame, cutoff: dt.date, models: ScoringModels) -> DataF
         F.col("frequency").alias("_snap_frequency"),
         "label",
         *[F.col(c).alias(f"c_{c}") for c in COX_COVARIATES],
-        models.churn_probability("").alias("churn_probability"),
+        "churn_probability",
     )
     j = s.join(
         val.select(

@@ -417,9 +417,9 @@ def median_lifetime(model: CoxModel, prefix: str = "") -> Column:
             for u, h in zip(model.baseline_durations, model.baseline_cumhaz)
         ]
     )
-    w = model.risk(prefix)
-    hits = F.filter(base, lambda e: F.exp(-e["h"] * w) <= 0.5)
-    return F.try_element_at(hits, F.lit(1))["u"]
+    # Bound as the element of an array, so that the risk is computed once a row, not once a step.
+    first = lambda w: F.try_element_at(F.filter(base, lambda e: F.exp(-e["h"] * w) <= 0.5), F.lit(1))["u"]
+    return F.transform(F.array(model.risk(prefix)), first)[0]
 
 
 def remaining_lifetime(rows: DataFrame, model: CoxModel, duration: str | None = "duration") -> DataFrame:

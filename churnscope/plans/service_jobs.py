@@ -10,18 +10,18 @@ from churnscope.functions.columns import RISK_LEVELS, risk_band, round_half_up
 from churnscope.operators import (
     bgnbd,
     churn,
+    churn_model,
     classification,
     clv,
     features,
     gamma_gamma,
-    metrics,
     profiling,
     requests,
     retention,
     scoring,
     survival,
 )
-from churnscope.operators.features import COX_COVARIATES, FEATURE_COLUMNS, TEST_CUTOFF, TRAIN_CUTOFFS
+from churnscope.operators.features import COX_COVARIATES, TEST_CUTOFF, TRAIN_CUTOFFS
 from churnscope.plans import bundle, inputs
 from churnscope.plans.inputs import OBS, OBS_EXPLORE, SUMMARY_END
 from churnscope.plans.model_jobs import pinned_models
@@ -52,10 +52,10 @@ def answer_requests(validated: DataFrame, frame: DataFrame, models: scoring.Scor
 
     # predict_churn: base probability scaled by each requested horizon.
     wanted_h = ok.where(F.col("endpoint") == "predict_churn").select("customer_id", "horizon_days").distinct()
-    base = frame.select(
+    base = models.with_churn(frame, "s_").select(
         "customer_id",
         (F.col("status") == "active").alias("_active"),
-        models.churn_probability("s_").alias("_p"),
+        F.col("churn_probability").alias("_p"),
     )
     p = F.when(
         F.col("_active"), F.least(F.lit(1.0), F.col("_p") * F.col("horizon_days") / 60.0)
@@ -152,38 +152,23 @@ def train_models(
 ) -> tuple[DataFrame, str, scoring.ScoringModels]:
     """Snapshots, three classifiers, selection, calibration and the three lifetime models.
 
-    The best classifier by average precision on the test snapshot is
-    reported; the logistic model (with Platt calibration fitted on the training
-    snapshots) is saved as the bundle's churn classifier together with BG/NBD,
-    Gamma-Gamma and Cox.  ``compare_trees=False`` skips the random forest and
-    boosted trees, which only enter the report.  Returns the report, the
-    bundle folder and the in-memory models.
+    The classifier with the highest average precision on the test snapshot is calibrated on
+    the training snapshots and saved with BG/NBD, Gamma-Gamma and Cox.  ``compare_trees=False``
+    fits the logistic model alone.  Returns the report, the bundle folder and the models.
     """
     tx = inputs.purchases(spark, base_dir)
     master = inputs.master(spark, base_dir)
     train = classification.model_matrix(features.training_snapshots(tx, TRAIN_CUTOFFS)).cache()
     test = classification.model_matrix(features.feature_snapshot(tx, TEST_CUTOFF)).cache()
-    scaler = classification.fit_standardizer(train)
-    logit = classification.fit_logistic(train, scaler)
-    fitted = [("logistic_regression", logit, scaler)]
-    if compare_trees:
-        fitted += [
-            ("random_forest", classification.fit_random_forest(train), None),
-            ("gradient_boosting", classification.fit_gradient_boosting(train), None),
-        ]
-    report = []
-    for name, model, sc in fitted:
-        pred = classification.predict_proba(model, test, sc)
-        m = metrics.roc_auc_value(pred).collect()[0]
-        b = metrics.brier_score(pred).collect()[0]
-        report += [
-            ("classifier", name, "roc_auc", m["roc_auc"]),
-            ("classifier", name, "average_precision", m["average_precision"]),
-            ("classifier", name, "brier", b["brier"]),
-        ]
-    margin_train = classification.predict_proba(logit, train, scaler).select("label", F.col("raw_score").alias("margin"))
-    platt = classification.fit_platt(margin_train)
-    report += [("calibration", "platt", "a", platt["a"]), ("calibration", "platt", "b", platt["b"])]
+    fitted = churn_model.fit_models(train) if compare_trees else churn_model.fit_models(train, [churn_model.LOGISTIC])
+    compared, best = churn_model.compare(fitted, test)
+    best = best.calibrated(train)
+    report = [
+        ("classifier", r.model, metric, float(r[metric]) if r[metric] is not None else None)
+        for r in compared.collect()
+        for metric in ("roc_auc", "average_precision", "brier", "is_best")
+    ]
+    report += [("calibration", best.name, k, v) for k, v in zip("ab", best.calibration, strict=True)]
 
     summary = bgnbd.purchase_summary(tx, SUMMARY_END).cache()
     bg_fit = bgnbd.fit_bgnbd(summary)
@@ -193,16 +178,15 @@ def train_models(
     report += [("gamma_gamma", "fit", k, float(gg_fit[k])) for k in ("p", "q", "v", "objective")]
     report += [("cox", "fit", c, float(b)) for c, b in zip(cox.covariates, cox.coef)]
 
-    clf = bundle.ChurnClassifier(logit, list(FEATURE_COLUMNS), scaler, (platt["a"], platt["b"]))
     models = scoring.ScoringModels(
         bg=BgNbdParams.from_dict(bg_fit),
         gg=GammaGammaParams(gg_fit["p"], gg_fit["q"], gg_fit["v"]),
         logit={},
         cox=cox,
-        churn_model=clf.probability,
+        churn_model=best,
     )
     path = out_dir or f"{output_root(spark)}/model_bundle"
-    bundle.save_bundle(spark, path, models.bg, models.gg, cox, clf)
+    bundle.save_bundle(spark, path, models.bg, models.gg, cox, best)
     df = spark.createDataFrame(
         [(a, b, c, None if d is None else float(d)) for a, b, c, d in report],
         "component string, model string, metric string, value double",

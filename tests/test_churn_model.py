@@ -37,7 +37,8 @@ def test_saved_models_give_the_same_scores(spark, matrix):
         model = model.calibrated(matrix)
         model.save(spark, path)
         loaded = churn_model.ChurnModel.load(spark, path)
-        scores = [sorted(map(tuple, m.probabilities(matrix).collect())) for m in (model, loaded)]
+        columns = ["customer_id", "raw_probability", "churn_probability"]
+        scores = [sorted(map(tuple, m.probabilities(matrix).select(columns).collect())) for m in (model, loaded)]
         assert scores[0] == scores[1] and loaded.name == model.name
         ranked = sorted((raw, p) for _, raw, p in scores[0])
         assert all(a[1] <= b[1] for a, b in zip(ranked, ranked[1:], strict=False)) and 0 < ranked[0][1] < ranked[-1][1] < 1
