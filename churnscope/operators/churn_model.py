@@ -101,6 +101,21 @@ def fit_models(train: DataFrame, names: Iterable[str] = (LOGISTIC, FOREST, BOOST
     return models
 
 
+def churn_reasons(model: ChurnModel, matrix: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` features that raise each customer's churn score of a logistic model most.
+
+    A feature contributes its coefficient times the standardised value; the intercept and all
+    contributions add up to the log-odds of ``churn_probability``.
+    """
+    parts = [
+        F.struct((F.lit(float(b)) * (F.col(c) - m) / s).alias("contribution"), F.lit(c).alias("feature"), F.col(c).alias("value"))
+        for b, (c, (m, s)) in zip(model.fit.coef, model.scaler.items(), strict=True)
+    ]
+    top = F.slice(F.sort_array(F.array(*parts), asc=False), 1, k)
+    found = model.predict(matrix).select("customer_id", F.col("score").alias("churn_probability"), F.posexplode(top).alias("rank", "x"))
+    return found.select("customer_id", (F.col("rank") + 1).alias("rank"), "x.feature", "x.value", "x.contribution", "churn_probability")
+
+
 def quality(scored: DataFrame) -> tuple[float | None, float | None, float | None]:
     """ROC-AUC, average precision and Brier score of ``score`` against ``label``."""
     ranked, brier = metrics.roc_auc_value(scored).first(), metrics.brier_score(scored).first()

@@ -7,9 +7,12 @@ one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.functions.columns import sigmoid
+from churnscope.operators.classification import pinned_margin
+from churnscope.operators.features import HORIZON_DAYS
 from churnscope.operators.retention import RANK_STRATEGIES
 
 CUSTOMER_ENDPOINTS = ("score_customer", "predict_churn", "predict_survival", "estimate_clv")
@@ -129,3 +132,45 @@ def rank_request_batch(validated: DataFrame, rankings: DataFrame) -> DataFrame:
     )
     j = ok.join(rankings, "strategy", "inner").where(F.col("rank") <= F.col("top_k"))
     return j.select("request_id", "rank", "customer_id", "churn_probability", "clv", "priority_score")
+
+
+def request_time_scores(requests: DataFrame, tx: DataFrame, churn_logit: dict[str, float]) -> DataFrame:
+    """Recency, recent purchases and churn score of each request's customer as known when it arrived.
+
+    ``requests`` has ``request_id``, ``customer_id`` and ``received_at``.  A request sees the
+    purchases of earlier days that were loaded by then.  So every purchase becomes visible at
+    one moment and leaves the last 30 days at another, and a request takes the running totals
+    of these moments.  Totals run within a customer's day first and then over days, so a
+    customer with very many purchases is spread over as many tasks as days.
+    """
+    midnight = lambda days: F.date_add("transaction_date", days).cast("timestamp_ntz")
+    seen = F.greatest("loaded_at", midnight(1))
+    moments = F.array(
+        F.struct(seen.alias("at"), F.lit(1).alias("change"), F.col("transaction_date").alias("bought")),
+        F.struct(F.greatest(seen, midnight(31)).alias("at"), F.lit(-1).alias("change"), F.lit(None).cast("date").alias("bought")),
+    )
+    asked = requests.select("customer_id").distinct()
+    events = tx.join(asked, "customer_id", "left_semi").select("customer_id", F.explode(moments).alias("x")).select(
+        "customer_id", "x.at", "x.change", "x.bought", F.lit(None).cast("long").alias("request_id")
+    )
+    asks = requests.select("customer_id", F.col("received_at").alias("at"), F.lit(0).alias("change"), F.lit(None).cast("date").alias("bought"), "request_id")
+    both = events.unionByName(asks).withColumn("as_of", F.to_date("at"))
+
+    # Moments equal to the request's own count: the frame holds all rows of the same time.
+    today = Window.partitionBy("customer_id", "as_of").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    at_request = both.select(
+        "customer_id", "as_of", "request_id", F.sum("change").over(today).alias("_change"), F.max("bought").over(today).alias("_bought")
+    ).where("request_id IS NOT NULL")
+    earlier = Window.partitionBy("customer_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy("customer_id", "as_of").agg(F.sum("change").alias("change"), F.max("bought").alias("bought")).select(
+        "customer_id", "as_of", F.sum("change").over(earlier).alias("_before"), F.max("bought").over(earlier).alias("_last")
+    )
+    found = at_request.join(days, ["customer_id", "as_of"]).select(
+        "request_id", "customer_id", "as_of",
+        F.datediff("as_of", F.greatest("_bought", "_last")).alias("recency"),
+        (F.col("_change") + F.coalesce("_before", F.lit(0))).alias("recent_30d_frequency"),
+    )
+    active = F.coalesce(F.col("recency") < HORIZON_DAYS, F.lit(False))
+    return found.withColumns({
+        "is_active": active, "churn_probability": F.when(active, sigmoid(pinned_margin(churn_logit))).otherwise(F.lit(1.0)),
+    })

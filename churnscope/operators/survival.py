@@ -164,6 +164,36 @@ def cox_full_history_features(tx: DataFrame, obs: dt.date) -> DataFrame:
     )
 
 
+def lifetime_curve(master: DataFrame, tx: DataFrame, obs: dt.date, inactive_days: int = 60) -> DataFrame:
+    """Kaplan-Meier curves of customer lifetime, inferred from purchases and from known lifetimes.
+
+    A customer without purchases in the last ``inactive_days`` before ``obs`` counts as gone
+    since the last one; anyone else is still there.  Customers without a known lifetime are
+    left out of the second curve only.
+    """
+    end = F.lit(obs - dt.timedelta(days=inactive_days))
+    last = tx.where(F.col("transaction_date") < F.lit(obs)).groupBy("customer_id").agg(F.max("transaction_date").alias("last"))
+    rows = master.where(F.col("signup_date") < end).join(last, "customer_id")
+    observed, known = F.datediff(end, "signup_date"), F.col("true_lifetime_days")
+    left = F.col("last") < end
+    bases = F.array(
+        F.struct(F.lit("inferred").alias("basis"), F.when(left, F.datediff("last", "signup_date")).otherwise(observed).alias("days"), left.alias("gone")),
+        F.struct(F.lit("known").alias("basis"), F.when(known.isNotNull(), F.least(known, observed)).alias("days"), (known <= observed).alias("gone")),
+    )
+    # One row per basis and duration in days from here on.
+    counts = (
+        rows.select(F.explode(bases).alias("x"))
+        .where("x.days IS NOT NULL")
+        .groupBy("x.basis", F.greatest(F.lit(1), "x.days").cast("int").alias("duration"))
+        .agg(F.count("*").alias("_n"), F.count_if("x.gone").alias("ended"))
+    )
+    longer = Window.partitionBy("basis").orderBy(F.desc("duration"))
+    shorter = Window.partitionBy("basis").orderBy("duration")
+    counts = counts.withColumn("at_risk", F.sum("_n").over(longer))
+    stay = F.product(1 - F.col("ended") / F.col("at_risk")).over(shorter)
+    return counts.select("basis", "duration", "at_risk", "ended", stay.alias("survival"))
+
+
 # --------------------------------------------------------------------------- model
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators import churn, cohorts, features, profiling, rfm
+from churnscope.operators import churn, cohorts, features, profiling, rfm, survival
 from churnscope.plans import inputs
 from churnscope.plans.inputs import OBS, OBS_EXPLORE
 from churnscope.session import output_root
@@ -311,3 +311,19 @@ def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moves between segments over all month ends, to see which segments feed churn."""
     snaps = features.training_snapshots(inputs.purchases(spark, base_dir), features.MONTH_ENDS)
     return cohorts.segment_migration(snaps, features.MONTH_ENDS)
+
+
+def customer_base_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.customer_base_movement(inputs.purchases(spark, base_dir))
+
+
+def customer_action_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The recommended contact lists, written as one folder per action."""
+    lists = cohorts.customer_action_lists(rfm.rfm_value_scores(_rfm(spark, base_dir)))
+    path = f"{output_root(spark)}/action_lists"
+    tables.write_table(lists, path, partition_by=["action"])
+    return spark.read.parquet(path).select(lists.columns)
+
+
+def lifetime_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return survival.lifetime_curve(inputs.master(spark, base_dir), inputs.purchases(spark, base_dir), OBS)

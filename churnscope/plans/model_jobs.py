@@ -221,6 +221,13 @@ def best_churn_model_run(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def churn_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three features that raise each active customer's churn score most."""
+    tx = inputs.purchases(spark, base_dir)
+    [model] = churn_model.fit_models(_matrix(tx, TRAIN_CUTOFFS), [churn_model.LOGISTIC])
+    return churn_model.churn_reasons(model, classification.model_matrix(features.feature_snapshot(tx, OBS)))
+
+
 def walk_forward_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the model would have done month by month, retrained on what was known."""
     return churn_model.walk_forward(_matrix(inputs.purchases(spark, base_dir), [*TRAIN_CUTOFFS, TEST_CUTOFF]))

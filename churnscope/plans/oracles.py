@@ -168,6 +168,33 @@ _TRAIN_CTES = (
 
 TRAINING_SNAPSHOTS_SQL = tables.with_clean_inputs(_TRAIN_CTES + " SELECT * FROM train")
 
+_VALUE_SCORES = (SQL_DIR / "rfm_value_scores.sql").read_text().strip()
+CUSTOMER_ACTION_LISTS_SQL = tables.with_clean_inputs(
+    ", sc AS (WITH " + _VALUE_SCORES.lstrip(", \n") + """),
+b AS (SELECT customer_id, date_diff('day', max(transaction_date), DATE '2025-12-31') AS recency, count(*) AS frequency, avg(amount) AS avg_amount
+      FROM valid WHERE transaction_date <= DATE '2025-12-31' GROUP BY customer_id),
+j AS (SELECT b.*, F_score, M_score FROM b JOIN sc USING (customer_id))
+SELECT 're_engagement' AS action, 'high' AS priority, customer_id, recency, frequency, avg_amount FROM j WHERE recency >= 20 AND recency <= 30
+UNION ALL SELECT 'churn_analysis', 'high', customer_id, recency, frequency, avg_amount FROM j WHERE recency >= 31 AND recency <= 60
+UNION ALL SELECT 'loyalty', 'medium', customer_id, recency, frequency, avg_amount FROM j WHERE recency <= 30 AND F_score IN (4, 5)
+UNION ALL SELECT 'upselling', 'low', customer_id, recency, frequency, avg_amount FROM j WHERE recency <= 30 AND M_score IN (1, 2)"""
+)
+
+_VALIDATED = (SQL_DIR / "request_validation.sql").read_text().strip()
+REQUEST_TIME_SCORES_SQL = tables.with_clean_inputs(
+    ", rv AS (WITH " + _VALIDATED.lstrip(", \n") + """),
+q AS (SELECT DISTINCT rv.request_id, rv.customer_id, s.received_at, CAST(s.received_at AS DATE) AS as_of FROM rv JOIN score_requests s USING (request_id)
+      WHERE status = 200 AND rv.endpoint <> 'rank_customers_for_retention'),
+lp AS (SELECT max(value) FILTER (WHERE param = 'intercept') AS b0, max(value) FILTER (WHERE param = 'recency') AS b1,
+              max(value) FILTER (WHERE param = 'recent_30d_frequency') AS b2 FROM model_params WHERE model = 'churn_logit'),
+n AS (SELECT q.request_id, q.customer_id, as_of, max(transaction_date) AS last,
+             count(*) FILTER (WHERE transaction_date >= as_of - INTERVAL 30 DAY) AS recent_30d_frequency
+      FROM q LEFT JOIN valid v ON v.customer_id = q.customer_id AND transaction_date < as_of AND loaded_at <= received_at GROUP BY ALL),
+k AS (SELECT *, date_diff('day', last, as_of) AS recency FROM n)
+SELECT request_id, customer_id, as_of, recency, recent_30d_frequency, coalesce(recency < 60, false) AS is_active,
+       CASE WHEN recency < 60 THEN 1 / (1 + exp(-(b0 + b1 * recency + b2 * recent_30d_frequency))) ELSE 1.0 END AS churn_probability FROM k, lp"""
+)
+
 # Moves between segments from each month end to the next.
 _MONTH_ENDS_SQL = (*TRAIN_CUTOFFS_SQL, "2025-10-31", "2025-11-30", "2025-12-31")
 SEGMENT_MIGRATION_SQL = tables.with_clean_inputs(
@@ -236,6 +263,8 @@ def _load() -> dict[str, str]:
         "predict_churn": PREDICT_CHURN_SQL,
         "risk_band_summary": RISK_BAND_SUMMARY_SQL,
         "temporal_split": TEMPORAL_SPLIT_SQL,
+        "customer_action_lists": CUSTOMER_ACTION_LISTS_SQL,
+        "request_time_scores": REQUEST_TIME_SCORES_SQL,
         "segment_migration": SEGMENT_MIGRATION_SQL,
         "training_snapshots": TRAINING_SNAPSHOTS_SQL,
         "standardize_features": STANDARDIZE_FEATURES_SQL,

@@ -92,6 +92,14 @@ def score_request_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return answer_requests(_validated(spark, base_dir, master), frame, models)
 
 
+def request_time_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known about the customer of each answered request at that moment."""
+    answered = _validated(spark, base_dir).where((F.col("status") == 200) & F.col("endpoint").isin(*requests.CUSTOMER_ENDPOINTS))
+    arrivals = inputs.raw(spark, base_dir, "score_requests").groupBy("request_id").agg(F.min("received_at").alias("received_at"))
+    asked = answered.select("request_id", "customer_id").join(arrivals, "request_id")
+    return requests.request_time_scores(asked, inputs.purchases(spark, base_dir), inputs.params(spark, base_dir)["churn_logit"])
+
+
 def rank_request_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranking requests answered from one ranking per strategy up to the largest top_k."""
     tx = inputs.purchases(spark, base_dir)

@@ -57,3 +57,9 @@ def streaming_score_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         score_all_customers(spark, base_dir),
     )
     return streams.read_latest_scores(spark, f"{root}/refresh")
+
+
+def inactivity_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = output_root(spark)
+    streams.inactivity_alert_stream(spark, streams.table_glob(base_dir, "purchases"), f"{root}/inactivity", f"{root}/_progress")
+    return streams.read_alerts(spark, f"{root}/inactivity")

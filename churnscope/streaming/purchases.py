@@ -10,12 +10,13 @@ restart from the checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from churnscope.sources.tables import (
     PURCHASE_COLUMNS,
@@ -237,3 +238,75 @@ def score_refresh_stream(
 
 def read_latest_scores(spark: SparkSession, root: str) -> DataFrame:
     return BatchTable(spark, f"{root}/scores").latest()
+
+
+# --------------------------------------------------------------------------- inactivity alerts
+
+DAYS = StructType([StructField("customer_id", StringType()), StructField("day", DateType())])
+ALERTS = StructType([
+    StructField("customer_id", StringType()), StructField("last_purchase", DateType()), StructField("alert_date", DateType()),
+    StructField("returned_on", DateType()), StructField("withdrawn", BooleanType()), StructField("batch_id", LongType()),
+])
+
+
+def inactivity_alerts(days: DataFrame, latest: dt.date | None, quiet: int = 30) -> DataFrame:
+    """An alert for each purchase day without another purchase in the ``quiet + 1`` days after it.
+
+    ``days`` has one row per customer and day with purchases.  Alerts due after ``latest`` are
+    not issued yet.
+    """
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    found = days.select("customer_id", F.col("day").alias("last_purchase"), F.date_add("day", quiet + 1).alias("alert_date"), following.alias("returned_on"))
+    none_since = F.col("returned_on").isNull() | (F.col("returned_on") > F.col("alert_date"))
+    return found.where((F.col("alert_date") <= F.lit(latest).cast("date")) & none_since)
+
+
+def _alert_batch(root: str, quiet: int) -> Callable[[DataFrame, int], None]:
+    """Per batch: the alerts that its purchases and the days gone by issue, change or withdraw."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = store_new_purchases(batch, batch_id, f"{root}/purchases")
+        table = BatchTable(spark, f"{root}/days", DAYS)
+        known = table.read(before=batch_id)
+        pairs = rows.select("customer_id", F.col("transaction_date").alias("day")).distinct()
+        new = table.write(batch_id, pairs.join(known, ["customer_id", "day"], "left_anti"))
+        before = known.agg(F.max("day")).first()[0]
+        latest = max((d for d in (before, new.agg(F.max("day")).first()[0]) if d), default=None)
+        # Only customers with new days, and days whose alerts weren't due before, can bring changes.
+        touched = new.select("customer_id").distinct()
+        recent = F.lit(True) if before is None else F.col("day") >= F.lit(before - dt.timedelta(days=quiet))
+        waiting = known.where(recent).join(touched, "customer_id", "left_anti")
+        history = known.join(touched, "customer_id", "left_semi")
+        old = inactivity_alerts(history, before, quiet)
+        now = inactivity_alerts(history.union(new).union(waiting), latest, quiet)
+        gone = old.join(now, ["customer_id", "last_purchase"], "left_anti").withColumn("withdrawn", F.lit(True))
+        changes = now.exceptAll(old).withColumn("withdrawn", F.lit(False)).unionByName(gone)
+        BatchTable(spark, f"{root}/alerts", ALERTS).write(batch_id, changes.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    return run
+
+
+def inactivity_alert_stream(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    checkpoint_path: str,
+    quiet: int = 30,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Issue an alert when a customer has bought nothing for more than ``quiet`` days.
+
+    Each batch writes only what changes: new alerts, the day a customer returned, and alerts
+    withdrawn because a late purchase disproves them.
+    """
+    stream = purchase_stream(spark, source, max_files_per_trigger)
+    return _run(stream.writeStream.foreachBatch(_alert_batch(root, quiet)).option("checkpointLocation", checkpoint_path), available_now)
+
+
+def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts that stand after the latest batch."""
+    state = F.struct("alert_date", "returned_on", "withdrawn")
+    latest = BatchTable(spark, f"{root}/alerts", ALERTS).read().groupBy("customer_id", "last_purchase").agg(F.max_by(state, "batch_id").alias("x"))
+    return latest.where("NOT x.withdrawn").select("customer_id", "last_purchase", "x.alert_date", "x.returned_on")

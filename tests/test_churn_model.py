@@ -61,3 +61,19 @@ def test_validation_uses_only_labels_known_in_time(spark, matrix):
     assert [earlier[c] for c in earlier.asDict() if c != "test_cutoff"] == pytest.approx(list(found[DAYS[2]])[1:])
     one_label = matrix.where("label = 1 OR snapshot_date > '2025-03-01'")
     assert churn_model.walk_forward(one_label).orderBy("test_cutoff").first().roc_auc is None
+
+
+def test_reasons_add_up_to_the_score(spark, matrix):
+    [model] = churn_model.fit_models(matrix, [churn_model.LOGISTIC])
+    everything = {}
+    for r in churn_model.churn_reasons(model, matrix, k=len(FEATURE_COLUMNS)).collect():
+        everything.setdefault(r.customer_id, []).append(r)
+    rows = {r.customer_id: r for r in matrix.collect()}
+    top = {(r.customer_id, r["rank"]): r for r in churn_model.churn_reasons(model, matrix).collect()}
+    assert len(top) == 3 * len(rows)
+    for customer, reasons in everything.items():
+        log_odds = model.fit.intercept + sum(r.contribution for r in reasons)
+        assert reasons[0].churn_probability == pytest.approx(1 / (1 + np.exp(-log_odds)))
+        assert all(r.value == rows[customer][r.feature] for r in reasons)
+        largest = sorted((r.contribution for r in reasons), reverse=True)[:3]
+        assert [top[customer, i].contribution for i in (1, 2, 3)] == largest

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 
 from churnscope.operators.profiling import monthly_activity
@@ -100,3 +101,40 @@ def test_score_refresh_equals_batch_scoring(spark, data_root):
     streamed = sorted(tuple(r) for r in stream_jobs.streaming_score_refresh(spark, base).collect())
     batch = sorted(tuple(r) for r in model_jobs.batch_scoring_run(spark, base).collect())
     assert streamed == batch
+
+
+def test_alerts_are_issued_changed_and_withdrawn(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    d = dt.date
+    row = lambda customer, day, late=0: (customer, day, 1.0, dt.datetime.combine(day, dt.time(23)) + dt.timedelta(days=late))
+    chunks = [
+        [row("A", d(2025, 1, 1)), row("B", d(2025, 1, 10)), row("C", d(2025, 2, 1))],
+        [row("C", d(2025, 2, 20))],  # ten days on, B is due as well
+        [row("B", d(2025, 1, 30), 30), row("A", d(2025, 2, 25))],  # a late purchase disproves B's alert, and A returns
+        [row("D", d(2025, 3, 2))],  # B is due again, since January 30
+    ]
+    expected = [
+        {("A", d(2025, 1, 1), None)},
+        {("A", d(2025, 1, 1), None), ("B", d(2025, 1, 10), None)},
+        {("A", d(2025, 1, 1), d(2025, 2, 25))},
+        {("A", d(2025, 1, 1), d(2025, 2, 25)), ("B", d(2025, 1, 30), None)},
+    ]
+    for i, (chunk, alerts) in enumerate(zip(chunks, expected, strict=True)):  # the stream stops after each file
+        _write_files(spark, f"{root}/source", [chunk], first=i)
+        streams.inactivity_alert_stream(spark, f"{root}/source/*", f"{root}/alerts", f"{root}/progress")
+        found = streams.read_alerts(spark, f"{root}/alerts").collect()
+        assert {(r.customer_id, r.last_purchase, r.returned_on) for r in found} == alerts
+        assert all((r.alert_date - r.last_purchase).days == 31 for r in found)
+
+
+def test_alerts_do_not_depend_on_batches(spark):
+    rng = random.Random(1)
+    start = dt.date(2025, 1, 1)
+    rows = [(f"C{rng.randrange(12)}", start + dt.timedelta(days=rng.randrange(250)), 1.0, dt.datetime(2025, 9, 9, i % 24)) for i in range(90)]
+    days = spark.createDataFrame([r[:2] for r in rows], "customer_id string, day date").distinct()
+    expected = sorted(map(str, streams.inactivity_alerts(days, max(r[1] for r in rows)).collect()))
+    for size in (90, 23):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        _write_files(spark, f"{root}/source", [rows[i : i + size] for i in range(0, 90, size)])
+        streams.inactivity_alert_stream(spark, f"{root}/source/*", f"{root}/alerts", f"{root}/progress", max_files_per_trigger=1)
+        assert sorted(map(str, streams.read_alerts(spark, f"{root}/alerts").collect())) == expected
