@@ -465,14 +465,10 @@ def remaining_lifetime(rows: DataFrame, model: CoxModel, duration: str | None =
 
 
 def survival_curve(model: CoxModel, days: list[int], prefix: str = "") -> Column:
-    """Array of (day, S(day)) for the given days."""
-    w = model.risk(prefix)
-    return F.array(
-        *[
-            F.struct(F.lit(int(d)).alias("day"), F.exp(F.lit(-model.cumulative_hazard_at(d)) * w).alias("prob"))
-            for d in days
-        ]
-    )
+    """Array of (day, S(day)) for the given days; the risk is computed once a row."""
+    hazards = F.array(*[F.struct(F.lit(int(d)).alias("day"), F.lit(model.cumulative_hazard_at(d)).alias("h")) for d in days])
+    at = lambda w: F.transform(hazards, lambda e: F.struct(e["day"].alias("day"), F.exp(-e["h"] * w).alias("prob")))
+    return F.transform(F.array(model.risk(prefix)), at)[0]
 
 
 def partial_effects(matrix: DataFrame, model: CoxModel, covariate: str = "RFM_score", values=(3, 6, 9, 12, 15), times=SURVIVAL_TIMES) -> DataFrame:
