@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import days_between, pct, safe_div
-from churnscope.operators.ranking import exact_quantiles
+from churnscope.operators.ranking import attach_scalars, exact_quantiles
 
 INACTIVITY_WINDOWS = (30, 45, 60, 90)
 
@@ -35,42 +35,50 @@ def daily_counts(tx: DataFrame) -> DataFrame:
     return tx.groupBy("customer_id", "transaction_date").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+#: Gaps of one customer and day that a task writes at once.
+GAPS_TOGETHER = 10_000
+
+
+def _daily_gaps(tx: DataFrame) -> DataFrame:
+    """Per customer and day: ``gap`` to the previous purchase day, if any, and ``repeats``, the gaps of 0."""
+    w = Window.partitionBy("customer_id").orderBy("transaction_date")
+    gap = F.datediff("transaction_date", F.lag("transaction_date").over(w))
+    return daily_counts(tx).select("customer_id", "transaction_date", gap.alias("gap"), (F.col("cnt") - 1).alias("repeats"))
+
+
 def purchase_intervals(tx: DataFrame) -> DataFrame:
     """Days between consecutive purchase lines of each customer.
 
-    The first line gives no row; further lines on the same day give 0.  Built
-    from day counts: each day yields one gap to the previous purchase day (if
-    any) plus ``cnt - 1`` zero gaps, which is exactly the row-wise result.
+    The first line gives no row; further lines on the same day give 0.  Days with very many
+    lines are written by several tasks.
     """
-    w = Window.partitionBy("customer_id").orderBy("transaction_date")
-    days = daily_counts(tx).withColumn("prev", F.lag("transaction_date").over(w))
-    start = F.when(F.col("prev").isNull(), F.lit(1)).otherwise(F.lit(0))
-    # k = 0 is the gap to the previous purchase day, k >= 1 the same-day repeats.
-    ks = F.when(start <= F.col("cnt") - 1, F.sequence(start, F.col("cnt") - 1)).otherwise(F.array().cast("array<bigint>"))
-    return days.select(
-        "customer_id",
-        "transaction_date",
-        "prev",
-        F.explode(ks).alias("k"),
-    ).select(
-        "customer_id",
-        "transaction_date",
-        F.when(F.col("k") == 0, days_between("transaction_date", "prev"))
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias("gap"),
+    days = _daily_gaps(tx).withColumn("_rows", F.col("repeats") + F.col("gap").isNotNull().cast("int")).where("_rows > 0")
+    last_part = F.floor((F.col("_rows") - 1) / GAPS_TOGETHER)
+    parts = days.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last_part)).alias("_part"))
+    first = F.col("_part") * GAPS_TOGETHER
+    row = F.explode(F.sequence(first, F.least(first + GAPS_TOGETHER, F.col("_rows")) - 1))
+    return parts.repartition("customer_id", "transaction_date", "_part").select(
+        "customer_id", "transaction_date", "gap", row.alias("_row")
+    ).select("customer_id", "transaction_date", F.when(F.col("_row") == 0, F.coalesce("gap", F.lit(0))).otherwise(0).alias("gap"))
+
+
+def interval_counts(tx: DataFrame) -> DataFrame:
+    """How often each gap occurs in :func:`purchase_intervals`, as ``gap`` and ``rows``, without writing the gaps."""
+    pairs = F.array(
+        F.struct(F.col("gap"), F.lit(1).cast("long").alias("rows")), F.struct(F.lit(0).alias("gap"), F.col("repeats").alias("rows"))
     )
+    found = _daily_gaps(tx).select(F.explode(pairs).alias("x")).where("x.gap IS NOT NULL AND x.rows > 0")
+    return found.groupBy("x.gap").agg(F.sum("x.rows").alias("rows"))
 
 
-def interval_summary(gaps: DataFrame) -> DataFrame:
-    """count, mean, median, sample std and percentiles 25..99 of all gaps."""
+def interval_summary(counts: DataFrame) -> DataFrame:
+    """count, mean, median, sample std and percentiles 25..99 of all gaps, from how often each occurs."""
     probs = (0.5, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
-    basic = gaps.agg(
-        F.count("gap").alias("count"),
-        F.avg("gap").alias("mean"),
-        F.stddev_samp("gap").alias("std"),
-    ).withColumn("_k", F.lit(1))
-    qs = exact_quantiles(gaps.withColumn("_k", F.lit(1)), ["_k"], "gap", probs, discrete=True)
+    totals = counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("count"), (F.sum(F.col("gap") * F.col("rows")) / F.sum("rows")).alias("mean"))
+    apart = F.col("rows") * F.pow(F.col("gap") - F.col("mean"), 2)
+    spread = attach_scalars(counts, totals).agg(F.sqrt(F.try_divide(F.sum(apart), F.first("count") - 1)).alias("std"))
+    basic = attach_scalars(totals, spread).withColumn("_k", F.lit(1))
+    qs = exact_quantiles(counts.withColumn("_k", F.lit(1)), ["_k"], "gap", probs, discrete=True, weight="rows")
     return basic.join(qs, "_k", "left").select(
         F.col("count").cast("bigint").alias("count"),
         "mean",

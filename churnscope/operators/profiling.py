@@ -94,17 +94,23 @@ def numeric_summary(columns: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
     )
 
 
+def _rows(df: DataFrame) -> Column:
+    """How many values a row of ``df`` stands for: its column ``rows``, or 1."""
+    return F.col("rows") if "rows" in df.columns else F.lit(1)
+
+
 def percentiles(
     columns: Sequence[tuple[str, DataFrame, bool]], probs: Sequence[float] = GAP_PERCENTILES
 ) -> DataFrame:
     """Exact interpolated percentiles; ``columns`` lists ``(name, df, discrete)``.
 
-    Each ``df`` has the values in a column of the same name.
+    Each ``df`` has the values in a column of the same name, and may have ``rows``, how often
+    each occurs.
     """
     out = None
     for name, df, discrete in columns:
-        vals = df.select(F.col(name).cast("double").alias("value")).withColumn("column_name", F.lit(name))
-        q = exact_quantiles(vals, ["column_name"], "value", probs, discrete=discrete)
+        vals = df.select(F.col(name).cast("double").alias("value"), _rows(df).alias("_w")).withColumn("column_name", F.lit(name))
+        q = exact_quantiles(vals, ["column_name"], "value", probs, discrete=discrete, weight="_w")
         long = q.select(
             "column_name",
             F.explode(
@@ -185,14 +191,14 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
 def threshold_coverage(measures: Sequence[tuple[str, DataFrame, str, Sequence[int]]]) -> DataFrame:
     """Count and share of non-null values at or below each threshold.
 
-    ``measures`` lists ``(measure, df, column, thresholds)``.
+    ``measures`` lists ``(measure, df, column, thresholds)``; a column ``rows`` says how often
+    each value occurs.
     """
     out = None
     for measure, df, column, thresholds in measures:
         v = F.col(column)
-        agg = df.agg(
-            F.count(v).alias("_n"), *[F.count_if(v <= t).alias(f"t{t}") for t in thresholds]
-        )
+        times = lambda condition, rows=_rows(df): F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
+        agg = df.agg(times(v.isNotNull()).alias("_n"), *[times(v <= t).alias(f"t{t}") for t in thresholds])
         long = agg.select(
             F.lit(measure).alias("measure"),
             "_n",
@@ -215,7 +221,7 @@ def ecdf(gaps: DataFrame, column: str = "gap") -> DataFrame:
     Values are counted first, so the running sum runs over the distinct values
     only (few for day gaps) and is computed with distributed running totals.
     """
-    counts = gaps.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+    counts = gaps.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(_rows(gaps)).alias("count"))
     ranked = running_totals(counts, [], [column], ["count"])
     total = counts.agg(F.sum("count").alias("_total"))
     return attach_scalars(ranked, total).select(

@@ -119,11 +119,13 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     discrete: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles per group (position ``p * (n - 1)``).
 
     Returns the group columns and ``q0, q1, ...`` in the order of ``probs``,
-    null for a group without values.  Nulls are ignored.
+    null for a group without values.  Nulls are ignored.  With ``weight``, a row stands
+    for that many equal ones.
 
     ``discrete=True`` is for columns with few distinct values (day counts): the
     values are counted first and Spark's exact ``percentile`` with a frequency
@@ -135,7 +137,7 @@ def exact_quantiles(
     hist = (
         df.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double")))
         .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_cnt"))
     )
     if discrete:
         ps = F.array(*[F.lit(float(p)) for p in probs])

@@ -90,9 +90,13 @@ def _gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn.purchase_intervals(inputs.purchases(spark, base_dir))
 
 
+def _gap_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return churn.interval_counts(inputs.purchases(spark, base_dir))
+
+
 def percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.percentiles(
-        [("gap", _gaps(spark, base_dir), True), ("amount", inputs.purchases(spark, base_dir), False)]
+        [("gap", _gap_counts(spark, base_dir), True), ("amount", inputs.purchases(spark, base_dir), False)]
     )
 
 
@@ -109,14 +113,14 @@ def histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 def threshold_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.threshold_coverage(
         [
-            ("gap", _gaps(spark, base_dir), "gap", (30, 45, 60, 90)),
+            ("gap", _gap_counts(spark, base_dir), "gap", (30, 45, 60, 90)),
             ("true_lifetime_days", inputs.master(spark, base_dir), "true_lifetime_days", (30, 60, 90, 180)),
         ]
     )
 
 
 def ecdf(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.ecdf(_gaps(spark, base_dir), "gap")
+    return profiling.ecdf(_gap_counts(spark, base_dir), "gap")
 
 
 def _activity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,7 +171,7 @@ def purchase_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def interval_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return churn.interval_summary(_gaps(spark, base_dir))
+    return churn.interval_summary(_gap_counts(spark, base_dir))
 
 
 def _labels(spark: SparkSession, base_dir: str, obs=OBS_EXPLORE) -> DataFrame:

@@ -235,7 +235,7 @@ def exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
     lifetime groups and the labelled export, as one long table of figures."""
     tx = inputs.purchases(spark, base_dir)
     master = inputs.master(spark, base_dir)
-    gaps = churn.purchase_intervals(tx)
+    gaps = churn.interval_counts(tx)
     labels = churn.inactivity_labels(churn.customer_tx_stats(tx, OBS_EXPLORE))
     activity = churn.customer_activity(tx, master, OBS_EXPLORE)
     labeled = churn.labeled_customers(tx, master, OBS_EXPLORE, 30)
