@@ -48,6 +48,8 @@ def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def answer_requests(validated: DataFrame, frame: DataFrame, models: scoring.ScoringModels) -> DataFrame:
     """Answers for every valid single-customer request, computed per distinct parameter set."""
     ok = validated.where(F.col("status") == 200)
+    # Ranks and segments needed all customers; values and lifetimes are only for those asked about.
+    frame = frame.join(ok.select("customer_id").distinct(), "customer_id", "left_semi")
     scores = scoring.rounded_scores(scoring.batch_scores(frame, models)).drop("status")
 
     # predict_churn: base probability scaled by each requested horizon.

@@ -29,16 +29,24 @@ STORED_PURCHASES = StructType([*PURCHASES_SCHEMA.fields, StructField("month", St
 BUYERS = StructType([StructField("customer_id", StringType()), StructField("month", StringType())])
 
 
+#: So many batches of a table are merged into one folder once they are complete.
+MERGED_BATCHES = 50
+
+
 class BatchTable:
     """A Parquet table that grows by one folder per micro-batch.
 
     Each attempt at a batch writes a folder of its own, and the first complete one
     counts.  A batch that runs again after a failure finds its finished output or
     writes it anew; nothing is overwritten.
+
+    Every ``MERGED_BATCHES`` batches are also written together, once, as ``batch=-n`` for those
+    before batch n, and are read from there.  So a long-running stream reads few large files.
+    The separate folders stay until someone clears them away.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, merges: bool = True):
+        self.spark, self.path, self.schema, self.merges = spark, path, schema, merges
 
     def folders(self) -> dict[int, str]:
         """The folder of each complete batch."""
@@ -52,8 +60,11 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one."""
-        chosen = [folder for batch, folder in self.folders().items() if before is None or batch < before]
-        return self._load(chosen)
+        folders = self.folders()
+        merged = {-n: folder for n, folder in folders.items() if n < 0 and (before is None or -n <= before)}
+        within = {batch for n in merged for batch in range(n - MERGED_BATCHES, n)}
+        single = [folder for batch, folder in folders.items() if 0 <= batch and batch not in within and (before is None or batch < before)]
+        return self._load([*merged.values(), *single])
 
     def latest(self) -> DataFrame:
         folders = self.folders()
@@ -62,8 +73,15 @@ class BatchTable:
     def write(self, batch: int, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Store the rows of a batch unless that is done, and return them as stored."""
         if batch not in self.folders():
-            rows.write.partitionBy(*partition_by).parquet(f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}")
-        return self._load([self.folders()[batch]])
+            self._store(batch, rows, partition_by)
+        folders, end = self.folders(), batch + 1
+        recent = [folders[b] for b in range(end - MERGED_BATCHES, end) if b in folders and b >= 0]
+        if self.merges and len(recent) == MERGED_BATCHES and end % MERGED_BATCHES == 0 and -end not in folders:
+            self._store(-end, self._load(recent), partition_by)
+        return self._load([folders[batch]])
+
+    def _store(self, batch: int, rows: DataFrame, partition_by: tuple[str, ...]) -> None:
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}")
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -209,7 +227,7 @@ def _score_batch(root: str, score_all: Callable[[DataFrame], DataFrame]) -> Call
         spark = batch.sparkSession
         store_new_purchases(batch, batch_id, f"{root}/purchases")
         so_far = BatchTable(spark, f"{root}/purchases", STORED_PURCHASES).read(before=batch_id + 1)
-        BatchTable(spark, f"{root}/scores").write(batch_id, score_all(so_far.select(*PURCHASE_COLUMNS)))
+        BatchTable(spark, f"{root}/scores", merges=False).write(batch_id, score_all(so_far.select(*PURCHASE_COLUMNS)))
 
     return run
 

@@ -138,3 +138,18 @@ def test_alerts_do_not_depend_on_batches(spark):
         _write_files(spark, f"{root}/source", [rows[i : i + size] for i in range(0, 90, size)])
         streams.inactivity_alert_stream(spark, f"{root}/source/*", f"{root}/alerts", f"{root}/progress", max_files_per_trigger=1)
         assert sorted(map(str, streams.read_alerts(spark, f"{root}/alerts").collect())) == expected
+
+
+def test_merged_batches_are_read_once(spark, monkeypatch):
+    monkeypatch.setattr(streams, "MERGED_BATCHES", 3)
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table"
+    table = streams.BatchTable(spark, path, streams.DAYS)
+    for batch in range(8):
+        rows = spark.createDataFrame([(f"C{batch}", dt.date(2025, 1, 1))], streams.DAYS)
+        for _ in range(2):  # a batch may run again
+            assert [r.customer_id for r in table.write(batch, rows).collect()] == [f"C{batch}"]
+    assert {n for n in table.folders() if n < 0} == {-3, -6}
+    for before in [*range(9), None]:
+        found = table.read(before)
+        assert sorted(r.customer_id for r in found.collect()) == [f"C{i}" for i in range(8 if before is None else before)]
+    assert len({f.rsplit("/batch=", 1)[1].split("/")[0] for f in table.read().inputFiles()}) == 4
