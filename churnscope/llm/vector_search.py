@@ -2,9 +2,9 @@
 
 Columnar branch-and-bound: a block of candidates is stored dimension by dimension.
 Scores build up over a few dimensions at a time.  What the remaining dimensions can
-still add is at most the product of the remaining lengths, so candidates that can no
-longer reach the best ones found are dropped, and the next dimensions are read for the
-survivors alone.
+still add is at most the product of the remaining lengths.  The candidates that lead so
+far are scored in full, which sets a bar; those that can no longer reach it are dropped,
+and the next dimensions are read for the survivors alone.
 """
 
 from __future__ import annotations
@@ -19,29 +19,30 @@ from churnscope.session import checkpoint
 #: Candidates and queries that meet in one task.
 CANDIDATES = 8192
 QUERIES = 2048
-#: Queries scored together within a task.
-TOGETHER = 64
 #: Dimensions read between two rounds of dropping candidates.
-STEP = 32
+STEP = 8
+#: Candidates are dropped once no more than this share of them can still win.
+WORTH_DROPPING = 0.8
 
 
-def scores_in_block(queries: np.ndarray, columns: np.ndarray, tails: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the candidates that may be among some query's ``k`` best, and their scores.
+def scores_in_block(query: np.ndarray, columns: np.ndarray, tails: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the candidates that may be among the query's ``k`` best, and their scores.
 
     ``columns`` has a row per dimension; ``tails[i]`` are the candidates' lengths from
     dimension ``i * STEP`` on.
     """
-    alive = np.arange(columns.shape[1])
-    score = np.zeros((len(queries), len(alive)))
-    for i, at in enumerate(range(0, queries.shape[1], STEP)):
-        dims = slice(at, at + STEP)
-        score += queries[:, dims] @ columns[dims]
-        if len(alive) <= k or at + STEP >= queries.shape[1]:
+    alive, score = np.arange(columns.shape[1]), np.zeros(columns.shape[1])
+    lengths = np.sqrt(np.cumsum((query**2)[::-1])[::-1])
+    for i, at in enumerate(range(STEP, len(query) + STEP, STEP)):
+        score += query[at - STEP : at] @ columns[:STEP]
+        columns = columns[STEP:]  # the dimensions still to read
+        if len(alive) <= k or at >= len(query):
             continue
-        rest = np.linalg.norm(queries[:, at + STEP :], axis=1)[:, None] * tails[i + 1][alive] * (1 + 1e-9) + 1e-6
-        bar = np.partition(score - rest, -k, axis=1)[:, -k, None]
-        keep = (score + rest >= bar).any(axis=0)
-        alive, score, columns = alive[keep], score[:, keep], columns[:, keep]
+        leaders = np.argpartition(score, -k)[-k:]
+        bar = (score[leaders] + query[at:] @ columns[:, leaders]).min()
+        keep = np.flatnonzero(score + lengths[at] * tails[i + 1][alive] * (1 + 1e-9) + 1e-6 >= bar)
+        if len(keep) < WORTH_DROPPING * len(alive):
+            alive, score, columns = alive[keep], score[keep], np.take(columns, keep, axis=1)
     return alive, score
 
 
@@ -59,20 +60,18 @@ def _search(k: int):
                 tails = np.sqrt(squares[::STEP])
             ids, seats = candidates["vec_id"].to_numpy(), candidates["row"].to_numpy()
             order = pd.Series(np.arange(len(seats)), index=seats)
-            for at in range(0, len(asked), TOGETHER):
-                part = asked[at : at + TOGETHER]
+            for row, query_id, query in zip(queries["row"], queries["vec_id"], asked, strict=True):
                 if whole:  # too large for exact doubles
-                    near, scores = np.arange(len(ids)), part.astype(object) @ stored.astype(object)
+                    near, score = np.arange(len(ids)), query.astype(object) @ stored.astype(object)
                 else:
-                    near, scores = scores_in_block(part, stored, tails, min(k + 1, len(ids)))
-                for row, query_id, score in zip(queries["row"][at:], queries["vec_id"][at:], scores, strict=False):
-                    others = near != order.get(row, -1)
-                    score, found = score[others], ids[near[others]]
-                    if len(score) > k:
-                        best = score >= np.partition(score, -k)[-k]
-                        score, found = score[best], found[best]
-                    best = sorted(zip((-score).tolist(), found.tolist(), strict=True))[:k]
-                    rows += [(row, query_id, i, max(-(2**63), min(2**63 - 1, int(-s)))) for s, i in best]
+                    near, score = scores_in_block(query, stored, tails, min(k + 1, len(ids)))
+                others = near != order.get(row, -1)
+                score, found = score[others], ids[near[others]]
+                if len(score) > k:
+                    best = score >= np.partition(score, -k)[-k]
+                    score, found = score[best], found[best]
+                best = sorted(zip((-score).tolist(), found.tolist(), strict=True))[:k]
+                rows += [(row, query_id, i, max(-(2**63), min(2**63 - 1, int(-s)))) for s, i in best]
         return pd.DataFrame(rows, columns=["row", "query_id", "vec_id", "score"]).astype("int64")
 
     return run
