@@ -37,11 +37,13 @@ def test_most_candidates_are_dropped_early():
     rng = np.random.default_rng(4)
     stored = np.floor(64 * rng.normal(size=(64, 4000)) / 8)
     tails = np.sqrt(np.cumsum((stored**2)[::-1], axis=0)[::-1][:: vector_search.STEP])
+    kept = []
     for query in np.floor(64 * rng.normal(size=(20, 64)) / 8):
         near, scores = vector_search.scores_in_block(query, stored, tails, 21)
         best = np.argsort(-(query @ stored), kind="stable")[:21]
-        assert set(best) <= set(near) and len(near) < 0.4 * 4000
-        assert (scores == query @ stored[:, near]).all()
+        assert set(best) <= set(near) and (scores == query @ stored[:, near]).all()
+        kept.append(len(near))
+    assert np.mean(kept) < 0.25 * 4000
 
 
 def test_empty_table(spark):
