@@ -5,8 +5,9 @@ line on, and back from every line, the hashes of just as many lines as make a pa
 Each key that stands in several documents leads from every later one to the first that has
 it, so a group of copies gives one pair per copy, and no repeated passage is missed.  A
 patience diff aligns the lines of each pair, and aligned blocks with enough words are cut
-from the later document.  Passages in another order, or with lines that also stand
-elsewhere, can be aligned otherwise; their keys find them.  "Earlier" means the smaller
+from the later document.  One alignment keeps the order of lines, so passages that moved, or
+whose lines also stand elsewhere, can be left; the diff then aligns the stretches around
+them once more, each with its place in the earlier document.  "Earlier" means the smaller
 ``doc_id``.
 """
 
@@ -94,7 +95,7 @@ def patience_pairs(later: list[int], earlier: list[int]) -> list[tuple[int, int]
         back = []
         for n, (_, j) in enumerate(matches):
             at = bisect_left(tops, j)
-            tops[at:], ends[at:] = [j, *tops[at + 1 :]], [n, *ends[at + 1 :]]
+            tops[at : at + 1], ends[at : at + 1] = [j], [n]
             back.append(ends[at - 1] if at else -1)
         n, run = ends[-1] if ends else -1, []
         while n >= 0:
@@ -109,16 +110,41 @@ def patience_pairs(later: list[int], earlier: list[int]) -> list[tuple[int, int]
     return sorted(out)
 
 
+def _moved_stretches(cut: np.ndarray, later: tuple[np.ndarray, ...], earlier: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Start, end and shift of the stretches whose ``passages`` are shared but not wholly cut yet.
+
+    The shift leads to the place in the earlier document.  Overlapping passages with the same
+    one make one stretch.
+    """
+    starts, ends, keys = later
+    uncut = np.concatenate([np.zeros(1, np.int64), np.cumsum(~cut)])
+    known, first = np.unique(earlier[2], return_index=True)
+    left = np.flatnonzero((uncut[ends] > uncut[starts]) & np.isin(keys, known))
+    starts, ends = starts[left], ends[left]
+    shifts = earlier[0][first[np.searchsorted(known, keys[left])]] - starts
+    order = np.lexsort((ends, starts, shifts))
+    starts, ends, shifts = starts[order], ends[order], shifts[order]
+    opens = np.ones(len(order), bool)
+    opens[1:] = (shifts[1:] != shifts[:-1]) | (starts[1:] > ends[:-1])
+    return np.stack([starts[opens], ends[np.roll(opens, -1)], shifts[opens]], axis=1)
+
+
 def shared_blocks(later: np.ndarray, words: np.ndarray, earlier: np.ndarray, words_before: np.ndarray, min_words: int) -> np.ndarray:
     """Positions of the later document's lines in runs of at least ``min_words`` words that the earlier one has."""
-    starts, ends, keys = passages(later, words, min_words)
-    shared = np.isin(keys, passages(earlier, words_before, min_words)[2])
-    steps = np.bincount(starts[shared], minlength=len(later) + 1) - np.bincount(ends[shared], minlength=len(later) + 1)
-    cut = np.cumsum(steps)[:-1] > 0
-    pairs = np.array(patience_pairs(later.tolist(), earlier.tolist()), np.int64).reshape(-1, 2)
-    for block in np.split(pairs[:, 0], np.flatnonzero((np.diff(pairs, axis=0) != 1).any(axis=1)) + 1):
-        if words[block].sum() >= min_words:
-            cut[block] = True
+    cut = np.zeros(len(later), bool)
+
+    def align(start: int, end: int, start_before: int, end_before: int) -> None:
+        pairs = np.array(patience_pairs(later[start:end].tolist(), earlier[start_before:end_before].tolist()), np.int64).reshape(-1, 2)
+        if len(pairs):
+            lines = pairs[:, 0] + start
+            blocks = np.flatnonzero(np.concatenate([[True], (np.diff(pairs, axis=0) != 1).any(axis=1)]))
+            enough = np.add.reduceat(words[lines], blocks) >= min_words
+            cut[lines[np.repeat(enough, np.diff(np.append(blocks, len(lines))))]] = True
+
+    align(0, len(later), 0, len(earlier))
+    for start, end, shift in _moved_stretches(cut, passages(later, words, min_words), passages(earlier, words_before, min_words)).tolist():
+        if not cut[start:end].all():
+            align(start, end, start + shift, end + shift)
     return np.flatnonzero(cut).astype(np.int32)
 
 
@@ -132,6 +158,16 @@ def _align(min_words: int):
     return run
 
 
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document, whether each line up to the last cut one is cut."""
+    for batch in batches:
+        marks = []
+        for cut in batch.column(1):
+            lines = cut.values.to_numpy(zero_copy_only=False)
+            marks.append(np.bincount(lines) > 0)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.list_(pa.bool_()))], ["later", "cut"])
+
+
 def _columns(rows: DataFrame) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
 
@@ -164,18 +200,19 @@ def cut_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> D
         .select("later", "lines", "words", "before", "words_before")
         .mapInArrow(_align(min_words), f"later {hashed.schema['doc'].dataType.simpleString()}, cut array<int>")
     )
-    cuts = aligned.where("size(cut) > 0").groupBy("later").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
+    cuts = aligned.where("size(cut) > 0").groupBy("later").agg(F.flatten(F.collect_list("cut")).alias("cut"))
+    cuts = cuts.mapInArrow(_mark, f"later {hashed.schema['doc'].dataType.simpleString()}, cut array<boolean>")
     cuts = cuts.select(F.col("later.id").alias("__id"), F.col("later.text_id").alias("__text_id"), F.col("cut").alias("__cut"))
 
     kept = [c for c in documents.columns if c != "cut_words"]
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__text_id"))
-    left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("__cut", i)), "\n")
-    gone = F.filter(lines, lambda _, i: F.array_contains("__cut", i))
+    left = F.array_join(F.zip_with(lines, "__cut", lambda x, cut: F.when(cut, None).otherwise(x)), "\n")  # without nulls
+    gone = F.array_join(F.zip_with(lines, "__cut", lambda x, cut: F.when(cut, x)), "\n")
     has_cut = F.col("__cut").isNotNull()
     joined = documents.select(*kept).join(cuts, same, "left")
     return joined.select(
         *[F.when(has_cut, left).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in kept],
-        F.when(has_cut, count_words(F.array_join(gone, "\n"))).otherwise(0).alias("cut_words"),
+        F.when(has_cut, count_words(gone)).otherwise(0).alias("cut_words"),
     )
 
 
