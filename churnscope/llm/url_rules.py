@@ -57,8 +57,11 @@ def _rule_stacks(rules: DataFrame) -> DataFrame:
 
 def judge_urls(targets: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest fitting rule of each distinct ``(host, path)``; rows without one are left out."""
-    labels = F.reverse(F.split("host", "[.]"))
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, 1, n), "."))
+    # No rule covers a suffix with more labels than its own host has.
+    most = max(1, rules.agg(F.max(F.size(F.split("host", "[.]")))).first()[0] or 1)
+    ends = F.sequence(F.lit(1), F.least(F.size(F.split("host", "[.]")), F.lit(most)))
+    suffix = lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)
+    suffixes = F.transform(ends, lambda n: F.array_join(F.reverse(F.split(suffix(n), "[.]")), "."))
     urls = targets.select("host", "path", F.explode(suffixes).alias("above")).select(
         F.concat("above", F.lit(BOUNDARY), "path").alias("key"), "host", "path"
     )

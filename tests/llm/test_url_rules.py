@@ -38,3 +38,10 @@ def test_empty_tables(spark):
     assert url_rules.filter_pages(pages, rules).collect() == []
     rows = url_rules.filter_pages(spark.createDataFrame([(1, "http://a.b/")], "page_id long, url string"), rules).collect()
     assert [tuple(r) for r in rows] == [(1, "a.b", "/", None, "allow")]
+
+
+def test_hosts_of_many_labels(spark):
+    host = "a." * 20_000 + "b.com"
+    pages = spark.createDataFrame([(1, f"http://{host}/x")], "page_id long, url string")
+    rules = spark.createDataFrame([("com", "/", "allow"), ("b.com", "/x", "block"), ("x.b.com", "/", "allow")], SCHEMA)
+    assert [tuple(r) for r in url_rules.filter_pages(pages, rules).collect()] == [(1, host, "/x", "b.com/x", "block")]
