@@ -1,8 +1,9 @@
 """Find credentials in texts with fixed patterns and a linear-chain conditional random field.
 
 The random field tags every token as the beginning of a secret, its inside, or outside, from
-its shape and its place, such as after a colon and a word that announces a secret.  Viterbi
-finds the best sequence.  It learns from what the patterns find in a bounded sample, also
+its shape, its place, such as after a colon and a word that announces a secret, the words
+beside it, and the file: how much of it assigns values, and whether it looks like code.
+Viterbi finds the best sequence.  It learns from what the patterns find in a bounded sample, also
 with made-up values and ordinary words in the same places, and so finds secrets of other
 lengths and kinds that no pattern covers.
 
@@ -17,8 +18,10 @@ import hashlib
 import random
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import accumulate
 from operator import ne
 
 import numpy as np
@@ -40,7 +43,7 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 #: At most about so many texts are used for learning, chosen by a hash.
 TRAINING_TEXTS = 4000
 EPOCHS = 6
-N_FEATURES = 1 << 12
+N_FEATURES = 1 << 16
 #: Tokens whose scores a worker remembers.
 REMEMBERED = 200_000
 
@@ -84,8 +87,20 @@ def gap_kind(gap: str) -> int:
 
 @cache
 def place_features(place: int) -> list[int]:
-    """Hashed features of a ``gap_kind``, plus 4 after a word that announces a secret, plus 8 before an assignment."""
-    return _hashed([f"quoted {place & 1}", f"assigned {place & 2}", f"announced {place & 4}", f"named value {place & 6 == 6}", f"name {place & 8}"])
+    """Hashed features of a ``gap_kind``, plus 4 after a word that announces a secret, plus 8 before an assignment, plus 16 times the ``file_kind``."""
+    near = [f"quoted {place & 1}", f"assigned {place & 2}", f"announced {place & 4}", f"named value {place & 6 == 6}", f"name {place & 8}"]
+    return _hashed([*near, f"file {place >> 4}", f"file {place >> 4} assigned {place & 2}"])
+
+
+def file_kind(text: str, places: np.ndarray) -> int:
+    """How many of a text's tokens are assigned values (0 none, 1 few, 2 some, 3 many), plus 4 with signs of code."""
+    assigned = np.count_nonzero(places & 2)
+    return (assigned > 0) + (20 * assigned > len(places)) + (5 * assigned > len(places)) + 4 * any(x in text for x in "{};")
+
+
+def beside_feature(side: str, word: str) -> list[int]:
+    """Hashed feature of standing ``after`` or ``before`` a word."""
+    return _hashed([f"{side} {word.lower()}"])
 
 
 class _Remembered(dict):
@@ -114,7 +129,14 @@ def split_tokens(text: str) -> tuple[list[str], list[str], np.ndarray]:
     places[1:] |= named[:-1]
     places[2:] |= named[:-2]
     places[:-1] |= 4 * (places[1:] & 2)
-    return tokens, gaps, places
+    return tokens, gaps, places + 16 * file_kind(text, places)
+
+
+def token_features(tokens: list[str], places: list[int], i: int) -> list[int]:
+    """All features of a token among its neighbours."""
+    found = shape_features(token_shape(tokens[i])) + place_features(places[i])
+    found += beside_feature("after", tokens[i - 1]) if i else []
+    return found + (beside_feature("before", tokens[i + 1]) if i + 1 < len(tokens) else [])
 
 
 def token_starts(tokens: list[str], gaps: list[str]) -> np.ndarray:
@@ -186,27 +208,31 @@ def training_runs(text: str) -> Iterator[tuple[list[list[int]], list[int]]]:
     secret = np.zeros(len(tokens), bool)
     for a, b in values:
         secret[max(0, np.searchsorted(starts, a, side="right") - 1) : np.searchsorted(starts, b)] = True
-    likely = [i for i, t in enumerate(tokens) if not secret[i] and (places[i] or len(t) >= 16 or any(map(str.isdigit, t)))]
+    likely = [i for i, t in enumerate(tokens) if not secret[i] and (places[i] & 15 or len(t) >= 16 or any(map(str.isdigit, t)))]
     known = np.flatnonzero(secret).tolist()[:20]
     others = [*rng.sample(likely, min(4, len(likely))), rng.randrange(len(tokens))]
 
     def run(at: int, token: str, place: int, label: bool) -> tuple[list[list[int]], list[int]]:
         around = range(max(0, at - 2), min(len(tokens), at + 3))
-        features = [shape_features(token_shape(token if i == at else tokens[i])) + place_features(place if i == at else int(places[i])) for i in around]
+        first = max(0, at - 3)
+        near, near_places = tokens[first : at + 4], places[first : at + 4].tolist()
+        near[at - first], near_places[at - first] = token, place
+        features = [token_features(near, near_places, i - first) for i in around]
         inside = [label if i == at else bool(secret[i]) for i in around]
         return features, [x and (INSIDE if i and inside[i - 1] else BEGIN) or OUTSIDE for i, x in enumerate(inside)]
 
     for at in known + others:
         yield run(at, tokens[at], int(places[at]), bool(secret[at]))
+    file = int(places[0]) & ~15
     for at in known:
         if places[at] & 6 == 6:
             for _ in range(4):
-                yield run(at, _made_up_value(rng), 6 + rng.randrange(2), True)
+                yield run(at, _made_up_value(rng), file + 6 + rng.randrange(2), True)
                 if at and places[at - 1] & 8:  # names can look like values
                     yield run(at - 1, _made_up_value(rng), int(places[at - 1]) | 4 * rng.randrange(2), False)
                 word = rng.randrange(len(tokens))
                 if not secret[word]:
-                    yield run(at, tokens[word], 6 + rng.randrange(2), False)
+                    yield run(at, tokens[word], file + 6 + rng.randrange(2), False)
 
 
 def fit_tagger(documents: DataFrame) -> Tagger:
@@ -238,12 +264,15 @@ def secret_tagger(tagger: Tagger) -> Callable[[str], list[Span]]:
     """A function that gives the secrets that the random field finds in a text."""
     shape_score = cache(lambda shape: tagger.score(shape_features(shape)))
     scores_of = _Remembered(lambda token: shape_score(token_shape(token)))
-    at_place = np.array([tagger.features[place_features(place)].sum() for place in range(16)])
+    at_place = np.array([tagger.features[place_features(place)].sum() for place in range(128)])
+    after, before = (_Remembered(lambda word, side=side: tagger.features[beside_feature(side, word)].sum()) for side in ("after", "before"))
     least = tagger.hopeless()
 
     def tagged_spans(text: str) -> list[Span]:
         tokens, gaps, places = split_tokens(text)
         scores = np.fromiter(map(scores_of.__getitem__, tokens), float, len(tokens)) + at_place[places]
+        scores[1:] += np.fromiter(map(after.__getitem__, tokens[:-1]), float)
+        scores[:-1] += np.fromiter(map(before.__getitem__, tokens[1:]), float)
         possible = np.flatnonzero(scores >= least)
         if not len(possible):
             return []
@@ -262,6 +291,13 @@ def secret_tagger(tagger: Tagger) -> Callable[[str], list[Span]]:
     return tagged_spans
 
 
+def _uncovered(spans: list[Span], known: list[Span]) -> list[Span]:
+    """The spans that do not lie within a known one."""
+    known = sorted(known)
+    starts, reach = [a for a, _, _ in known], [0, *accumulate((b for _, _, b in known), max)]
+    return [s for s in spans if reach[bisect_right(starts, s[0])] < s[2]]
+
+
 def find_secrets(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """``doc_id`` and ``found``, an array of (kind, start, end), for every row.
 
@@ -277,7 +313,7 @@ def find_secrets(documents: DataFrame, tagger: Tagger) -> DataFrame:
             found = []
             for text in batch.column(1).to_pylist():
                 known = pattern_spans(text or "")
-                more = [s for s in tagged_spans(text or "") if not any(a <= s[0] and s[2] <= b for a, _, b in known)]
+                more = _uncovered(tagged_spans(text or ""), known)
                 found.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(known + more)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(span))], ["doc_id", "found"])
 

@@ -190,11 +190,38 @@ def test_runs_are_tagged_as_in_whole_texts():
     for _ in range(50):
         text = made_up_line(40)
         tokens, _, places = secrets.split_tokens(text)
-        scores = [tagger.score(secrets.shape_features(secrets.token_shape(t)) + secrets.place_features(int(p))) for t, p in zip(tokens, places, strict=True)]
+        scores = [tagger.score(secrets.token_features(tokens, places.tolist(), i)) for i in range(len(tokens))]
         labels = tagger.decode(np.array(scores))
         assert sum(len(text[a:b].split()) for a, _, b in tagged(text)) == sum(x != secrets.OUTSIDE for x in labels)
 
 
+def test_neighbouring_words_and_the_file_decide():
+    # The value is made up for the test; only the word before it or the kind of file differs.
+    value = "hT5kQ0zR7w"
+    texts = {"settings": f"a = 1; b = 2; zone = {value}", "prose": f"we saw a zone = {value} and went on to the old mill by the river that day"}
+    last = {}
+    for name, text in texts.items():
+        tokens, _, places = secrets.split_tokens(text)
+        last[name] = set(secrets.token_features(tokens, places.tolist(), tokens.index(value)))
+        tokens[tokens.index(value) - 1] = "other"
+        assert set(secrets.token_features(tokens, places.tolist(), tokens.index(value))) != last[name]
+    assert last["settings"] != last["prose"]
+    tagger = secrets.Tagger()
+    tagger.features[secrets.beside_feature("after", "zone")] = 20
+    tagged = secrets.secret_tagger(tagger)
+    assert [texts["prose"][a:b] for a, _, b in tagged(texts["prose"])] == [value]
+    assert tagged(texts["prose"].replace("zone", "place")) == []
+
+
+def test_text_of_many_secrets(spark):
+    # All credentials below are random characters made up for the test.
+    rng = random.Random(7)
+    text = "\n".join(f"token = {''.join(rng.choices('0123456789abcdef', k=32))}" for _ in range(50_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = secrets.find_secrets(docs, secrets.fit_tagger(docs)).first().found
+    assert sum(s.kind == "assign" for s in found) == sum(s.kind == "hex" for s in found) == 50_000
+
+
 def test_insults_are_known_by_any_ending():
     import numpy as np
     import pyarrow as pa
