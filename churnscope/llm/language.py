@@ -19,32 +19,36 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 DIMENSIONS = 1024
-#: Symbols: 0 for anything but a letter, 1 to 26 for a to z, the rest shared by all other letters.
-SYMBOLS = 40
+#: Bits of a code point; three of them make the number of a sequence.
+CODE_BITS = 21
 #: At most about so many training texts are used per language, chosen by a hash of their rows.
 TEXTS_PER_LANGUAGE = 4000
 
 
 @cache
-def _symbols() -> np.ndarray:
-    table = np.zeros(sys.maxunicode + 1, np.uint8)
-    other = np.array([c for c in range(128, sys.maxunicode + 1) if chr(c).isalpha()])
-    table[other] = 27 + other % (SYMBOLS - 27)
-    table[97:123] = np.arange(1, 27)
-    return table
+def _letters() -> np.ndarray:
+    """Every letter's own code point, and 0 for anything else."""
+    return np.array([c if chr(c).isalpha() else 0 for c in range(sys.maxunicode + 1)], np.int64)
 
 
 @cache
-def _letter_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of all pairs of letters and of all single letters."""
-    letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    return (first[:, None] * second[None]).reshape(-1, DIMENSIONS), letters
+def _random_vectors() -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(7)
+    return tuple(rng.choice(np.array([-1, 1], np.int8), (n, DIMENSIONS)) for n in (256, (sys.maxunicode >> 8) + 1))
+
+
+def letter_vectors(letters: np.ndarray) -> np.ndarray:
+    """The vector of each letter: the product of those of its code point's last byte and of the rest."""
+    last, rest = _random_vectors()
+    return last[letters & 255] * rest[letters >> 8]
 
 
 def _sequence_vectors(sequences: np.ndarray) -> np.ndarray:
-    pairs, letters = _letter_vectors()
-    return (pairs[sequences // SYMBOLS] * letters[sequences % SYMBOLS]).astype(np.float32)
+    codes = np.stack([sequences >> 2 * CODE_BITS, sequences >> CODE_BITS, sequences]) & ((1 << CODE_BITS) - 1)
+    letters, at = np.unique(codes, return_inverse=True)
+    first, second, third = at.reshape(codes.shape)
+    vectors = letter_vectors(letters)
+    return (np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]).astype(np.float32)
 
 
 def text_vectors(texts: list[str | None]) -> np.ndarray:
@@ -52,9 +56,9 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     lowered = [(t or "").lower() for t in texts]
     codes = []
     for i, text in enumerate(lowered):
-        s = _symbols()[np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)].astype(np.int32)
+        s = _letters()[np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)]
         wanted = s[1:-1] > 0
-        codes.append((i, ((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:])[wanted]))
+        codes.append((i, (s[:-2] << 2 * CODE_BITS | s[1:-1] << CODE_BITS | s[2:])[wanted]))
     used, place = np.unique(np.concatenate([c for _, c in codes]), return_inverse=True)
     rows = np.repeat([i for i, _ in codes], [len(c) for _, c in codes])
     counts = np.bincount(rows * len(used) + place, minlength=len(texts) * len(used)).reshape(len(texts), -1)

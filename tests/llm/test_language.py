@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from churnscope.llm import language
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ren"], "bb": ["sch", "ung", "ä", "ber"], "cc": ["жи", "ра", "то", "нь"]}
@@ -38,6 +40,13 @@ def test_letter_spaced_texts_have_a_language(spark):
     assert all(r.lang_pred != language.UNKNOWN and r.score > 0 for r in found)
 
 
+def test_every_letter_has_its_own_vector():
+    letters = np.array([ord(c) for c in "abzäöéßñжирань你好"] + [0x20000, 0x20100])
+    vectors = language.letter_vectors(letters).astype(int)
+    cosines = vectors @ vectors.T / language.DIMENSIONS
+    assert (np.abs(cosines - np.eye(len(letters))) < 0.2).all()
+
+
 def test_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language.fit_profiles(empty) == {}
