@@ -10,6 +10,7 @@ per domain.  Only DataFrame functions are used.
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,10 @@ BUCKETS = 4096
 TEXTS_PER_DOMAIN = 3000
 #: Words of evidence at which a posterior is as sharp as it gets.
 EVIDENCE = 20
-MAX_STEPS = 25
+#: The fit ends when no domain is further from its target than this share of its words, or
+#: when so many steps bring the largest gap down by less than a tenth.
+TOLERANCE = 1e-4
+PATIENCE = 10
 
 
 def _word_buckets(text: Column) -> Column:
@@ -63,7 +67,7 @@ def sampling_rates(documents: DataFrame, domains: dict[str, list[float]], target
 
     ``targets`` gives each domain's share of all words; without it, shares become
     proportional to the square roots of the present ones.  A domain without words can't
-    be raised.  Null and empty texts have no words, equal shares and rate 1.  Repeated rows
+    be raised.  Targets that no rates can meet give the nearest ones and a warning.  Null and empty texts have no words, equal shares and rate 1.  Repeated rows
     and null ids are rated like any others.  Without domains every rate is 1.
     """
     names = list(domains)
@@ -89,13 +93,19 @@ def sampling_rates(documents: DataFrame, domains: dict[str, list[float]], target
     everything = sum(present)
     wanted = [targets.get(d, 0.0) for d in names] if targets else [math.sqrt(x) for x in present]
     goal = [everything * w / (sum(wanted) or 1.0) for w in wanted]
-    now = present
-    for _ in range(MAX_STEPS):
+    now, largest = present, []
+    while True:
         gaps = [(x - g) / s if s > 0 else 0.0 for x, g, s in zip(now, goal, present, strict=True)]
-        if max(map(abs, gaps)) < 1e-4:
+        largest.append(max(map(abs, gaps)))
+        if largest[-1] < TOLERANCE:
+            break
+        if len(largest) > PATIENCE and largest[-1] > 0.9 * largest[-1 - PATIENCE]:
+            warnings.warn(f"domains stay up to {largest[-1]:.2%} of their words from the targets", stacklevel=2)
             break
         slope = sum((F.get("p", F.lit(k)) * gap for k, gap in enumerate(gaps)), F.lit(0.0))
         rate = F.greatest(F.lit(0.0), rate - slope)
+        if len(largest) % PATIENCE == 0:  # keeps the expression short
+            rows, rate = checkpoint(rows.withColumn("rate", rate)), F.col("rate")
         now = words_at(rate)
     shares = F.map_from_arrays(F.lit(names), F.col("p"))
     return rows.select("doc_id", "text_id", "n_words", shares.alias("shares"), F.when(F.col("n_words") > 0, rate).otherwise(1.0).alias("rate"))

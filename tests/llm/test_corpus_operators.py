@@ -105,6 +105,13 @@ def test_rates_meet_targets(spark):
     assert mixing.sampling_rates(docs.limit(0), mixing.fit_domains(docs.limit(0), "kind")).collect() == []
 
 
+def test_targets_out_of_reach_are_reported(spark):
+    docs = spark.createDataFrame([(i, "the same words everywhere", "ab"[i % 2]) for i in range(40)], "doc_id long, text string, kind string")
+    with pytest.warns(UserWarning, match="from the targets"):
+        found = mixing.sampling_rates(docs, mixing.fit_domains(docs, "kind"), {"a": 0.9, "b": 0.1}).collect()
+    assert len(found) == 40 and all(r.rate == pytest.approx(1, abs=0.01) for r in found)
+
+
 def plain_counts(text: str | None) -> tuple[int, ...]:
     word = re.compile(r"[^\x20\x09-\x0D]+")
     words, lines = word.findall(text or ""), [x for x in (text or "").split("\n") if word.search(x)]
