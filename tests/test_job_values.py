@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 from functools import cache
 
 import numpy as np
@@ -186,6 +187,51 @@ def test_daily_chance_of_being_active(table):
             assert (r.x, r.t_x, r.T) == (x, t_x, T) and r.p_alive == pytest.approx(1 / (1 + odds))
 
 
+def test_chance_of_being_active_against_later_churn(table):
+    bought = table("load_purchases").groupby("customer_id")["transaction_date"].apply(lambda days: sorted(set(days)))
+    p, found = table.params["bgnbd"], table("p_alive_validation").set_index("split")
+    assert set(found.index) == {"train", "test"}
+    later = table("customer_360")[["customer_id", "label"]].assign(snapshot_date=date(2025, 10, 31))
+    for split, snapshots in (("train", table("training_snapshots")), ("test", later)):
+        alive = []
+        for r in snapshots.itertuples():
+            past = [d for d in bought[r.customer_id] if d < r.snapshot_date]
+            x, t_x, T = len(past) - 1, (past[-1] - past[0]).days, (r.snapshot_date - past[0]).days - 1
+            odds = p["a"] / (p["b"] + x - 1) * ((p["alpha"] + T) / (p["alpha"] + t_x)) ** (p["r"] + x) if x else 0
+            alive.append(1 / (1 + odds))
+        alive, churned = np.array(alive), snapshots["label"].to_numpy() == 1
+        lost = alive < 0.5
+        counts = [(lost & churned).sum(), (~lost & ~churned).sum(), (lost & ~churned).sum(), (~lost & churned).sum()]
+        assert found.loc[split, ["n", "tp", "tn", "fp", "fn"]].tolist() == [len(alive), *counts]
+        assert found.loc[split, "accuracy"] == pytest.approx((counts[0] + counts[1]) / len(alive))
+        apart = alive[~churned][:, None] - alive[churned][None]  # of each pair, the churned one should be lower
+        area = ((apart > 1e-11).sum() + 0.5 * (abs(apart) <= 1e-11).sum()) / apart.size
+        assert found.loc[split, "roc_auc"] == pytest.approx(area, abs=1e-6)
+
+
+def test_campaign_run_names_the_best_strategy(table):
+    found, roi = table("retention_campaign_run").set_index("strategy"), table("campaign_roi").set_index("strategy")
+    assert set(found.index) == {"churn_score", "low_p_alive", "clv_x_risk"}
+    shared = [c for c in roi.columns if c in found.columns]
+    assert "roi_pct" in shared
+    close(found[shared], roi.loc[found.index, shared])
+    close(found["cost"], 50 * found["n_targets"])
+    close(found["net_benefit"], found["value_saved"] - found["cost"])
+    assert found.index[found["is_best"]].tolist() == [found["roi_pct"].idxmax()]
+
+
+def test_exploration_report_holds_the_single_reports(table):
+    found = table("exploration_report").set_index(["section", "item", "metric"])["value"]
+    assert found.index.is_unique
+    for section, key in (("churn_rate_by_window", "window_days"), ("lifetime_group_profile", "lifetime_group")):
+        single = table(section).set_index(key)
+        figures = found[section].unstack()
+        assert set(figures.index) == set(single.index.astype(str))
+        close(figures.loc[single.index.astype(str)], single[figures.columns])
+    gaps = table("interval_summary").iloc[0]
+    close(found["interval_summary"]["gap"], gaps[found["interval_summary"]["gap"].index])
+
+
 def test_campaign_figures(table):
     customers, targets = by_id(table("customer_360")), table("budget_targets")
     close(customers["churn_probability"], 1 / (1 + np.exp(-_margin(table, customers.index))))
