@@ -12,7 +12,8 @@ import zlib
 import numpy as np
 import pytest
 
-from churnscope.llm import jaccard_join, language, packing, secrets, url_rules
+from churnscope.llm import jaccard_join, language, line_dedup, packing, quality, secrets, url_rules, vector_search
+from tests.llm.test_corpus_operators import plain_counts
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -97,3 +98,36 @@ def test_components_of_near_copies(spark, corpus):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicate_components(spark, folder).collect()}
     assert found == {i: (len(sets[i]), smallest[i]) for i in sets}
     assert found[100][1] == found[101][1] == 0 and found[106][1] == 105
+
+
+def test_quality_columns(spark, corpus):
+    folder, texts = corpus
+    found = {r.doc_id: r for r in quality.document_quality(spark, folder).collect()}
+    assert found.keys() == texts.keys()
+    for i, text in texts.items():
+        counts = plain_counts(text)
+        assert tuple(found[i])[1:6] == counts
+        assert found[i].base_failed == (counts[0] < 20 or 100 * counts[4] > 30 * counts[0])
+        assert not (found[i].base_failed and found[i].kept)
+
+
+def test_later_copies_are_cut(spark, corpus):
+    folder, texts = corpus
+    found = {r.doc_id: r for r in line_dedup.documents_without_repeats(spark, folder).collect()}
+    assert {i: r.text for i, r in found.items()} == {**texts, 101: ""}
+    assert {i: r.cut_words for i, r in found.items() if r.cut_words} == {101: 80}
+
+
+def test_nearest_embeddings_of_every_twentieth(spark):
+    rng = np.random.default_rng(2)
+    vectors = {i: rng.normal(0, 0.2, 64) for i in range(90)}
+    rows = [(i, v.tolist()) for i, v in vectors.items()] + [(100, None), (101, [None] * 64), (120, [float("nan")] * 64)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{folder}/embeddings.parquet")
+    whole = {i: np.floor(64 * v).astype(int) for i, v in vectors.items()}
+    expected = []
+    for q in range(0, 90, 20):
+        best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:20]
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    found = vector_search.nearest_embeddings(spark, folder).select("query_id", "rank", "vec_id", "score").collect()
+    assert sorted(map(tuple, found)) == expected
