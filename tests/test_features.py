@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from churnscope.operators import churn, features
+from churnscope.sources import tables
 
 OBS = dt.date(2025, 6, 1)
 
@@ -73,3 +74,9 @@ def test_hot_groups_take_the_distributed_median(spark):
     split = features.training_snapshots(tx, cutoffs, median_split_rows=1)
     whole = features.training_snapshots(tx, cutoffs)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+
+
+def test_daily_sums_of_valid_purchases_need_one_shuffle(spark):
+    valid = tables.valid_purchases(_tx(spark))
+    plan = valid.groupBy("customer_id", "transaction_date").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope.functions.columns import quintile_bucket
 from churnscope.operators.ranking import exact_quantiles, global_ranks, running_totals
+from churnscope.operators.rfm import rank_quintiles
 
 
 def _frame(spark, n=500, seed=7):
@@ -38,8 +40,6 @@ def test_running_totals_match_pandas(spark):
 
 def test_running_totals_descending_without_groups(spark):
     pdf, df = _frame(spark)
-    from pyspark.sql import functions as F
-
     out = running_totals(df, [], [F.col("v").desc(), F.col("id")], num_partitions=3).toPandas()
     exp = pdf.sort_values(["v", "id"], ascending=[False, True]).reset_index(drop=True)
     exp["pos"] = np.arange(1, len(exp) + 1)
@@ -73,3 +73,15 @@ def test_rank_quintiles_example(spark):
     assert got == [1, 1, 2, 3, 4, 5, 5]
     one = global_ranks(df.limit(1), [], ["v", "id"]).withColumn("b", quintile_bucket("_pos", "_n"))
     assert one.collect()[0]["b"] == 1
+
+
+def test_quintiles_from_their_ends_equal_the_ranks(spark):
+    """Ties, nulls and groups of one row fall into the quintile of their exact rank."""
+    _, df = _frame(spark)
+    df = df.withColumn("u", F.when(F.col("w") > 1, F.rand(3))).unionByName(
+        spark.createDataFrame([("one", 1.0, "C", 1, 0.5)], "g string, v double, id string, w bigint, u double")
+    )
+    df = df.localCheckpoint()
+    found = {(r.g, r.id): (r.a, r.b) for r in rank_quintiles(df, ["g"], {"a": "v", "b": "u"}, "id").collect()}
+    ranks = [global_ranks(df, ["g"], [c, "id"]).select("g", "id", quintile_bucket("_pos", "_n").alias(c)) for c in ("v", "u")]
+    assert found == {(r.g, r.id): (r.v, r.u) for r in ranks[0].join(ranks[1], ["g", "id"]).collect()}
