@@ -5,16 +5,24 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions import bgnbd as formulas
+from churnscope.functions import bins
 from churnscope.functions.bgnbd import BgNbdParams, GammaGammaParams
-from churnscope.functions.columns import P_ALIVE_BANDS, p_alive_band, safe_div, sigmoid, significant
+from churnscope.functions.columns import P_ALIVE_BANDS, p_alive_band, safe_div, sigmoid
 from churnscope.operators import bgnbd
 from churnscope.operators.classification import pinned_margin
 from churnscope.operators.features import FEATURE_COLUMNS, HISTORY_DAYS, HORIZON_DAYS, tag_cutoffs
-from churnscope.operators.ranking import attach_scalars, running_totals
+from churnscope.operators.ranking import running_totals
+
+# Quantiles that have a bin of their own in the drift report, and about how many rows place them.
+BINS = 500
+BIN_SAMPLE_ROWS = 50_000
 
 
 def feature_drift(train: DataFrame, current: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -22,28 +30,54 @@ def feature_drift(train: DataFrame, current: DataFrame, features: Sequence[str]
 
     ``ks`` is 0 for equal distributions and 1 for separate ones.  Values equal to 11
     significant digits are one value.  A side without rows makes its mean and ``ks`` null.
-    All features are counted in one pass, as rows of value and counts, so no feature is
-    gathered in one place.
+
+    All rows are counted in bins, which gives the gap at the end of each bin.  Inside a bin the gap
+    can't grow by more than the bin's share of the rows; bins where it could pass the largest one
+    found are counted value by value.  Both sides are read several times, so persist them.
     """
-    sides = train.select(*features, F.lit(1).alias("_t")).unionByName(current.select(*features, F.lit(0).alias("_t")))
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features])
-    counts = (
-        sides.select("_t", F.explode(pairs).alias("p"))
-        .groupBy("p.feature", significant("p.x").alias("value"))
-        .agg(
-            F.sum("_t").alias("train"), F.sum(1 - F.col("_t")).alias("current"),
-            F.sum(F.col("_t") * F.col("p.x")).alias("_train_x"), F.sum((1 - F.col("_t")) * F.col("p.x")).alias("_current_x"),
-        )
-    )
-    sizes = sides.agg(F.coalesce(F.sum("_t"), F.lit(0)).alias("_nt"), F.count_if(F.col("_t") == 0).alias("_nc"))
-    ranked = attach_scalars(running_totals(counts, ["feature"], ["value"], ["train", "current"]), sizes)
-    found = ranked.groupBy("feature").agg(
-        safe_div(F.sum("_train_x"), F.first("_nt")).alias("train_mean"),
-        safe_div(F.sum("_current_x"), F.first("_nc")).alias("current_mean"),
-        F.max(F.abs(safe_div("_cum_train", "_nt") - safe_div("_cum_current", "_nc"))).alias("ks"),
+    features = list(features)
+    sides = train.select(*features, F.lit(0).alias("_side")).unionByName(current.select(*features, F.lit(1).alias("_side")))
+    sides = sides.select("_side", *[F.col(c).cast("double").alias(c) for c in features])
+    summary = Summarizer.metrics("count", "mean").summary(array_to_vector(F.array(*features))).alias("s")
+    about = {r["_side"]: r.s for r in sides.groupBy("_side").agg(summary).collect()}
+    sizes = [about[i]["count"] if i in about else 0 for i in (0, 1)]
+    means = [about[i]["mean"].tolist() if i in about else [None] * len(features) for i in (0, 1)]
+    gaps = _largest_gaps(sides, features, sizes) if all(sizes) else {}
+    rows = [(c, *both, gaps.get(c)) for c, *both in zip(features, *means, strict=True)]
+    return train.sparkSession.createDataFrame(rows, "feature string, train_mean double, current_mean double, ks double")
+
+
+def _largest_gaps(sides: DataFrame, features: list[str], sizes: list[int]) -> dict[str, float]:
+    """The largest gap of each feature between the distributions of ``_side`` 0 and 1, which have ``sizes`` rows."""
+    # A sample places the bins, which decide the speed alone: every row is counted.
+    sample = sides.sample(min(1.0, BIN_SAMPLE_ROWS / sum(sizes)), seed=1)
+    quantiles = sample.approxQuantile(features, [i / BINS for i in range(BINS + 1)], 0.2 / BINS)
+    starts = {c: bins.bin_starts(q) for c, q in zip(features, quantiles, strict=True)}
+    counts = sides.mapInPandas(bins.bin_counts(starts, "_side"), "feature string, bin int, n0 long, n1 long")
+    # At most 2 * BINS + 3 rows for each feature.
+    counts = counts.groupBy("feature", "bin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas()
+    largest, chosen, before = {}, {}, []
+    for c, found in counts.sort_values("bin").groupby("feature"):
+        number, upto = found["bin"].to_numpy(), found[["n0", "n1"]].to_numpy().cumsum(axis=0)
+        start = upto - found[["n0", "n1"]].to_numpy()
+        (a, b), (a0, b0) = (upto / sizes).T, (start / sizes).T
+        largest[c] = float(np.abs(a - b).max())
+        # Bins with odd numbers hold one value.
+        unsure = (np.maximum(a - b0, b - a0) > largest[c]) & (number % 2 == 0)
+        if unsure.any():
+            chosen[c] = number[unsure]
+            before += [(c, int(k), int(n0), int(n1)) for k, (n0, n1) in zip(number[unsure], start[unsure], strict=True)]
+    if not chosen:
+        return largest
+    values = sides.select("_side", *chosen).mapInPandas(
+        bins.values_in_bins(starts, chosen, "_side"), "feature string, bin int, value double, n0 long, n1 long"
     )
-    names = train.sparkSession.createDataFrame([(c,) for c in features], "feature string")
-    return names.join(found, "feature", "left")
+    values = values.groupBy("feature", "bin", "value").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    ranked = running_totals(values, ["feature", "bin"], ["value"], ["n0", "n1"])
+    earlier = sides.sparkSession.createDataFrame(before, "feature string, bin int, _before0 long, _before1 long")
+    shares = [(F.col(f"_before{i}") + F.col(f"_cum_n{i}")) / F.lit(sizes[i]) for i in (0, 1)]
+    inside = ranked.join(F.broadcast(earlier), ["feature", "bin"]).groupBy("feature").agg(F.max(F.abs(shares[0] - shares[1])).alias("gap"))
+    return largest | {r.feature: max(r.gap, largest[r.feature]) for r in inside.collect()}
 
 
 def late_arrival_restatement(

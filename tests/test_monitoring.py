@@ -44,6 +44,20 @@ def test_feature_drift_equals_numpy(spark):
     assert empty.train_mean is not None and empty.current_mean is None and empty.ks is None
 
 
+def test_drift_lists_only_values_near_the_largest_gap(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    a, b = rng.normal(size=4000), rng.normal(1.0, 1.1, 3000)
+    listed = []
+    totals = monitoring.running_totals
+    monkeypatch.setattr(monitoring, "running_totals", lambda df, *rest: listed.append(df.count()) or totals(df, *rest))
+    # Few bins, so that the largest gap lies inside one.
+    monkeypatch.setattr(monitoring, "BINS", 20)
+    sides = [spark.createDataFrame([(float(v), 1.0) for v in x], "x double, same double").repartition(3) for x in (a, b)]
+    found = {r.feature: r.ks for r in monitoring.feature_drift(*sides, ["x", "same"]).collect()}
+    assert found == {"x": pytest.approx(plain_ks(a, b), abs=1e-12), "same": 0.0}
+    assert 0 < sum(listed) < 7000 / 2
+
+
 def test_late_purchases_only_add(spark):
     tx = purchases(spark, [
         ("A", "2025-03-01", 10.0), ("A", "2025-03-20", 10.0, "2025-04-05"),  # known with an older purchase
